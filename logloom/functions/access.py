@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 ACCESS_LINE_PATTERN = (
     r'^([^ ]+) ([^ ]+) ([^ ]+) (\d+) (\d+|-) (\d+) '
     r'\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\] '
-    r'"([^" ]*) ([^" ]*) ([^" ]*)" +"([^"]*)" +"([^"]*)"$'
+    r'"([^" ]*) ([^" ]*) ([^" ]*)" +"([^"]*)" +"([^"]*)"\z'
 )
 ACCESS_GROUPS = 20
 

@@ -16,7 +16,7 @@ LINE_KEY = ["file_name", "line_no"]
 DEFAULT_LEVELS = ["[error]"]
 
 # Content of a line that carries its own time: 'Date:' and 14 digits yyyyMMddHHmmss, read as UTC.
-LINE_TIME_PATTERN = r"^Date:(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})$"
+LINE_TIME_PATTERN = r"^Date:(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})(\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -150,9 +150,8 @@ def approx_daily_uv(norm: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def referrer_host(referrer: Column) -> Column:
-    """Lower-cased host after ``://`` up to ``/``, ``?``, ``:`` or the end; ``''`` without ``://``."""
-    after = F.substring_index(referrer, "://", -1)
-    host = F.regexp_extract(after, r"^([^/?:]*)", 1)
+    """Lower-cased host after the first ``://`` up to ``/``, ``?``, ``:`` or the end; ``''`` without ``://``."""
+    host = F.regexp_extract(referrer, r"://([^/?:]*)", 1)
     return F.when(F.instr(referrer, "://") > 0, F.lower(host)).otherwise(F.lit(""))
 
 

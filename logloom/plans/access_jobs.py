@@ -176,9 +176,8 @@ def watermark_split(norm: DataFrame, delay_minutes: int = 10) -> tuple[DataFrame
 def referrer_link_rank(spark: SparkSession, data_dir: str, site_host: str = SITE_HOST) -> DataFrame:
     n = normalized(spark, data_dir)
     r = F.col("referrer")
-    after = F.substring_index(r, "://", -1)
     host = traffic.referrer_host(r)
-    ref_path = F.substring_index(F.regexp_extract(after, r"^[^/?:]*(.*)$", 1), "?", 1)
+    ref_path = F.regexp_extract(r, r"://[^/?:]*([^?]*)", 1)
     ref_path = F.when(ref_path == F.lit(""), F.lit("/")).otherwise(ref_path)
     edges = (
         n.where((F.instr(r, "://") > 0) & (host == F.lit(site_host.lower())))

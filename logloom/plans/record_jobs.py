@@ -80,3 +80,27 @@ def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_merge_by_id_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.latest_by_id(records.valid_profiles(_profiles(spark, data_dir)))
+
+
+def visit_pv_uv(spark: SparkSession, data_dir: str, target: str | None = None, show: bool = True) -> DataFrame:
+    """PV and UV of the visit collection, saved as a one-row document and read back."""
+    from logloom.session import run_folder
+    from logloom.sinks.documents import load_collection, save_collection
+
+    target = target or f"{run_folder(spark, 'visit_pv_uv')}/result"
+    result = visits.pv_uv(_visits(spark, data_dir))
+    if show:
+        result.show()
+    save_collection(result, target)
+    return load_collection(spark, target, result.schema)
+
+
+def visit_collection_copy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The whole visit collection copied unchanged into another collection, read back."""
+    from logloom.session import run_folder
+    from logloom.sinks.documents import load_collection, save_collection
+    from logloom.sources.tables import SCHEMAS
+
+    target = target or f"{run_folder(spark, 'visit_collection_copy')}/visits"
+    save_collection(_visits(spark, data_dir).select("*"), target)
+    return load_collection(spark, target, SCHEMAS["visit_docs"])
