@@ -72,6 +72,12 @@ def access_groups(text: Column | str) -> Column:
     return F.when(text.rlike(ACCESS_LINE_PATTERN), groups)
 
 
+def matched_access_groups(text: Column | str) -> Column:
+    """The 20 groups of a value already known to match ``ACCESS_LINE_PATTERN`` (one regex run)."""
+    replacement = _GROUP_SEP.join(f"${i}" for i in range(1, ACCESS_GROUPS + 1))
+    return F.split(F.regexp_replace(_col(text), ACCESS_LINE_PATTERN, replacement), _GROUP_SEP, -1)
+
+
 def rule_family(agent: Column | str, rules: list[tuple[list[str], str]]) -> Column:
     """First family whose substrings occur in the agent; ``Unknown`` otherwise."""
     agent = _col(agent)
@@ -96,10 +102,34 @@ def os_family(agent: Column | str) -> Column:
 def local_time_to_epoch_ms(day, month_name, year, hour, minute, second, sign, zone_h, zone_m) -> Column:
     """Epoch milliseconds of a local time written with its own ``±hhmm`` zone; null if impossible."""
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month_name).cast("int")
+    y, d = year.cast("int"), day.cast("int")
     h, mi, s = hour.cast("int"), minute.cast("int"), second.cast("int")
     zh, zm = zone_h.cast("int"), zone_m.cast("int")
-    possible = (month > 0) & (h < 24) & (mi < 60) & (s < 60) & (zm < 60)
-    utc_wall = F.try_make_timestamp(year.cast("int"), month, day.cast("int"), h, mi, s.cast("decimal(16,6)"), F.lit("UTC"))
-    offset_ms = (zh * 60 + zm).cast("long") * F.lit(60_000)
-    signed = F.when(sign == F.lit("-"), -offset_ms).otherwise(offset_ms)
-    return F.when(possible, F.unix_millis(utc_wall) - signed)
+    possible = (month > 0) & (d >= 1) & (d <= days_in_month(y, month)) & (h < 24) & (mi < 60) & (s < 60) & (zm < 60)
+    local_s = days_from_civil(y, month, d) * F.lit(86400) + h * F.lit(3600) + mi * F.lit(60) + s
+    offset_s = (zh * F.lit(60) + zm) * F.lit(60)
+    signed = F.when(sign == F.lit("-"), -offset_s).otherwise(offset_s)
+    return F.when(possible, (local_s - signed) * F.lit(1000))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    leap = ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (F.pmod(year, F.lit(400)) == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def days_from_civil(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date, in integer arithmetic.
+
+    Plain arithmetic keeps the expression inside whole-stage code generation.
+    """
+    y = (year - F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    era = F.floor(y / F.lit(400))
+    yoe = y - era * F.lit(400)
+    mp = F.when(month > 2, month - F.lit(3)).otherwise(month + F.lit(9)).cast("long")
+    doy = F.floor((mp * F.lit(153) + F.lit(2)) / F.lit(5)) + day - F.lit(1)
+    doe = yoe * F.lit(365) + F.floor(yoe / F.lit(4)) - F.floor(yoe / F.lit(100)) + doy
+    return (era * F.lit(146097) + doe - F.lit(719468)).cast("long")

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.partitioning import spread
 from logloom.functions.access import (
-    access_groups,
+    ACCESS_LINE_PATTERN,
+    matched_access_groups,
     browser_family,
     local_time_to_epoch_ms,
     os_family,
@@ -26,8 +28,8 @@ ACCESS_FIELDS = [
 _PARSED = "_access_groups"
 
 
-def _parsed(records: DataFrame, value_col: str) -> DataFrame:
-    return records.withColumn(_PARSED, access_groups(value_col))
+def _parses(value_col: str) -> Column:
+    return F.coalesce(F.col(value_col).rlike(ACCESS_LINE_PATTERN), F.lit(False))
 
 
 def _fields_from_groups(g: Column) -> list[Column]:
@@ -58,10 +60,20 @@ def normalize_access(records: DataFrame, keep: list[str] | None = None, value_co
     """
     keep = ["rec_id"] if keep is None else keep
     g = F.col(_PARSED)
-    cols = [F.col(c) for c in keep] + _fields_from_groups(g)
+    fields = _fields_from_groups(g)
     if with_agent:
-        cols.append(g[19].alias("agent"))
-    return _parsed(records, value_col).where(g.isNotNull()).select(*cols)
+        fields.append(g[19].alias("agent"))
+    records = spread(records.select(*dict.fromkeys([*keep, value_col])))
+    # The match test and the group cut run once per row inside a one-row ``inline``
+    # generator.  Catalyst cannot push later filters (``ts_ms IS NOT NULL``, the match
+    # itself) below a generator, so the regex is never re-run inside a pushed-down
+    # filter, and it runs after ``spread``, on every core.
+    ok = _parses(value_col)
+    parsed = records.select(
+        *[F.col(c) for c in keep],
+        F.inline(F.array(F.struct(ok.alias("_ok"), F.when(ok, matched_access_groups(value_col)).alias(_PARSED)))),
+    )
+    return parsed.where(F.col("_ok")).select(*[F.col(c) for c in keep], *fields)
 
 
 def access_rejects(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -72,11 +84,8 @@ def access_rejects(records: DataFrame, value_col: str = "value") -> DataFrame:
         .when(v == F.lit(""), F.lit("empty"))
         .otherwise(F.lit("layout"))
     )
-    return (
-        _parsed(records, value_col)
-        .where(F.col(_PARSED).isNull())
-        .select("rec_id", reason.alias("reason"), v.alias("value"))
-    )
+    records = spread(records.select("rec_id", value_col))
+    return records.where(~_parses(value_col)).select("rec_id", reason.alias("reason"), v.alias("value"))
 
 
 def split_access(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.access import days_from_civil, days_in_month
 from logloom.functions.times import floor_ts, utc_day
 
 LINE_KEY = ["file_name", "line_no"]
@@ -66,11 +67,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def line_time(content: Column | str) -> Column:
     """UTC timestamp written in the content as ``Date:yyyyMMddHHmmss``; null otherwise."""
     c = _col(content)
-    g = [F.regexp_extract(c, LINE_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(LINE_TIME_PATTERN) & (g[5] < 60),
-        F.try_make_timestamp(g[0], g[1], g[2], g[3], g[4], g[5].cast("decimal(16,6)"), F.lit("UTC")),
+    digits = F.substring(c, 6, 14)
+    y, mo, d = (F.substring(digits, 1, 4).cast("int"), F.substring(digits, 5, 2).cast("int"),
+                F.substring(digits, 7, 2).cast("int"))
+    h, mi, s = (F.substring(digits, 9, 2).cast("int"), F.substring(digits, 11, 2).cast("int"),
+                F.substring(digits, 13, 2).cast("int"))
+    possible = (
+        c.rlike(LINE_TIME_PATTERN) & (mo >= 1) & (mo <= 12) & (d >= 1) & (d <= days_in_month(y, mo))
+        & (h < 24) & (mi < 60) & (s < 60)
     )
+    seconds = days_from_civil(y, mo, d) * F.lit(86400) + h * F.lit(3600) + mi * F.lit(60) + s
+    return F.when(possible, F.timestamp_seconds(seconds))
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.functions.times import floor_ts, month_key, utc_day
+from logloom.operators.partitioning import spread
 
 # Largest reference table (lexicon or watch list) shipped whole to every executor.
 MAX_BROADCAST_WORDS = 2_000_000
@@ -98,7 +99,7 @@ def segment_messages(spark: SparkSession, messages: DataFrame, lexicon: DataFram
     max_len = max((len(w) for w in words), default=1)
     shared = spark.sparkContext.broadcast(set(words))
     in_cols = [id_col, text_col] + [c for c in keep if c not in (id_col, text_col)]
-    src = messages.select(*in_cols)
+    src = spread(messages.select(*in_cols))
     schema = T.StructType(
         [f for f in src.schema.fields if f.name != text_col] + [T.StructField("terms", T.ArrayType(T.StringType()))]
     )
@@ -284,7 +285,7 @@ def enrich_with_service(messages: DataFrame, make_service: Callable[[], Callable
     a client or connection is built where it is used).  A failed message yields no terms;
     ``attempts`` and ``error`` report what happened.
     """
-    src = messages.select("msg_id", "body")
+    src = spread(messages.select("msg_id", "body"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = make_service()
