@@ -102,9 +102,9 @@ def os_family(agent: Column | str) -> Column:
 def local_time_to_epoch_ms(day, month_name, year, hour, minute, second, sign, zone_h, zone_m) -> Column:
     """Epoch milliseconds of a local time written with its own ``±hhmm`` zone; null if impossible."""
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month_name).cast("int")
-    y, d = year.cast("int"), day.cast("int")
-    h, mi, s = hour.cast("int"), minute.cast("int"), second.cast("int")
-    zh, zm = zone_h.cast("int"), zone_m.cast("int")
+    y, d = year.try_cast("int"), day.try_cast("int")
+    h, mi, s = hour.try_cast("int"), minute.try_cast("int"), second.try_cast("int")
+    zh, zm = zone_h.try_cast("int"), zone_m.try_cast("int")
     possible = (month > 0) & (d >= 1) & (d <= days_in_month(y, month)) & (h < 24) & (mi < 60) & (s < 60) & (zm < 60)
     local_s = days_from_civil(y, month, d) * F.lit(86400) + h * F.lit(3600) + mi * F.lit(60) + s
     offset_s = (zh * F.lit(60) + zm) * F.lit(60)

@@ -38,9 +38,9 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *keep,
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("too_few_fields")).alias("reason"),
-        F.when(ok, parts[0]).alias("log_level"),
-        F.when(ok, parts[1]).alias("method"),
-        F.when(ok, parts[2]).alias("content"),
+        F.when(ok, F.get(parts, 0)).alias("log_level"),
+        F.when(ok, F.get(parts, 1)).alias("method"),
+        F.when(ok, F.get(parts, 2)).alias("content"),
     )
 
 
@@ -68,10 +68,11 @@ def line_time(content: Column | str) -> Column:
     """UTC timestamp written in the content as ``Date:yyyyMMddHHmmss``; null otherwise."""
     c = _col(content)
     digits = F.substring(c, 6, 14)
-    y, mo, d = (F.substring(digits, 1, 4).cast("int"), F.substring(digits, 5, 2).cast("int"),
-                F.substring(digits, 7, 2).cast("int"))
-    h, mi, s = (F.substring(digits, 9, 2).cast("int"), F.substring(digits, 11, 2).cast("int"),
-                F.substring(digits, 13, 2).cast("int"))
+    # try_cast: the parts of non-matching content are evaluated too (shared subexpressions).
+    y, mo, d = (F.substring(digits, 1, 4).try_cast("int"), F.substring(digits, 5, 2).try_cast("int"),
+                F.substring(digits, 7, 2).try_cast("int"))
+    h, mi, s = (F.substring(digits, 9, 2).try_cast("int"), F.substring(digits, 11, 2).try_cast("int"),
+                F.substring(digits, 13, 2).try_cast("int"))
     possible = (
         c.rlike(LINE_TIME_PATTERN) & (mo >= 1) & (mo <= 12) & (d >= 1) & (d <= days_in_month(y, mo))
         & (h < 24) & (mi < 60) & (s < 60)
