@@ -359,6 +359,22 @@ def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, lev
     )
 
 
+def log_tail_ingest(spark: SparkSession, folder: str, root: str, charset: str = "utf-8",
+                    suffix: str = ".log") -> DataFrame:
+    """Ingest growing log files under ``folder``: each complete line delivered once.
+
+    Lines are numbered per file by a stateful operator and written with Spark's file
+    sink (exactly once); calling again with the same ``root`` resumes every file at its
+    saved byte position.  Returns everything delivered so far: file_name, line_no, line.
+    """
+    from logloom.sources.tail import number_lines, read_log_tail
+
+    lines = number_lines(read_log_tail(spark, folder, charset, suffix))
+    run_available(lines.writeStream.format("parquet").option("path", f"{root}/lines").outputMode("append"),
+                  f"{root}/checkpoint")
+    return spark.read.schema("file_name string, line_no int, line string").parquet(f"{root}/lines")
+
+
 # ---------------------------------------------------------------------------
 # Messages and the watch list
 # ---------------------------------------------------------------------------
