@@ -191,3 +191,9 @@ def referrer_link_rank(spark: SparkSession, data_dir: str, site_host: str = SITE
 def hourly_pv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = traffic.hourly_pv_uv(normalized(spark, data_dir)).select("hour_start", "pv")
     return forecast.seasonal_forecast(hourly)
+
+
+def watermarked_minute_drops(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
+    """Records dropped as late by the arrival-minute watermark, per arrival minute."""
+    _kept, dropped = watermark_split(normalized(spark, data_dir, keep=["rec_id", "ingest_ts"]), delay_minutes)
+    return dropped.groupBy("arrival_minute").agg(F.count(F.lit(1)).alias("dropped"))

@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "path_transitions": access_jobs.path_transitions,
     "approx_top_paths": access_jobs.approx_top_paths,
     "watermarked_minute_counts": access_jobs.watermarked_minute_counts,
+    "watermarked_minute_drops": access_jobs.watermarked_minute_drops,
     "referrer_link_rank": access_jobs.referrer_link_rank,
     "hourly_pv_forecast": access_jobs.hourly_pv_forecast,
     "access_line_running": stream_jobs.access_line_running,
@@ -92,6 +93,7 @@ JOBS: dict[str, Job] = {
     "visit_grid_counts": record_jobs.visit_grid_counts,
     "visit_page_paths": record_jobs.visit_page_paths,
     "visit_docs_typed": record_jobs.visit_docs_typed,
+    "visitor_behaviour_prediction": record_jobs.visitor_behaviour_prediction,
     # tagged records and member profiles
     "tagged_publish": record_jobs.tagged_publish,
     "tagged_split": record_jobs.tagged_split,

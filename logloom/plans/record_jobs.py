@@ -16,8 +16,16 @@ def visit_pv_uv_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.pv_uv(_visits(spark, data_dir))
 
 
-def visit_uv_with_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.pv_uv_with_anonymous(_visits(spark, data_dir))
+def visit_uv_with_anonymous(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
+    """Documents and visitors, where documents without openid count as one visitor.
+
+    A bounded preview of the documents is shown on the console; the documents themselves
+    stay distributed.
+    """
+    docs = _visits(spark, data_dir)
+    if preview_rows:
+        docs.show(preview_rows, truncate=False)
+    return visits.pv_uv_with_anonymous(docs)
 
 
 def visit_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +112,31 @@ def visit_collection_copy(spark: SparkSession, data_dir: str, target: str | None
     target = target or f"{run_folder(spark, 'visit_collection_copy')}/visits"
     save_collection(_visits(spark, data_dir).select("*"), target)
     return load_collection(spark, target, SCHEMAS["visit_docs"])
+
+
+def visitor_behaviour_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day return of mini-app visitors and web clients, predicted for the last full day.
+
+    Visitors come from the visit documents (openid), clients from the access log (client
+    address).  Each model learns from history before the day preceding the held-out day.
+    """
+    from pyspark.sql import functions as F
+
+    from logloom.functions.times import utc_day, utc_day_of_millis
+    from logloom.operators.access import normalize_access
+    from logloom.operators.behaviour import predict_return
+
+    o = F.col("openid")
+    visits_ev = _visits(spark, data_dir).where(o.isNotNull() & (o != "")).select(
+        o.alias("entity"), utc_day("visit_ts").alias("day"), F.col("page").alias("item"))
+    access_ev = normalize_access(read_table(spark, data_dir, "access_records"), keep=[]).where(
+        F.col("ts_ms").isNotNull()).select(
+        F.col("remote_ip").alias("entity"), utc_day_of_millis("ts_ms").alias("day"), F.col("path").alias("item"))
+    out = None
+    for kind, events in (("visitor", visits_ev), ("client", access_ev)):
+        events = events.checkpoint()
+        # The held-out day: the last day before the final (possibly partial) day of data.
+        last_day = events.select(F.date_sub(F.max("day"), 1)).first()[0]
+        scored = predict_return(events, last_day).select(F.lit(kind).alias("entity_type"), "*")
+        out = scored if out is None else out.unionByName(scored)
+    return out
