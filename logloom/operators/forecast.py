@@ -1,9 +1,8 @@
 """Next-day hourly page-view forecast from the hourly history.
 
 The hourly series is small (one row per hour of the span), so the model is a
-seasonal one computed with ordinary aggregates: for each hour of the day, the median
-page views at that hour over the recent full days, scaled by the ratio of the recent
-daily level to the median profile.  The last full UTC day of data is held out.
+seasonal one computed with ordinary aggregates over the hours of the recent days.
+The last full UTC day of data is held out.
 """
 
 from __future__ import annotations
@@ -21,24 +20,31 @@ def _with_calendar(hourly: DataFrame) -> DataFrame:
 
 
 def last_full_day(hourly: DataFrame):
-    """Scalar column: the latest UTC day whose 24 hours all have page views."""
-    h = _with_calendar(hourly)
-    return h.groupBy("day").agg(F.count_distinct("hod").alias("hours")).where(F.col("hours") == 24).select(
-        F.max("day")
-    ).scalar()
+    """Scalar column: the latest UTC day that the data covers to its end.
+
+    That is the day of the last hour if the last hour is 23:00, else the day before.
+    """
+    last_hour = hourly.select(F.max("hour_start")).scalar()
+    return F.date_sub(utc_day(last_hour + F.expr("INTERVAL 1 HOUR")), 1)
 
 
-def seasonal_forecast(hourly: DataFrame, lookback_days: int = 7) -> DataFrame:
+def seasonal_forecast(hourly: DataFrame, lookback_days: int = 14) -> DataFrame:
     """``hourly(hour_start, pv)`` -> ``(hour_start, predicted_pv)`` for the held-out day.
 
-    The hourly series (one row per hour of the span) is checkpointed once, so the
-    held-out day and the profile are read from it rather than from the raw records.
+    For each hour of the day, the average of the median and the mean page views at that
+    hour over the ``lookback_days`` days before the held-out day, hours without requests
+    counting as 0 (the median resists bursts and incidents, the mean lowers the noise).  The hourly series
+    (one row per hour of the span) is checkpointed once, so the grid and the profile read
+    it rather than the raw records.
     """
     hourly = hourly.checkpoint()
-    h = _with_calendar(hourly)
     held = last_full_day(hourly)
-    hist = h.where((F.col("day") < held) & (F.col("day") >= F.date_sub(held, lookback_days)))
-    profile = hist.groupBy("hod").agg(F.median("pv").alias("typical"))
+    grid = hourly.sparkSession.range(lookback_days * 24).select(
+        F.date_sub(held, (F.floor(F.col("id") / 24) + 1).cast("int")).alias("day"),
+        F.pmod(F.col("id"), F.lit(24)).cast("int").alias("hod"),
+    )
+    hist = grid.join(_with_calendar(hourly).select("day", "hod", "pv"), ["day", "hod"], "left").fillna(0, ["pv"])
+    profile = hist.groupBy("hod").agg(((F.median("pv") + F.avg("pv")) / F.lit(2.0)).alias("typical"))
     return profile.select(
         F.timestamp_seconds(F.unix_date(held).cast("long") * F.lit(86400) + F.col("hod") * F.lit(3600)).alias("hour_start"),
         F.col("typical").cast("double").alias("predicted_pv"),
@@ -46,6 +52,9 @@ def seasonal_forecast(hourly: DataFrame, lookback_days: int = 7) -> DataFrame:
 
 
 def held_out_actuals(hourly: DataFrame) -> DataFrame:
-    h = _with_calendar(hourly)
+    """Page views of each of the 24 hours of the held-out day (0 for hours without requests)."""
     held = last_full_day(hourly)
-    return h.where(F.col("day") == held).select("hour_start", F.col("pv").cast("double").alias("actual_pv"))
+    hours = hourly.sparkSession.range(24).select(
+        F.timestamp_seconds(F.unix_date(held).cast("long") * F.lit(86400) + F.col("id") * F.lit(3600)).alias("hour_start"))
+    return hours.join(hourly, "hour_start", "left").select(
+        "hour_start", F.coalesce(F.col("pv"), F.lit(0)).cast("double").alias("actual_pv"))

@@ -68,7 +68,8 @@ def top_paths_daily(norm: DataFrame, k: int = 10) -> DataFrame:
 
 def top_client_ips_daily(norm: DataFrame, k: int = 10) -> DataFrame:
     per_ip = with_time_keys(norm).groupBy("day", "remote_ip").agg(F.count(F.lit(1)).alias("requests"))
-    totals = with_time_keys(norm).groupBy("day").agg(F.count(F.lit(1)).alias("day_requests"))
+    # Day totals from the same per-address aggregate: one parse, the exchange is reused.
+    totals = per_ip.groupBy("day").agg(F.sum("requests").cast("long").alias("day_requests"))
     top = top_k_per_group(per_ip, ["day"], [F.col("requests").desc(), F.col("remote_ip").asc()], k)
     # One row per day on the right side: bounded by the number of days, so broadcast is safe.
     return top.join(F.broadcast(totals), "day").select(

@@ -11,9 +11,6 @@ read back as a DataFrame.
 
 from __future__ import annotations
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,38 +81,33 @@ def export_batch_folders(spark: SparkSession, counts: DataFrame, base: str, pref
     """Write ``(batch_ms, word, count)`` rows into ``<base>/<prefix>-<batch_ms>/`` folders.
 
     Each folder gets a text copy (lines ``(word,count)``) and a typed Parquet copy, both
-    under the micro-batch id, so a replayed micro-batch overwrites its own files.  One
-    partitioned write per format; the partition folders are then renamed.
+    under ``batch_id=<micro-batch id>``.  Rows are grouped by batch on the executors and
+    each group writes its own two files with fixed names, so a retried task or a
+    replayed micro-batch overwrites the same files instead of adding new ones.
     """
-    staging = f"{base}/_staging/{batch_id}"
-    text = counts.select("batch_ms", F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("value"))
-    text.write.mode("overwrite").partitionBy("batch_ms").text(f"{staging}/text")
-    counts.write.mode("overwrite").partitionBy("batch_ms").parquet(f"{staging}/typed")
-    moves = []
-    for kind in ("text", "typed"):
-        for name in list_dirs(spark, f"{staging}/{kind}"):
-            if name.startswith("batch_ms="):
-                ms = name.split("=", 1)[1]
-                moves.append((kind, ms, f"{staging}/{kind}/{name}"))
-
-    def move(item: tuple[str, str, str]) -> None:
-        kind, ms, src = item
-        parent = f"{base}/{prefix}-{ms}/{kind}"
-        target = f"{parent}/batch_id={batch_id}"
-        if path_exists(spark, target):
-            rename(spark, target, f"{base}/_replaced/{prefix}-{ms}-{kind}-{batch_id}-{uuid.uuid4().hex[:8]}")
-        _mkdirs(spark, parent)
-        rename(spark, src, target)
-
-    # Folder renames are metadata calls; run them concurrently.
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(move, moves))
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    import pandas as pd
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        from logloom.sources.tail import _filesystem
+
+        ms = int(pdf["batch_ms"].iloc[0])
+        filesystem, root = _filesystem(base)
+        folder = f"{root}/{prefix}-{ms}"
+        filesystem.create_dir(f"{folder}/text/batch_id={batch_id}", recursive=True)
+        filesystem.create_dir(f"{folder}/typed/batch_id={batch_id}", recursive=True)
+        lines = "".join(f"({w},{c})\n" for w, c in zip(pdf["word"], pdf["count"]))
+        with filesystem.open_output_stream(f"{folder}/text/batch_id={batch_id}/part-00000.txt") as out:
+            out.write(lines.encode("utf-8"))
+        table = pa.Table.from_pandas(pdf[["batch_ms", "word", "count"]].astype({"batch_ms": "int64", "count": "int64"}),
+                                     preserve_index=False)
+        pq.write_table(table, f"{folder}/typed/batch_id={batch_id}/part-00000.parquet", filesystem=filesystem)
+        return pd.DataFrame({"batch_ms": [ms], "rows": [len(pdf)]})
+
+    written = counts.groupBy("batch_ms").applyInPandas(write, "batch_ms long, rows long")
+    written.agg(F.count(F.lit(1))).collect()  # runs the writes; one number comes back
 
 
 def read_batch_folders(spark: SparkSession, base: str, prefix: str, kind: str = "text") -> DataFrame:
