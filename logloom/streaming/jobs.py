@@ -380,17 +380,25 @@ def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None
                      dedup_horizon: str = "6 hours") -> DataFrame:
     """Messages per day mentioning each watch-list term, merged into one table per month.
 
-    Each batch re-reads the watch list (the list changes over time) and matches every
-    message against the list version of its five-minute slot.  Daily counts of the
+    The watch list is reloaded at the first batch after it turns five minutes old (the
+    last good list is kept if a reload fails), and every message is matched against the
+    list version of its five-minute send-time slot.  Daily counts of the
     batch are additive deltas (a message is in exactly one batch after de-duplication),
     written per month table ``word_count_<yyyyMM>`` under the batch id.
     """
+    from logloom.streaming.dictionary import RefreshingTable
+
     root = _root(spark, "watch_term_daily", root)
     msgs = _message_stream(spark, data_dir, dedup_horizon)
     lexicon = read_table(spark, data_dir, "lexicon")
+    watch_list = RefreshingTable(
+        lambda: read_table(spark, data_dir, "watch_terms").where(F.col("word").isNotNull())
+        .select("word", "valid_from", "valid_to"),
+        max_age_s=refresh_seconds,
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        watch = read_table(spark, data_dir, "watch_terms")  # reloaded for every batch
+        watch = watch_list.get()  # reloaded once five minutes old; the last good list on failure
         seg = terms.segment_messages(spark, batch, lexicon, keep=["msg_id", "sent_ts"])
         matched = terms.snapshot_matches(seg, watch, refresh_seconds)
         daily = terms.monthly_daily_counts(terms.daily_term_counts(matched)).persist()

@@ -118,3 +118,49 @@ def test_saved_batch_folders_round_trip(spark, data_root, scratch):
     assert _rows(text) == oracle.norm_rows(want.fetchall()) == _rows(typed.select("batch_ms", "word", "count"))
     names = [n for n in os.listdir(os.path.join(root, "output")) if n.startswith("savedTextFile-")]
     assert names and all(n.split("-")[1].isdigit() for n in names)
+
+
+def test_refreshing_table_reloads_when_old_and_keeps_last_good(spark):
+    from logloom.streaming.dictionary import RefreshingTable
+
+    now = [0.0]
+    versions = [["a"], ["a", "b"], None, ["c"]]
+    calls = [0]
+
+    def load():
+        v = versions[calls[0]]
+        calls[0] += 1
+        if v is None:
+            raise OSError("dictionary unavailable")  # made-up failure for the test
+        return spark.createDataFrame([(w,) for w in v], "word string")
+
+    table = RefreshingTable(load, max_age_s=300, clock=lambda: now[0])
+
+    def words():
+        return sorted(r.word for r in table.get().collect())
+
+    assert words() == ["a"]
+    now[0] = 299
+    assert words() == ["a"] and calls[0] == 1
+    now[0] = 300
+    assert words() == ["a", "b"]
+    now[0] = 600
+    assert words() == ["a", "b"] and table.last_error.startswith("OSError")
+    now[0] = 900
+    assert words() == ["c"] and table.last_error is None
+
+
+def test_watch_term_daily_equals_snapshot_matches_per_day(spark, data_root, scratch):
+    from logloom.plans import text_jobs
+
+    src = os.path.join(data_root, "sf0.001")
+    got = jobs.watch_term_daily(spark, src, os.path.join(scratch, "job"))
+    msgs = read_table(spark, src, "comments").dropDuplicates(["msg_id"]).select("msg_id", "sent_ts")
+    per_day = (
+        text_jobs.term_dictionary_refresh(spark, src).join(msgs, "msg_id")
+        .groupBy(F.date_format("sent_ts", "yyyyMM").alias("month"), F.to_date("sent_ts").alias("day"), "word")
+        .agg(F.count("*").alias("count"))
+    )
+    assert _rows(got.select("month", "day", "word", "count")) == _rows(per_day)
+    daily = jobs.term_daily_upsert(spark, src, os.path.join(scratch, "job2"))
+    assert _rows(daily) == _rows(text_jobs.term_daily_counts(spark, src))
