@@ -27,9 +27,12 @@ def app_log_level_filter(spark: SparkSession, data_dir: str, levels: list[str] |
     return applog.filter_levels(applog.parsed_ok(_lines(spark, data_dir)), levels)
 
 
-def log_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def log_preview(spark: SparkSession, data_dir: str, n: int = 10, show: bool = True) -> DataFrame:
     """Up to ``n`` parsed rows, as a console preview shows them (any rows, unordered)."""
-    return applog.parsed_ok(_lines(spark, data_dir)).limit(n)
+    preview = applog.parsed_ok(_lines(spark, data_dir)).limit(n)
+    if show:
+        preview.show(n, truncate=False)
+    return preview
 
 
 def log_level_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
