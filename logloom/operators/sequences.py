@@ -1,28 +1,60 @@
 """Ordered-sequence operators per key: sessions and consecutive-step transitions.
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one task;
-one client address can hold a tenth or more of all traffic, so that does not scale.
-Here each key's rows are cut into fixed time chunks.  Rows are ordered and
-sessionised inside ``(key, chunk)`` partitions, and a small per-chunk summary (first and
-last row of each chunk) stitches sessions and transitions across chunk edges with a
-window over ``key`` that sees one row per chunk.  The result is exact, and no task
-holds more than one chunk of one key.
+one client address can hold a third of all traffic, so that does not scale.  Here each
+key's rows are cut into chunks, contiguous stretches of its sequence.  Rows are ordered
+and sessionised inside ``(key, chunk)``, and a small per-chunk summary (first and last
+row of each chunk) stitches sessions and transitions across chunk edges with a window
+over ``key`` that sees one row per chunk.  The result is exact for any chunking.
+
+Two chunkings are offered:
+
+- time chunks (default): ``floor(t / width)``.  One pass, deterministic; a hot key is
+  split into as many tasks as its activity spans widths.
+- balanced ranges (``balanced=True``): ``repartitionByRange(key, t, tiebreak)``, whose
+  sampled bounds cut the data into ranges of equal size, so even a burst of one key
+  is spread evenly.  It costs a sampling pass and a checkpoint of the chunked rows.
+
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK = 600_000  # ten minutes, in the units of the ordering column (ms)
+from logloom.session import work_root
+
+DEFAULT_CHUNK = 600_000  # time chunk width in units of the ordering column (ten minutes of ms)
 
 
 def _order_struct(t: str, tiebreak: str) -> Column:
     return F.struct(F.col(t).alias("t"), F.col(tiebreak).alias("tb"))
 
 
+def _chunked(df: DataFrame, key: str, t: str, tiebreak: str, chunk: int, balanced: bool) -> DataFrame:
+    """Rows with ``_chunk``: their time chunk, or their balanced range of ``(key, t, tiebreak)``.
+
+    Range bounds come from a sample seeded per shuffle, so two evaluations of the same
+    range exchange can cut differently.  The chunked rows are therefore checkpointed once
+    (to the session's checkpoint folder): the per-chunk summary and the rows it is joined
+    back to see the same chunks, and the lineage is cut before the windows.
+    """
+    if not balanced:
+        return df.withColumn("_chunk", F.floor(F.col(t) / F.lit(chunk)))
+    work_root(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = df.repartitionByRange(n, key, t, tiebreak).withColumn("_chunk", F.spark_partition_id())
+    # Persisted while the checkpoint is written, so the rows are computed once, not twice.
+    chunked = chunked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return chunked.checkpoint()
+    finally:
+        chunked.unpersist()
+
+
 def _local_steps(df: DataFrame, key: str, t: str, tiebreak: str, value: str, gap: int | None,
-                 chunk: int) -> DataFrame:
+                 chunk: int, balanced: bool = False) -> DataFrame:
     """Rows with ``_chunk``, a local session index, and the next row inside the chunk."""
     w = Window.partitionBy(key, "_chunk").orderBy(t, tiebreak)
     prev_t = F.lag(t).over(w)
@@ -31,7 +63,7 @@ def _local_steps(df: DataFrame, key: str, t: str, tiebreak: str, value: str, gap
     else:
         new_session = F.when(prev_t.isNull() | (F.col(t) - prev_t > F.lit(gap)), 1).otherwise(0)
     return (
-        df.withColumn("_chunk", F.floor(F.col(t) / F.lit(chunk)))
+        _chunked(df, key, t, tiebreak, chunk, balanced)
         .withColumn("_new", new_session)
         .withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_next_t", F.lead(t).over(w))
@@ -64,11 +96,11 @@ def _chunk_summary(steps: DataFrame, key: str, t: str, tiebreak: str, value: str
 
 
 def sessionize(df: DataFrame, key: str, t: str, tiebreak: str, gap: int, chunk: int = DEFAULT_CHUNK,
-               value: str | None = None) -> DataFrame:
+               value: str | None = None, balanced: bool = False) -> DataFrame:
     """Adds ``session_no`` (1, 2, ... per key, in time order): a new session starts when the gap
     to the previous row of the key exceeds ``gap``."""
     value = value or tiebreak
-    steps = _local_steps(df, key, t, tiebreak, value, gap, chunk)
+    steps = _local_steps(df, key, t, tiebreak, value, gap, chunk, balanced)
     summary = _chunk_summary(steps, key, t, tiebreak, value, gap).select(
         key, "_chunk", "_base", "_merged_upto"
     )
@@ -80,13 +112,13 @@ def sessionize(df: DataFrame, key: str, t: str, tiebreak: str, gap: int, chunk:
 
 
 def transitions(df: DataFrame, key: str, t: str, tiebreak: str, value: str, gap: int | None = None,
-                chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                chunk: int = DEFAULT_CHUNK, balanced: bool = False) -> DataFrame:
     """Consecutive pairs per key in ``(t, tiebreak)`` order: ``key, from_v, to_v``.
 
     With ``gap`` set, a pair is kept only when both rows are in one session (the later row
     at most ``gap`` after the earlier one).
     """
-    steps = _local_steps(df, key, t, tiebreak, value, gap, chunk)
+    steps = _local_steps(df, key, t, tiebreak, value, gap, chunk, balanced)
     inner_ok = F.col("_next_t").isNotNull()
     if gap is not None:
         inner_ok = inner_ok & (F.col("_next_t") - F.col(t) <= F.lit(gap))
@@ -98,10 +130,11 @@ def transitions(df: DataFrame, key: str, t: str, tiebreak: str, value: str, gap:
     return inner.unionByName(edges)
 
 
-def sessions_summary(norm: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = DEFAULT_CHUNK) -> DataFrame:
+def sessions_summary(norm: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = DEFAULT_CHUNK,
+                     balanced: bool = False) -> DataFrame:
     """Sessions per client address: start, end, hits and distinct paths."""
     timed = norm.where(F.col("ts_ms").isNotNull()).select("remote_ip", "ts_ms", "rec_id", "path")
-    s = sessionize(timed, "remote_ip", "ts_ms", "rec_id", gap_ms, chunk_ms)
+    s = sessionize(timed, "remote_ip", "ts_ms", "rec_id", gap_ms, chunk_ms, balanced=balanced)
     return s.groupBy("remote_ip", "session_no").agg(
         F.timestamp_millis(F.min("ts_ms")).alias("session_start"),
         F.timestamp_millis(F.max("ts_ms")).alias("session_end"),
@@ -110,9 +143,10 @@ def sessions_summary(norm: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: in
     ).select("remote_ip", "session_start", "session_end", "hits", "paths")
 
 
-def path_transitions(norm: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = DEFAULT_CHUNK) -> DataFrame:
+def path_transitions(norm: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = DEFAULT_CHUNK,
+                     balanced: bool = False) -> DataFrame:
     timed = norm.where(F.col("ts_ms").isNotNull()).select("remote_ip", "ts_ms", "rec_id", "path")
-    pairs = transitions(timed, "remote_ip", "ts_ms", "rec_id", "path", gap_ms, chunk_ms)
+    pairs = transitions(timed, "remote_ip", "ts_ms", "rec_id", "path", gap_ms, chunk_ms, balanced)
     return pairs.groupBy(F.col("from_v").alias("from_path"), F.col("to_v").alias("to_path")).agg(
         F.count(F.lit(1)).alias("transitions")
     )

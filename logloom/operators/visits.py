@@ -52,13 +52,13 @@ def grid_counts(visits: DataFrame) -> DataFrame:
     )
 
 
-def page_paths(visits: DataFrame, chunk_us: int = DEFAULT_CHUNK * 1000) -> DataFrame:
+def page_paths(visits: DataFrame, chunk_us: int = DEFAULT_CHUNK * 1000, balanced: bool = False) -> DataFrame:
     """Steps from each visit to the visitor's next visit, counted per page pair."""
     o = F.col("openid")
     rows = visits.where(o.isNotNull() & (o != F.lit(""))).select(
         "openid", F.unix_micros("visit_ts").alias("t"), "_id", "page"
     )
-    pairs = transitions(rows, "openid", "t", "_id", "page", gap=None, chunk=chunk_us)
+    pairs = transitions(rows, "openid", "t", "_id", "page", gap=None, chunk=chunk_us, balanced=balanced)
     return pairs.groupBy(F.col("from_v").alias("from_page"), F.col("to_v").alias("to_page")).agg(
         F.count(F.lit(1)).alias("steps"), F.count_distinct("openid").alias("visitors")
     )

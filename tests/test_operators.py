@@ -44,14 +44,14 @@ def test_sessions_and_transitions_match_brute_force_across_chunks(spark):
             rows.append((key, t, rec, rnd.choice(["/x", "/y", "/z"])))
     df = spark.createDataFrame(rows, "k string, t long, tb long, v string")
     want_sessions, want_pairs = _brute_sessions(rows, 30)
-    for chunk in (7, 25, 1000):
-        s = sequences.sessionize(df, "k", "t", "tb", 30, chunk)
+    for chunk, balanced in ((7, False), (25, False), (1000, False), (0, True)):
+        s = sequences.sessionize(df, "k", "t", "tb", 30, chunk, balanced=balanced)
         got = Counter(
             (r.k, r.s, r.e, r.n, r.p) for r in s.groupBy("k", "session_no").agg(
                 F.min("t").alias("s"), F.max("t").alias("e"), F.count("*").alias("n"),
                 F.count_distinct("v").alias("p")).collect())
         assert got == want_sessions, chunk
-        pairs = sequences.transitions(df, "k", "t", "tb", "v", 30, chunk)
+        pairs = sequences.transitions(df, "k", "t", "tb", "v", 30, chunk, balanced)
         assert Counter((r.from_v, r.to_v) for r in pairs.collect()) == want_pairs, chunk
 
 
