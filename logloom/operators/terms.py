@@ -4,7 +4,7 @@ Segmentation needs a dictionary walk that Spark's built-in expressions cannot do
 efficiently (a regex alternation of thousands of words is tried branch by branch at
 every character), so it runs as an Arrow-batched ``mapInPandas`` over the messages,
 partitioned and shuffled by Spark, with the lexicon shipped once per executor as a
-broadcast variable.  The lexicon and the watch list are fixed-size reference tables;
+broadcast variable.  The lexicon and the watch list are fixed-size lookup tables;
 both are size-checked before being broadcast.  Everything after segmentation is
 built-in joins and aggregates.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from logloom.functions.times import floor_ts, month_key, utc_day
 from logloom.operators.partitioning import spread
 
-# Largest reference table (lexicon or watch list) shipped whole to every executor.
+# Largest lookup table (lexicon or watch list) shipped whole to every executor.
 MAX_BROADCAST_WORDS = 2_000_000
 
 _WHITESPACE = re.compile(r"[ \t\n\r\f\v]+")

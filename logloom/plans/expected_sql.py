@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used as their tests.
+"""SQL (DuckDB dialect) stating what the jobs return, used as their tests.
 
 Each statement runs over the raw tables registered as views under their own names.
 Timestamps are returned as UTC wall-clock ``TIMESTAMP`` values.  Jobs that need a

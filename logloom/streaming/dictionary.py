@@ -1,4 +1,4 @@
-"""A reference table reloaded while a stream runs, for use inside ``foreachBatch``.
+"""A lookup table reloaded while a stream runs, for use inside ``foreachBatch``.
 
 ``RefreshingTable`` holds the last loaded snapshot of a small table (a watch list, a
 dictionary) and reloads it at the first batch after it has turned ``max_age_s`` old.
@@ -35,7 +35,7 @@ class RefreshingTable:
         df = self._load().checkpoint()
         n = df.count()
         if n > self.max_rows:
-            raise ValueError(f"reference table has {n} rows, more than {self.max_rows}")
+            raise ValueError(f"lookup table has {n} rows, more than {self.max_rows}")
         return df
 
     def get(self) -> DataFrame:

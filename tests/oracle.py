@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark job with its reference SQL in DuckDB."""
+"""Helpers for comparing a Spark job with its expected result in DuckDB SQL."""
 
 from __future__ import annotations
 

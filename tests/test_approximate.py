@@ -8,7 +8,7 @@ import pytest
 
 import oracle
 from logloom.plans import access_jobs, text_jobs
-from logloom.plans.reference_sql import NORMALIZED_ACCESS_SQL, _words
+from logloom.plans.expected_sql import NORMALIZED_ACCESS_SQL, _words
 
 
 @pytest.fixture(scope="module")

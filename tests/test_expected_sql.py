@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows DuckDB computes."""
+"""Every job that has expected-result SQL returns exactly the rows DuckDB computes."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from logloom.plans.catalog import JOBS
-from logloom.plans.reference_sql import QUERIES
+from logloom.plans.expected_sql import QUERIES
 
 DATASETS = ["sf0.001", "odd"]
 
@@ -20,7 +20,7 @@ def _dir(data_root, name):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_root, name, dataset):
+def test_matches_expected_sql(spark, data_root, name, dataset):
     data_dir = _dir(data_root, dataset)
     con = oracle.duck(data_dir)
     only_spark, only_sql = oracle.compare(JOBS[name](spark, data_dir), con, QUERIES[name])

@@ -1,4 +1,7 @@
-"""Tagged records, profile lines, app-log lines and visit documents."""
+"""Tagged records, profile lines, app-log lines and visit documents.
+
+The records, lines and documents below are made up for the tests.
+"""
 
 import json
 

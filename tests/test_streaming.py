@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 import oracle
-from logloom.plans.reference_sql import QUERIES
+from logloom.plans.expected_sql import QUERIES
 from logloom.sinks.store import BatchStore
 from logloom.sources.tables import read_table
 from logloom.streaming import jobs
