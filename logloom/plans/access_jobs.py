@@ -44,8 +44,12 @@ def user_agent_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.user_agent_family(normalized(spark, data_dir, keep=[], with_agent=True))
 
 
-def access_field_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return acc.explode_fields(normalized(spark, data_dir))
+def access_field_split(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """One row per normalised record and field, as the topic consumer prints them (a preview is shown)."""
+    fields = acc.explode_fields(normalized(spark, data_dir))
+    if show:
+        fields.show(13, truncate=False)
+    return fields
 
 
 def access_field_counts(spark: SparkSession, data_dir: str, batch: str = "2 seconds") -> DataFrame:

@@ -101,6 +101,7 @@ JOBS: dict[str, Job] = {
     "tagged_stitch": record_jobs.tagged_stitch,
     "tagged_latest_profile": stream_jobs.tagged_latest_profile,
     "delimited_to_json": record_jobs.delimited_to_json,
+    "delimited_rejects": record_jobs.delimited_rejects,
     "profile_rejects": record_jobs.profile_rejects,
     "profile_merge_by_id": stream_jobs.profile_merge_by_id,
 }

@@ -62,8 +62,12 @@ def tagged_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.where(s.kind == "rejected").select("rec_id", "reason")
 
 
-def tagged_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.stitch_tagged(records.split_tagged(_tagged(spark, data_dir), keep=["rec_id", "sent_ts"]))
+def tagged_stitch(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Address and phone records of one name in the same 2-second batch, stitched; a preview is shown."""
+    stitched = records.stitch_tagged(records.split_tagged(_tagged(spark, data_dir), keep=["rec_id", "sent_ts"]))
+    if show:
+        stitched.select("batch_end", "label").show(10, truncate=False)
+    return stitched
 
 
 def tagged_latest_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +86,11 @@ def delimited_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.delimited_to_json(_profiles(spark, data_dir))
 
 
+def delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited lines with fewer fields than configured names, with the reason."""
+    return records.delimited_rejects(_profiles(spark, data_dir))
+
+
 def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.profile_rejects(_profiles(spark, data_dir))
 

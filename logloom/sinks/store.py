@@ -110,7 +110,7 @@ class BatchStore:
         text = read_text(self.spark, f"{self.snapshot}/_batches")
         return [int(x) for x in text.split()] if text else []
 
-    def _delta_frame(self, schema=None) -> DataFrame | None:
+    def _delta_frame(self) -> DataFrame | None:
         done = set(self.compacted_ids())
         folders = [
             f"{self.deltas}/{BATCH_COL}={b}" for b in self.batch_ids()

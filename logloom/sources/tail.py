@@ -18,7 +18,6 @@ numbering continues across micro-batches and restarts.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -166,7 +165,3 @@ def number_lines(tail: DataFrame) -> DataFrame:
     return tail.groupBy("file_name", "generation").applyInPandasWithState(
         _number, NUMBERED_SCHEMA, "lines long", "append", GroupStateTimeout.NoTimeout
     )
-
-
-def describe_offset(offset: dict) -> str:
-    return json.dumps(offset, sort_keys=True)
