@@ -99,6 +99,7 @@ JOBS: dict[str, Job] = {
     "tagged_split": record_jobs.tagged_split,
     "tagged_rejects": record_jobs.tagged_rejects,
     "tagged_stitch": record_jobs.tagged_stitch,
+    "tagged_stitch_stream": stream_jobs.tagged_stitch_stream,
     "tagged_latest_profile": stream_jobs.tagged_latest_profile,
     "delimited_to_json": record_jobs.delimited_to_json,
     "delimited_rejects": record_jobs.delimited_rejects,

@@ -515,6 +515,29 @@ def tagged_latest_profile(spark: SparkSession, data_dir: str, root: str | None =
     ])
 
 
+def tagged_stitch_stream(spark: SparkSession, data_dir: str, root: str | None = None, show: bool = True,
+                         watermark: str = "1 hour") -> DataFrame:
+    """Stitch address and phone records of one name within a 2-second batch, as a stream.
+
+    A stream-stream inner join on ``(name, batch_end)``.  Both sides carry a watermark
+    on ``sent_ts``, and the batch is part of the key, so join state for a batch is freed
+    once the watermark passes it; partners in different batches never meet.  Output is
+    appended to Spark's exactly-once file sink and returned read back.
+    """
+    root = _root(spark, "tagged_stitch_stream", root)
+    split = records.split_tagged(
+        stream_table(spark, data_dir, "tagged_records").withWatermark("sent_ts", watermark),
+        keep=["rec_id", "sent_ts"],
+    )
+    stitched = records.stitch_tagged(split)
+    run_available(stitched.writeStream.format("parquet").option("path", f"{root}/stitched").outputMode("append"),
+                  f"{root}/checkpoint")
+    out = spark.read.schema(stitched.schema).parquet(f"{root}/stitched")
+    if show:
+        out.select("batch_end", "label").show(10, truncate=False)
+    return out
+
+
 def profile_merge_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Member table upserted by id (latest line wins); rejected lines quarantined with a reason."""
     root = _root(spark, "profile_merge_by_id", root)

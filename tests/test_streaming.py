@@ -164,3 +164,11 @@ def test_watch_term_daily_equals_snapshot_matches_per_day(spark, data_root, scra
     assert _rows(got.select("month", "day", "word", "count")) == _rows(per_day)
     daily = jobs.term_daily_upsert(spark, src, os.path.join(scratch, "job2"))
     assert _rows(daily) == _rows(text_jobs.term_daily_counts(spark, src))
+
+
+def test_stream_stitch_equals_batch_stitch(spark, data_root, scratch):
+    from logloom.plans import record_jobs
+
+    src = os.path.join(data_root, "sf0.01")
+    streamed = jobs.tagged_stitch_stream(spark, src, os.path.join(scratch, "job"), show=False)
+    assert _rows(streamed) == _rows(record_jobs.tagged_stitch(spark, src, show=False))
