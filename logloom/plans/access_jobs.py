@@ -201,3 +201,12 @@ def watermarked_minute_drops(spark: SparkSession, data_dir: str, delay_minutes:
     """Records dropped as late by the arrival-minute watermark, per arrival minute."""
     _kept, dropped = watermark_split(normalized(spark, data_dir, keep=["rec_id", "ingest_ts"]), delay_minutes)
     return dropped.groupBy("arrival_minute").agg(F.count(F.lit(1)).alias("dropped"))
+
+
+def access_rejects_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined access records per arrival day and reason, to watch producer health."""
+    from logloom.functions.times import utc_day
+
+    recs = _records(spark, data_dir)
+    rejects = acc.access_rejects(recs.select("rec_id", "value")).join(recs.select("rec_id", "ingest_ts"), "rec_id")
+    return rejects.groupBy(utc_day("ingest_ts").alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))

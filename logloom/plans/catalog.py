@@ -19,6 +19,7 @@ JOBS: dict[str, Job] = {
     "access_normalize": access_jobs.access_normalize,
     "access_normalize_lines": access_jobs.access_normalize_lines,
     "access_rejects": access_jobs.access_rejects,
+    "access_rejects_daily": access_jobs.access_rejects_daily,
     "user_agent_family": access_jobs.user_agent_family,
     "access_field_split": access_jobs.access_field_split,
     "access_field_counts": access_jobs.access_field_counts,

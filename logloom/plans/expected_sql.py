@@ -84,6 +84,14 @@ FROM access_records
 WHERE value IS NULL OR NOT regexp_full_match(value, '{_ACCESS_PATTERN}')
 """
 
+ACCESS_REJECTS_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS day,
+  CASE WHEN value IS NULL THEN 'null' WHEN value = '' THEN 'empty' ELSE 'layout' END AS reason, count(*) AS records
+FROM access_records
+WHERE value IS NULL OR NOT regexp_full_match(value, '{_ACCESS_PATTERN}')
+GROUP BY 1, 2
+"""
+
 USER_AGENT_FAMILY_SQL = f"{_NORM} SELECT agent, any_value(os) AS os, any_value(browser) AS browser, count(*) AS requests FROM norm GROUP BY agent"
 
 ACCESS_FIELD_SPLIT_SQL = f"""{_NORM}
@@ -473,6 +481,7 @@ FROM (SELECT line_no, {_split_drop_trailing('line')} AS p FROM profile_lines) WH
 QUERIES: dict[str, str] = {
     "access_normalize": ACCESS_NORMALIZE_SQL,
     "access_rejects": ACCESS_REJECTS_SQL,
+    "access_rejects_daily": ACCESS_REJECTS_DAILY_SQL,
     "user_agent_family": USER_AGENT_FAMILY_SQL,
     "access_field_split": ACCESS_FIELD_SPLIT_SQL,
     "access_field_counts": ACCESS_FIELD_COUNTS_SQL,
