@@ -77,12 +77,50 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def _encode_ids(ids: list[int]) -> str:
+    """Batch ids as ranges, ``0-99 150-199``: a long stream's ledger stays a short line."""
+    out, start, prev = [], None, None
+    for i in sorted(set(ids)):
+        if start is None:
+            start = prev = i
+        elif i == prev + 1:
+            prev = i
+        else:
+            out.append(f"{start}-{prev}")
+            start = prev = i
+    if start is not None:
+        out.append(f"{start}-{prev}")
+    return " ".join(out)
+
+
+def _decode_ids(text: str) -> list[int]:
+    ids: list[int] = []
+    for part in text.split():
+        a, _, b = part.partition("-")
+        ids.extend(range(int(a), int(b or a) + 1))
+    return ids
+
+
 class BatchStore:
-    """A table folder of per-batch deltas with a batch-id ledger."""
+    """A table folder of per-batch deltas with a batch-id ledger.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``merge`` ("sum" or "latest"), ``keys`` and ``values`` set, the store compacts
+    itself every ``compact_every`` batches, folding the deltas into the snapshot with the
+    same rule its readers use.  Batches already folded into the snapshot are ignored if
+    they are delivered again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: str | None = None, keys: list[str] | None = None,
+                 values: list[str] | None = None, compact_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.merge, self.keys, self.values = merge, keys, values
+        self.compact_every = compact_every
 
     @property
     def deltas(self) -> str:
@@ -97,7 +135,21 @@ class BatchStore:
 
         Write errors propagate, so the stream fails and the batch is retried.
         """
+        if batch_id in set(self.compacted_ids()):
+            return  # already folded into the snapshot
         df.write.mode("overwrite").parquet(f"{self.deltas}/{BATCH_COL}={int(batch_id)}")
+        if self.merge and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(self._fold)
+
+    def _fold(self, df: DataFrame) -> DataFrame:
+        last = F.max(BATCH_COL).alias(BATCH_COL)
+        if self.merge == "sum":
+            return df.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values], last)
+        if self.merge == "latest":
+            latest = F.max_by(F.struct(*self.values), F.col(BATCH_COL))
+            return df.groupBy(*self.keys).agg(latest.alias("_v"), last).select(
+                *self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values], BATCH_COL)
+        raise ValueError(f"unknown merge {self.merge!r}")
 
     def batch_ids(self) -> list[int]:
         ids = set()
@@ -108,7 +160,7 @@ class BatchStore:
 
     def compacted_ids(self) -> list[int]:
         text = read_text(self.spark, f"{self.snapshot}/_batches")
-        return [int(x) for x in text.split()] if text else []
+        return _decode_ids(text) if text else []
 
     def _delta_frame(self) -> DataFrame | None:
         done = set(self.compacted_ids())
@@ -156,11 +208,17 @@ class BatchStore:
         merged = fold(self.frame())
         tmp = f"{self.path}/snapshot-{max(ids)}"
         merged.write.mode("overwrite").parquet(f"{tmp}/data")
-        write_text(self.spark, f"{tmp}/_batches", " ".join(str(i) for i in ids))
+        write_text(self.spark, f"{tmp}/_batches", _encode_ids(ids))
         old = f"{self.path}/snapshot-old-{max(ids)}"
         if path_exists(self.spark, self.snapshot):
             rename(self.spark, self.snapshot, old)
         rename(self.spark, tmp, self.snapshot)
+        # Folded deltas move out of the live folder (kept, not deleted), so listing stays short.
+        for name in list_dirs(self.spark, self.deltas):
+            if name.startswith(f"{BATCH_COL}=") and int(name.split("=", 1)[1]) in set(ids):
+                if not path_exists(self.spark, f"{self.path}/folded"):
+                    _mkdirs(self.spark, f"{self.path}/folded")
+                rename(self.spark, f"{self.deltas}/{name}", f"{self.path}/folded/{name}")
 
 
 class KeyValueTable:

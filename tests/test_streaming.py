@@ -172,3 +172,21 @@ def test_stream_stitch_equals_batch_stitch(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.01")
     streamed = jobs.tagged_stitch_stream(spark, src, os.path.join(scratch, "job"), show=False)
     assert _rows(streamed) == _rows(record_jobs.tagged_stitch(spark, src, show=False))
+
+
+def test_batch_store_compacts_itself_and_ignores_folded_replays(spark, scratch):
+    from logloom.sinks.store import _decode_ids, _encode_ids
+
+    assert _encode_ids([0, 1, 2, 5, 6, 9]) == "0-2 5-6 9-9"
+    assert _decode_ids("0-2 5-6 9-9") == [0, 1, 2, 5, 6, 9]
+    store = BatchStore(spark, os.path.join(scratch, "store"), "sum", ["k"], ["n"], compact_every=2)
+    one = spark.createDataFrame([("x", 1)], "k string, n long")
+    for batch_id in range(5):
+        store.write(one, batch_id)
+    store.write(one, 1)  # a replay of a batch already folded into the snapshot
+    assert store.compacted_ids() == [0, 1, 2, 3]
+    assert [tuple(r) for r in store.read_sum(["k"], ["n"]).collect()] == [("x", 5)]
+    latest = BatchStore(spark, os.path.join(scratch, "latest"), "latest", ["k"], ["n"], compact_every=2)
+    for batch_id in range(3):
+        latest.write(spark.createDataFrame([("x", batch_id * 10)], "k string, n long"), batch_id)
+    assert [tuple(r) for r in latest.read_latest(["k"], ["n"]).collect()] == [("x", 20)]
