@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 
@@ -116,9 +117,10 @@ class BatchStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: str | None = None, keys: list[str] | None = None,
-                 values: list[str] | None = None, compact_every: int = 100):
+                 values: list[str] | None = None, compact_every: int = 100, schema=None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema  # row schema, so an empty store still reads as an empty table
         self.merge, self.keys, self.values = merge, keys, values
         self.compact_every = compact_every
 
@@ -172,7 +174,7 @@ class BatchStore:
             return None
         return self.spark.read.option("basePath", self.deltas).parquet(*folders)
 
-    def frame(self) -> DataFrame | None:
+    def frame(self) -> DataFrame:
         """All rows: the snapshot (if any) plus later batches, with ``batch_id``."""
         parts = []
         if self.compacted_ids():
@@ -181,7 +183,10 @@ class BatchStore:
         if delta is not None:
             parts.append(delta)
         if not parts:
-            return None
+            if self.schema is None:
+                raise ValueError(f"store {self.path} holds no batches yet")
+            fields = [f for f in self.schema.fields if f.name != BATCH_COL] + [T.StructField(BATCH_COL, T.LongType())]
+            return self.spark.createDataFrame([], T.StructType(fields))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p, allowMissingColumns=True)

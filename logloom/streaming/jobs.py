@@ -39,7 +39,7 @@ def batch_word_count(spark: SparkSession, data_dir: str, root: str | None = None
     root = _root(spark, "batch_word_count", root)
     lines = stream_table(spark, data_dir, "news_lines").withWatermark("arrived_ts", watermark)
     counts = words.batch_word_count(lines)
-    store = BatchStore(spark, f"{root}/store", "latest", ["batch_end", "word"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["batch_end", "word"], ["count"], schema=counts.schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if show:
@@ -55,7 +55,7 @@ def running_word_count(spark: SparkSession, data_dir: str, root: str | None = No
     root = _root(spark, "running_word_count", root)
     prefer_rocksdb(spark)
     totals = words.word_totals(stream_table(spark, data_dir, "news_lines"))
-    store = BatchStore(spark, f"{root}/store", "latest", ["word"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["word"], ["count"], schema=totals.schema)
     run_available(
         totals.writeStream.outputMode("complete").foreachBatch(lambda b, i: store.write(b, i)),
         f"{root}/checkpoint",
@@ -69,7 +69,8 @@ def sliding_word_count(spark: SparkSession, data_dir: str, root: str | None = No
     root = _root(spark, "sliding_word_count", root)
     lines = stream_table(spark, data_dir, "news_lines").withWatermark("arrived_ts", watermark)
     counts = words.sliding_word_count(lines)
-    store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "word"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "word"], ["count"],
+                       schema=counts.schema)
     run_available(
         counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
         f"{root}/checkpoint",
@@ -164,7 +165,7 @@ def topic_word_count(spark: SparkSession, data_dir: str, root: str | None = None
     msgs = stream_table(spark, data_dir, "comments").withWatermark("sent_ts", dedup_horizon)
     msgs = msgs.dropDuplicates(["msg_id", "sent_ts"]).where(F.col("body").isNotNull())
     counts = words.batch_word_count(msgs, ts_col="sent_ts", batch="2 seconds", text_col="body")
-    store = BatchStore(spark, f"{root}/store", "latest", ["batch_end", "word"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["batch_end", "word"], ["count"], schema=counts.schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if show:
@@ -187,7 +188,7 @@ def access_line_running(spark: SparkSession, data_dir: str, root: str | None = N
     counts = recs.where(F.col("value").isNotNull()).groupBy(F.col("value").alias("line")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    store = BatchStore(spark, f"{root}/store", "latest", ["line"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["line"], ["count"], schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["line"], ["count"])
@@ -215,7 +216,7 @@ def running_uv_stream(spark: SparkSession, data_dir: str, root: str | None = Non
     norm = acc.normalize_access(stream_table(spark, data_dir, "access_records"), keep=[])
     pairs = norm.where(F.col("ts_ms").isNotNull()).select(utc_day_of_millis("ts_ms").alias("day"), "remote_ip")
     uv = pairs.dropDuplicates(["day", "remote_ip"]).groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
-    store = BatchStore(spark, f"{root}/store", "latest", ["day"], ["uv"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["day"], ["uv"], schema=uv.schema)
     run_available(uv.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["day"], ["uv"])
@@ -299,7 +300,7 @@ def log_level_running(spark: SparkSession, data_dir: str, root: str | None = Non
     root = _root(spark, "log_level_running", root)
     counts = _distinct_log_stream(spark, data_dir, dedup_horizon).groupBy(
         applog.level_of("line").alias("log_level")).agg(F.count(F.lit(1)).alias("count"))
-    store = BatchStore(spark, f"{root}/store", "latest", ["log_level"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["log_level"], ["count"], schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["log_level"], ["count"])
@@ -309,7 +310,8 @@ def log_level_sliding_stream(spark: SparkSession, data_dir: str, root: str | Non
                              dedup_horizon: str = "1 hour") -> DataFrame:
     root = _root(spark, "log_level_sliding", root)
     counts = applog.level_sliding(_distinct_log_stream(spark, data_dir, dedup_horizon))
-    store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "log_level"], ["count"])
+    store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "log_level"], ["count"],
+                       schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["window_start", "window_end", "log_level"], ["count"])
@@ -441,7 +443,7 @@ def term_daily_upsert(spark: SparkSession, data_dir: str, root: str | None = Non
     matched = terms.matched_words(seg, terms.watch_words(read_table(spark, data_dir, "watch_terms")),
                                   ["msg_id", "sent_ts"])
     counts = terms.batch_term_counts(matched, 3)  # event-time watermark comes from the message stream
-    store = BatchStore(spark, f"{root}/batches", "latest", ["batch_end", "word"], ["count"])
+    store = BatchStore(spark, f"{root}/batches", "latest", ["batch_end", "word"], ["count"], schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     per_batch = store.read_latest(["batch_end", "word"], ["count"])

@@ -190,3 +190,12 @@ def test_batch_store_compacts_itself_and_ignores_folded_replays(spark, scratch):
     for batch_id in range(3):
         latest.write(spark.createDataFrame([("x", batch_id * 10)], "k string, n long"), batch_id)
     assert [tuple(r) for r in latest.read_latest(["k"], ["n"]).collect()] == [("x", 20)]
+
+
+def test_stream_over_an_empty_table_returns_no_rows(spark, scratch):
+    from logloom.sources.tables import SCHEMAS
+
+    data = os.path.join(scratch, "data")
+    spark.createDataFrame([], SCHEMAS["news_lines"]).write.parquet(os.path.join(data, "news_lines.parquet"))
+    out = jobs.batch_word_count(spark, data, os.path.join(scratch, "job"), show=False)
+    assert out.columns == ["batch_end", "word", "count"] and out.count() == 0
