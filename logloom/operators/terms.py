@@ -278,14 +278,16 @@ def call_with_retry(call: Callable[[str], str], text: str, attempts: int = 3) ->
 
 
 def enrich_with_service(messages: DataFrame, make_service: Callable[[], Callable[[str], str]],
-                        attempts: int = 3) -> DataFrame:
+                        attempts: int = 3, form_encode: bool = False) -> DataFrame:
     """Enrich each message with terms from an external segmenter, per Arrow batch.
 
     ``make_service`` runs once per task on the executor and returns the call to use (so
     a client or connection is built where it is used).  A failed message yields no terms;
-    ``attempts`` and ``error`` report what happened.
+    ``attempts`` and ``error`` report what happened.  With ``form_encode`` the body is
+    form-encoded as UTF-8 by Spark (``url_encode``) before it reaches the call.
     """
-    src = spread(messages.select("msg_id", "body"))
+    body = F.url_encode("body") if form_encode else F.col("body")
+    src = spread(messages.select("msg_id", body.alias("body")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         call = make_service()
@@ -301,6 +303,29 @@ def enrich_with_service(messages: DataFrame, make_service: Callable[[], Callable
     return src.mapInPandas(run, SERVICE_SCHEMA)
 
 
+def http_segmenter(url: str, timeout_s: float = 5.0) -> Callable[[], Callable[[str], str]]:
+    """A segmentation service over HTTP: POST ``content=<form-encoded text>`` to ``url``.
+
+    Use with ``enrich_with_service(..., form_encode=True)``.  A reply other than HTTP 200
+    raises, so the call is retried; the reply body is parsed by ``parse_service_reply``.
+    """
+
+    def make() -> Callable[[str], str]:
+        from urllib.request import Request, urlopen
+
+        def call(encoded: str) -> str:
+            request = Request(url, data=f"content={encoded}".encode("ascii"),
+                              headers={"Content-Type": "application/x-www-form-urlencoded"})
+            with urlopen(request, timeout=timeout_s) as reply:
+                if reply.status != 200:
+                    raise OSError(f"HTTP {reply.status}")
+                return reply.read().decode("utf-8")
+
+        return call
+
+    return make
+
+
 def lexicon_service(spark: SparkSession, lexicon: DataFrame) -> Callable[[], Callable[[str], str]]:
     """A segmentation service backed by the lexicon, answering in the ``{ret, msg, terms}`` form."""
     words = lexicon_words(lexicon)

@@ -153,3 +153,16 @@ def test_exact_and_approx_quantiles(spark):
             lo, hi = vals[max(0, rank - 1 - tol)], vals[min(n - 1, rank - 1 + tol)]
             assert lo <= approx[path][col] <= hi
         assert exact[path].n == n == approx[path].n
+
+
+def test_service_receives_form_encoded_bodies(spark):
+    msgs = spark.createDataFrame([(1, "苹果 a&b"), (2, None)], "msg_id long, body string")
+
+    def make():
+        def call(text):
+            return '{"ret": 0, "msg": "ok", "terms": "' + text + '"}'
+        return call
+
+    got = {r.msg_id: r for r in terms.enrich_with_service(msgs, make, form_encode=True).collect()}
+    assert got[1].terms == ["%E8%8B%B9%E6%9E%9C+a%26b"] and got[1].attempts == 1
+    assert got[2].terms == [] and got[2].attempts == 0
