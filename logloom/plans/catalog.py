@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "approx_top_paths": access_jobs.approx_top_paths,
     "watermarked_minute_counts": access_jobs.watermarked_minute_counts,
     "watermarked_minute_drops": access_jobs.watermarked_minute_drops,
+    "watermarked_minute_counts_stream": stream_jobs.watermarked_minute_counts,
     "referrer_link_rank": access_jobs.referrer_link_rank,
     "hourly_pv_forecast": access_jobs.hourly_pv_forecast,
     "access_line_running": stream_jobs.access_line_running,

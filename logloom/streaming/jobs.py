@@ -20,7 +20,7 @@ from logloom.operators import applog, records, terms, traffic, words
 from logloom.session import run_folder
 from logloom.sinks.store import BatchStore, KeyValueTable, list_dirs, path_exists, rename
 from logloom.sources.tables import read_table, stream_table
-from logloom.streaming.runner import prefer_rocksdb, preview, run_available
+from logloom.streaming.runner import dropped_by_watermark, prefer_rocksdb, preview, run_available
 
 PV_KEY = "accesslog_analysis_total_pv"
 
@@ -209,6 +209,39 @@ def pv_running_publish(spark: SparkSession, data_dir: str, root: str | None = No
     return kv.read()
 
 
+def watermarked_minute_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                              delay: str = "10 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests per minute of request time on the stream, late records dropped by a watermark.
+
+    Spark's event-time watermark (largest request time of earlier micro-batches minus
+    ``delay``) drops records whose minute has already closed.  Spark moves the watermark
+    forward one micro-batch later than the batch that raised the maximum, so this live
+    form drops a subset of what ``plans.access_jobs.watermarked_minute_counts`` (the exact
+    arrival-minute definition, computed in batch) drops.  Update mode emits the changed
+    minutes of every micro-batch into a replay-safe store, so a finite run also keeps
+    the last minutes.  The number of records dropped as late is printed and
+    written to ``<root>/dropped`` per run.
+    """
+    root = _root(spark, "watermarked_minute_counts", root)
+    recs = stream_table(spark, data_dir, "access_records", max_files_per_trigger)
+    events = acc.normalize_access(recs, keep=[]).where(F.col("ts_ms").isNotNull()).select(
+        F.timestamp_millis("ts_ms").alias("event_ts"))
+    counts = (
+        events.withWatermark("event_ts", delay)
+        .groupBy(F.window("event_ts", "1 minute").alias("w"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .select(F.col("w.start").alias("window_start"), "requests")
+    )
+    store = BatchStore(spark, f"{root}/store", "latest", ["window_start"], ["requests"], schema=counts.schema)
+    query = run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
+                          f"{root}/checkpoint")
+    dropped = dropped_by_watermark(query)
+    print(f"records dropped as late: {dropped}")
+    spark.createDataFrame([(query.runId and str(query.runId), dropped)], "run_id string, dropped long").write.mode(
+        "append").parquet(f"{root}/dropped")
+    return store.read_latest(["window_start"], ["requests"])
+
+
 def running_uv_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running distinct client addresses per request day; no record is dropped as late."""
     root = _root(spark, "running_uv_stream", root)

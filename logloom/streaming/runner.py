@@ -30,8 +30,8 @@ def prefer_rocksdb(spark: SparkSession) -> None:
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None,
-                  timeout_s: float | None = None) -> None:
-    """Start the query, process all available input, and wait for it to finish."""
+                  timeout_s: float | None = None):
+    """Start the query, process all available input, wait for it to finish, return the query."""
     writer = writer.option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -50,6 +50,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str, processing_time: st
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+    return query
+
+
+def dropped_by_watermark(query) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
 
 
 def foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], output_mode: str = "update") -> DataStreamWriter:

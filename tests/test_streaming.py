@@ -199,3 +199,39 @@ def test_stream_over_an_empty_table_returns_no_rows(spark, scratch):
     spark.createDataFrame([], SCHEMAS["news_lines"]).write.parquet(os.path.join(data, "news_lines.parquet"))
     out = jobs.batch_word_count(spark, data, os.path.join(scratch, "job"), show=False)
     assert out.columns == ["batch_end", "word", "count"] and out.count() == 0
+
+
+def _access_line(ts):
+    """A made-up access-log line for the tests, with its own time written at +0000."""
+    return f'192.0.2.1 - - 200 10 5 [{ts:%d/%b/%Y:%H:%M:%S} +0000] "GET /x HTTP/1.1" "-" "curl/8"'
+
+
+def test_stream_watermark_drops_only_closed_minutes(spark, scratch):
+    import datetime as dt
+
+    from logloom.plans import access_jobs
+    from logloom.sources.tables import SCHEMAS
+
+    base = dt.datetime(2024, 2, 20, 0, 0, 0)
+    # (arrival minute, request time offset in seconds)
+    arrivals = [(0, 10), (0, 20), (1, 900), (2, 180), (2, 360), (2, 910), (3, 299), (3, 301), (4, 1500), (5, 870)]
+    rows = [
+        (i, "web-access", 0, i, None, _access_line(base + dt.timedelta(seconds=t)),
+         base + dt.timedelta(minutes=m, seconds=30))
+        for i, (m, t) in enumerate(arrivals)
+    ]
+    data = os.path.join(scratch, "data")
+    folder = os.path.join(data, "access_records.parquet")
+    df = spark.createDataFrame(rows, SCHEMAS["access_records"])
+    for m in sorted({m for m, _ in arrivals}):  # one file per arrival minute, in order
+        df.where(F.minute("ingest_ts") == m).coalesce(1).write.mode("append").parquet(folder)
+    streamed = {r.window_start: r.requests for r in jobs.watermarked_minute_counts(
+        spark, data, os.path.join(scratch, "job"), max_files_per_trigger=1).collect()}
+    exact = {r.window_start: r.requests for r in access_jobs.watermarked_minute_counts(spark, data).collect()}
+    dropped = spark.read.parquet(os.path.join(scratch, "job", "dropped")).first().dropped
+    # Every record is either counted or reported as dropped.
+    assert sum(streamed.values()) + dropped == len(arrivals)
+    # Spark's watermark trails the exact arrival-minute one, so it never drops more.
+    assert all(streamed.get(w, 0) >= n for w, n in exact.items())
+    # The record of 00:04:59 arriving after 00:15:00 was seen is late in both forms.
+    assert dropped >= 1 and base.replace(minute=4) not in streamed
