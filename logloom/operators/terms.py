@@ -212,12 +212,23 @@ def user_reach(matches: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_bodies(messages: DataFrame) -> DataFrame:
+def duplicate_bodies(comments: DataFrame) -> DataFrame:
+    """Message texts posted under two or more distinct ids.
+
+    Redelivered copies share their id, so distinct ids are counted directly and no
+    de-duplication shuffle of whole rows is needed.  A first aggregate over 64-bit hashes
+    of the text finds candidate texts (only hashes travel); the candidates are then
+    grouped by their exact text, so a hash collision cannot merge two texts.
+    """
+    b = F.col("body")
+    rows = comments.where(b.isNotNull() & (b != F.lit(""))).select(
+        "msg_id", "user_key", "body", "sent_ts", F.xxhash64("body").alias("_h"))
+    repeated = rows.groupBy("_h").agg(F.count_distinct("msg_id").alias("_n")).where(F.col("_n") >= 2).select("_h")
     return (
-        non_empty(messages)
+        rows.join(repeated, "_h", "left_semi")
         .groupBy("body")
         .agg(
-            F.count(F.lit(1)).alias("messages"),
+            F.count_distinct("msg_id").alias("messages"),
             F.count_distinct("user_key").alias("users"),
             F.min("sent_ts").alias("first_ts"),
         )

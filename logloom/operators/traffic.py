@@ -215,10 +215,19 @@ def hourly_path_rollup(norm: DataFrame) -> DataFrame:
 
 
 def duplicate_values(records: DataFrame) -> DataFrame:
-    """Values carried by two or more records, with their first and last arrival."""
+    """Values carried by two or more records, with their first and last arrival.
+
+    Grouping whole lines would shuffle every line's text.  Instead a first aggregate
+    finds the 64-bit hashes seen twice or more (8 bytes per distinct line travel); only
+    records with such a hash are kept (a semi-join that AQE turns into a broadcast when
+    the candidate set is small), and those few are grouped by their exact text, so hash
+    collisions cannot merge different lines.
+    """
     v = F.col("value")
+    rows = records.where(v.isNotNull() & (v != F.lit(""))).select("value", "ingest_ts", F.xxhash64("value").alias("_h"))
+    repeated = rows.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
     return (
-        records.where(v.isNotNull() & (v != F.lit("")))
+        rows.join(repeated, "_h", "left_semi")
         .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),

@@ -62,9 +62,21 @@ def comment_segment_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.enrich_with_service(terms.non_empty(_messages(spark, data_dir)), service)
 
 
+def _segmented_copies(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
+    """Segmented messages with redelivered copies still in (they are identical rows)."""
+    msgs = terms.non_empty(read_table(spark, data_dir, "comments"))
+    return terms.segment_messages(spark, msgs, read_table(spark, data_dir, "lexicon"), keep=keep)
+
+
 def _static_matches(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
-    seg = _segmented(spark, data_dir, keep)
-    return terms.matched_words(seg, terms.watch_words(read_table(spark, data_dir, "watch_terms")), keep)
+    """Distinct (message, watch-list word) matches.
+
+    Copies of a message match the same words, so they are removed after the match, on
+    the small matched rows, instead of shuffling whole messages to de-duplicate them first.
+    """
+    seg = _segmented_copies(spark, data_dir, keep)
+    matched = terms.matched_words(seg, terms.watch_words(read_table(spark, data_dir, "watch_terms")), keep)
+    return matched.dropDuplicates(["msg_id", "word"])
 
 
 def term_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +104,13 @@ def dictionary_words(spark: SparkSession, data_dir: str, as_of: str = "2024-03-1
 
 
 def term_dictionary_refresh(spark: SparkSession, data_dir: str, refresh_seconds: int = 300) -> DataFrame:
-    seg = _segmented(spark, data_dir, ["msg_id", "sent_ts"])
+    seg = _segmented_copies(spark, data_dir, ["msg_id", "sent_ts"])  # matches are distinct per (msg_id, word)
     m = terms.snapshot_matches(seg, read_table(spark, data_dir, "watch_terms"), refresh_seconds)
     return m.select("msg_id", "word", "snapshot_ts")
 
 
 def comment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.duplicate_bodies(_messages(spark, data_dir))
+    return terms.duplicate_bodies(read_table(spark, data_dir, "comments"))
 
 
 def comment_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
