@@ -23,6 +23,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized(spark: SparkSession, data_dir: str, keep: list[str] | None = None, with_agent: bool = False) -> DataFrame:
+    """Parsed access records of a data folder (the input of every access job)."""
     return acc.normalize_access(_records(spark, data_dir), keep=keep, with_agent=with_agent)
 
 
@@ -37,10 +38,12 @@ def access_normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose value does not parse, with reason null, empty or layout."""
     return acc.access_rejects(_records(spark, data_dir))
 
 
 def user_agent_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OS and browser family per distinct agent, with requests."""
     return traffic.user_agent_family(normalized(spark, data_dir, keep=[], with_agent=True))
 
 
@@ -53,6 +56,7 @@ def access_field_split(spark: SparkSession, data_dir: str, show: bool = True) ->
 
 
 def access_field_counts(spark: SparkSession, data_dir: str, batch: str = "2 seconds") -> DataFrame:
+    """Fields of parsed records per 2-second arrival batch."""
     n = normalized(spark, data_dir, keep=["ingest_ts"])
     return n.groupBy(F.window("ingest_ts", batch).end.alias("batch_end")).agg(
         (F.count(F.lit(1)) * F.lit(len(acc.ACCESS_FIELDS))).cast("long").alias("fields")
@@ -60,6 +64,7 @@ def access_field_counts(spark: SparkSession, data_dir: str, batch: str = "2 seco
 
 
 def topic_record_decode(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """Topic records as text with topic, partition, offset and key."""
     from logloom.operators.records import decode_topic
 
     recs = _records(spark, data_dir)
@@ -69,78 +74,97 @@ def topic_record_decode(spark: SparkSession, data_dir: str, topics: list[str] |
 
 
 def access_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines delivered more than once, with first and last arrival."""
     return traffic.duplicate_values(_records(spark, data_dir))
 
 
 def hourly_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and distinct client addresses per hour of request time."""
     return traffic.hourly_pv_uv(normalized(spark, data_dir))
 
 
 def daily_path_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and distinct clients per day and path."""
     return traffic.daily_path_pv_uv(normalized(spark, data_dir))
 
 
 def status_by_path_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, 4xx and 5xx per day and path."""
     return traffic.status_by_path_daily(normalized(spark, data_dir))
 
 
 def top_paths_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most requested paths of each day."""
     return traffic.top_paths_daily(normalized(spark, data_dir), k)
 
 
 def top_client_ips_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten busiest client addresses of each day, with their share."""
     return traffic.top_client_ips_daily(normalized(spark, data_dir), k)
 
 
 def status_class_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per status class in five-minute windows."""
     return traffic.status_class_windows(normalized(spark, data_dir))
 
 
 def error_rate_spikes(spark: SparkSession, data_dir: str, min_requests: int = 50, min_share: float = 0.2) -> DataFrame:
+    """Minutes where 5xx make up an unusual share of requests."""
     return traffic.error_rate_spikes(normalized(spark, data_dir), min_requests, min_share)
 
 
 def bytes_latency_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, bytes, mean and max handling time per path."""
     return traffic.bytes_latency_by_path(normalized(spark, data_dir))
 
 
 def latency_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank p50/p95/p99 of handling time per path."""
     return traffic.latency_quantiles_exact(normalized(spark, data_dir))
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched p50/p95/p99 per path with bounded rank error."""
     return traffic.latency_quantiles_approx(normalized(spark, data_dir))
 
 
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct clients per day."""
     return traffic.approx_daily_uv(normalized(spark, data_dir))
 
 
 def referrer_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and distinct clients per referring host."""
     return traffic.referrer_host_counts(normalized(spark, data_dir))
 
 
 def request_rate_bursts(spark: SparkSession, data_dir: str, threshold: int = 30) -> DataFrame:
+    """Client addresses over a request threshold within a minute."""
     return traffic.request_rate_bursts(normalized(spark, data_dir), threshold)
 
 
 def agent_family_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and clients per day, OS and browser family."""
     return traffic.agent_family_daily(normalized(spark, data_dir))
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per client address split at 30 minutes of inactivity."""
     return sequences.sessions_summary(normalized(spark, data_dir))
 
 
 def path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path-to-next-path transitions within sessions."""
     return sequences.path_transitions(normalized(spark, data_dir))
 
 
 def ip_first_last_seen_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-client first/last seen, requests and paths, computed in batch."""
     return traffic.ip_first_last_seen(normalized(spark, data_dir))
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavily requested paths from bounded-memory summaries."""
     hh = sketches.heavy_hitters(normalized(spark, data_dir), "path", report_share=0.005, error_share=0.001)
     return hh.select("path", F.col("est_count").alias("est_requests"))
 
@@ -178,6 +202,7 @@ def watermark_split(norm: DataFrame, delay_minutes: int = 10) -> tuple[DataFrame
 
 
 def referrer_link_rank(spark: SparkSession, data_dir: str, site_host: str = SITE_HOST) -> DataFrame:
+    """PageRank of site paths over the internal referrer graph."""
     n = normalized(spark, data_dir)
     r = F.col("referrer")
     host = traffic.referrer_host(r)
@@ -193,6 +218,7 @@ def referrer_link_rank(spark: SparkSession, data_dir: str, site_host: str = SITE
 
 
 def hourly_pv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hourly page-view forecast for the held-out last full day."""
     hourly = traffic.hourly_pv_uv(normalized(spark, data_dir)).select("hour_start", "pv")
     return forecast.seasonal_forecast(hourly)
 

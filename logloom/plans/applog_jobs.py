@@ -24,6 +24,7 @@ def app_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_log_level_filter(spark: SparkSession, data_dir: str, levels: list[str] | None = None) -> DataFrame:
+    """Parsed lines whose level is in a list (default [error])."""
     return applog.filter_levels(applog.parsed_ok(_lines(spark, data_dir)), levels)
 
 
@@ -36,22 +37,27 @@ def log_preview(spark: SparkSession, data_dir: str, n: int = 10, show: bool = Tr
 
 
 def log_level_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per level in 4-second windows sliding by 2 seconds."""
     return applog.level_sliding(applog.distinct_lines(_lines(spark, data_dir)))
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per level over distinct lines (batch form of the running count)."""
     return applog.level_counts(_lines(spark, data_dir))
 
 
 def log_level_method_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per hour of their own date, level and method."""
     return applog.level_method_hourly(_lines(spark, data_dir))
 
 
 def log_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: lines, late lines and largest arrival lag."""
     return applog.arrival_lag(_lines(spark, data_dir))
 
 
 def log_error_bursts(spark: SparkSession, data_dir: str, min_errors: int = 8) -> DataFrame:
+    """Minutes with many error lines."""
     return applog.error_bursts(_lines(spark, data_dir), min_errors)
 
 
@@ -62,4 +68,5 @@ def log_error_archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_lines_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (file_name, line_no) with its text."""
     return applog.distinct_lines(_lines(spark, data_dir)).select("file_name", "line_no", F.col("line"))

@@ -13,6 +13,7 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_pv_uv_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and distinct visitors as a one-row frame."""
     return visits.pv_uv(_visits(spark, data_dir))
 
 
@@ -29,22 +30,27 @@ def visit_uv_with_anonymous(spark: SparkSession, data_dir: str, preview_rows: in
 
 
 def visit_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level fields of the extra JSON with their value kinds."""
     return visits.extra_fields(_visits(spark, data_dir))
 
 
 def visit_daily_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily visits, active visitors and anonymous visits."""
     return visits.daily_active(_visits(spark, data_dir))
 
 
 def visit_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per day and 0.01-degree map cell."""
     return visits.grid_counts(_visits(spark, data_dir))
 
 
 def visit_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-to-next-page steps of visitors."""
     return visits.page_paths(_visits(spark, data_dir))
 
 
 def visit_docs_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit documents in a typed schema with extra flattened."""
     return visits.typed_docs(_visits(spark, data_dir))
 
 
@@ -58,6 +64,7 @@ def tagged_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged records rejected as short or bad_tag."""
     s = records.split_tagged(_tagged(spark, data_dir))
     return s.where(s.kind == "rejected").select("rec_id", "reason")
 
@@ -71,6 +78,7 @@ def tagged_stitch(spark: SparkSession, data_dir: str, show: bool = True) -> Data
 
 
 def tagged_latest_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest address and phone per name, computed in batch."""
     return records.latest_profile(records.split_tagged(_tagged(spark, data_dir), keep=["rec_id", "sent_ts"]))
 
 
@@ -79,10 +87,12 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagged_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile lines as keyed, tagged topic records."""
     return records.publish_tagged(_profiles(spark, data_dir))
 
 
 def delimited_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited lines as JSON objects with configured names."""
     return records.delimited_to_json(_profiles(spark, data_dir))
 
 
@@ -92,10 +102,12 @@ def delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile lines failing validation, with the first failing rule."""
     return records.profile_rejects(_profiles(spark, data_dir))
 
 
 def profile_merge_by_id_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest member line per id, computed in batch."""
     return records.latest_by_id(records.valid_profiles(_profiles(spark, data_dir)))
 
 

@@ -23,36 +23,44 @@ def _segmented(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame
 
 
 def top_words_sliding(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Top three words per sliding window."""
     return words.top_words_sliding(_news(spark, data_dir), k)
 
 
 def word_file_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, lines and occurrences per word."""
     return words.word_file_frequency(_news(spark, data_dir))
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word over all lines."""
     return words.word_totals(_news(spark, data_dir))
 
 
 def batch_word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts per 2-second arrival batch, computed in batch."""
     return words.batch_word_count(_news(spark, data_dir))
 
 
 def sliding_word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding-window word counts, computed in batch."""
     return words.sliding_word_count(_news(spark, data_dir))
 
 
 def approx_heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words with bounded memory and stated error."""
     toks = words.tokens(_news(spark, data_dir))
     return sketches.heavy_hitters(toks, "word", report_share=0.001, error_share=0.0001)
 
 
 def topic_word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of messages per 2-second batch, computed in batch."""
     msgs = _messages(spark, data_dir).where(F.col("body").isNotNull())
     return words.batch_word_count(msgs, ts_col="sent_ts", batch="2 seconds", text_col="body")
 
 
 def comment_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of messages, CJK included, by longest lexicon match."""
     return terms.term_rows(_segmented(spark, data_dir, ["msg_id"]))
 
 
@@ -80,38 +88,47 @@ def _static_matches(spark: SparkSession, data_dir: str, keep: list[str]) -> Data
 
 
 def term_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per 3-second batch mentioning each watch-list term."""
     return terms.batch_term_counts(_static_matches(spark, data_dir, ["msg_id", "sent_ts"]), 3)
 
 
 def term_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per day mentioning each watch-list word."""
     return terms.daily_term_counts(_static_matches(spark, data_dir, ["msg_id", "sent_ts"]))
 
 
 def term_trending(spark: SparkSession, data_dir: str, min_count: int = 20, ratio: float = 3.0) -> DataFrame:
+    """Terms whose daily count jumps against the day before."""
     return terms.trending(term_daily_counts(spark, data_dir), min_count, ratio)
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages mentioning each pair of watch-list terms."""
     return terms.cooccurrence(_static_matches(spark, data_dir, ["msg_id"]))
 
 
 def term_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct senders and messages per day and term."""
     return terms.user_reach(_static_matches(spark, data_dir, ["msg_id", "sent_ts", "user_key"]))
 
 
 def dictionary_words(spark: SparkSession, data_dir: str, as_of: str = "2024-03-10 00:00:00") -> DataFrame:
+    """Watch-list words listed at a given time."""
     return terms.listed_words(read_table(spark, data_dir, "watch_terms"), F.lit(as_of).cast("timestamp"))
 
 
 def term_dictionary_refresh(spark: SparkSession, data_dir: str, refresh_seconds: int = 300) -> DataFrame:
+    """Matches against the watch list of each message's five-minute slot."""
     seg = _segmented_copies(spark, data_dir, ["msg_id", "sent_ts"])  # matches are distinct per (msg_id, word)
     m = terms.snapshot_matches(seg, read_table(spark, data_dir, "watch_terms"), refresh_seconds)
     return m.select("msg_id", "word", "snapshot_ts")
 
 
 def comment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message texts posted under several ids."""
     return terms.duplicate_bodies(read_table(spark, data_dir, "comments"))
 
 
 def comment_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, empty messages and characters per sender and day."""
     return terms.user_daily(_messages(spark, data_dir))
