@@ -124,10 +124,15 @@ def level_counts(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).groupBy(level_of("line").alias("log_level")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def level_sliding(lines: DataFrame, length: str = "4 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Lines per level in sliding windows of arrival time (batch or stream input)."""
+def level_sliding(lines: DataFrame, length: str = "4 seconds", slide: str = "2 seconds",
+                  reducer: Column | None = None) -> DataFrame:
+    """Lines per level in sliding windows of arrival time (batch or stream input).
+
+    ``reducer`` replaces the count with another aggregate of the window's lines.
+    """
+    reducer = F.count(F.lit(1)) if reducer is None else reducer
     return (
         lines.groupBy(F.window("arrived_ts", length, slide).alias("w"), level_of("line").alias("log_level"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(reducer.alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "log_level", "count")
     )

@@ -6,7 +6,7 @@ frequent word map-side, so a skewed vocabulary does not skew the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.text import split_words
@@ -31,11 +31,13 @@ def batch_word_count(lines: DataFrame, ts_col: str = "arrived_ts", batch: str =
 
 
 def sliding_word_count(lines: DataFrame, length: str = "30 seconds", slide: str = "10 seconds",
-                       ts_col: str = "arrived_ts") -> DataFrame:
+                       ts_col: str = "arrived_ts", reducer: Column | None = None) -> DataFrame:
+    """Per sliding window and word: ``reducer`` over the word's occurrences (default: count)."""
+    reducer = F.count(F.lit(1)) if reducer is None else reducer
     return (
         tokens(lines, "line", [ts_col])
         .groupBy(F.window(ts_col, length, slide).alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(reducer.alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
     )
 
