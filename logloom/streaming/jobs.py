@@ -323,7 +323,12 @@ def access_partitioned_store(spark: SparkSession, data_dir: str, root: str | Non
 # ---------------------------------------------------------------------------
 
 def _distinct_log_stream(spark: SparkSession, data_dir: str, dedup_horizon: str) -> DataFrame:
-    """Log lines as a stream, re-read rows dropped (a repeated row has the same arrival)."""
+    """Log lines as a stream, re-read rows dropped (a repeated row has the same arrival).
+
+    De-duplication state is kept for ``dedup_horizon`` of arrival time; files are read in
+    arrival order, so a row arriving further behind the newest arrival can only be a
+    re-read of an old file and is dropped with it.
+    """
     lines = stream_table(spark, data_dir, "app_log_lines").withWatermark("arrived_ts", dedup_horizon)
     return lines.dropDuplicates(["file_name", "line_no", "arrived_ts"])
 

@@ -235,3 +235,22 @@ def test_stream_watermark_drops_only_closed_minutes(spark, scratch):
     assert all(streamed.get(w, 0) >= n for w, n in exact.items())
     # The record of 00:04:59 arriving after 00:15:00 was seen is late in both forms.
     assert dropped >= 1 and base.replace(minute=4) not in streamed
+
+
+def test_log_monitor_restart_adds_each_error_once(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    data = os.path.join(scratch, "data")
+    # Files arrive in order: split the table at the median arrival time.
+    lines = read_table(spark, src, "app_log_lines")
+    cut = lines.selectExpr("percentile(unix_micros(arrived_ts), 0.5)").first()[0]
+    folder = os.path.join(data, "app_log_lines.parquet")
+    steps = [lines.where(F.unix_micros("arrived_ts") <= cut), lines.where(F.unix_micros("arrived_ts") > cut)]
+    root = os.path.join(scratch, "job")
+    _append(steps[0], folder)
+    first = jobs.log_monitor(spark, data, root, show=False).count()
+    again = jobs.log_monitor(spark, data, root, show=False).count()  # restart, nothing new
+    _append(steps[1], folder)
+    final = jobs.log_monitor(spark, data, root, show=False)
+    want = oracle.duck(src).sql(QUERIES["log_monitor"])
+    assert first == again
+    assert _rows(final) == oracle.norm_rows(want.fetchall())
