@@ -20,30 +20,37 @@ from pyspark.sql import functions as F
 FEATURES = ["visits", "active_days", "recency_days", "pages", "recent_visits", "span_days"]
 
 
-def features_at(events: DataFrame, cutoff) -> DataFrame:
-    """Features from ``events(entity, day, item)`` before ``cutoff`` and the label ``label``
-    (active on ``cutoff``).  Distinct counts are aggregates, not collected sets, so a very
-    busy entity costs no more than its distinct days and items."""
+def daily_items(events: DataFrame) -> DataFrame:
+    """``events(entity, day, item)`` folded to ``(entity, day, item, n)``: the compact history
+    the features are computed from (one row per entity, day and distinct item)."""
+    return events.groupBy("entity", "day", "item").agg(F.count(F.lit(1)).alias("n"))
+
+
+def features_at(history: DataFrame, cutoff) -> DataFrame:
+    """Features from ``history(entity, day, item, n)`` before ``cutoff`` and the label
+    ``label`` (active on ``cutoff``).  Distinct counts are aggregates, not collected sets,
+    so a very busy entity costs no more than its distinct days and items."""
     cutoff = F.lit(cutoff)
-    hist = events.where(F.col("day") < cutoff)
+    hist = history.where(F.col("day") < cutoff)
     feats = hist.groupBy("entity").agg(
-        F.count(F.lit(1)).cast("double").alias("visits"),
+        F.sum("n").cast("double").alias("visits"),
         F.count_distinct("day").cast("double").alias("active_days"),
         F.datediff(cutoff, F.max("day")).cast("double").alias("recency_days"),
         F.count_distinct("item").cast("double").alias("pages"),
-        F.count(F.when(F.col("day") >= F.date_sub(cutoff, 3), 1)).cast("double").alias("recent_visits"),
+        F.sum(F.when(F.col("day") >= F.date_sub(cutoff, 3), F.col("n")).otherwise(0)).cast("double")
+        .alias("recent_visits"),
         F.datediff(F.max("day"), F.min("day")).cast("double").alias("span_days"),
     )
-    label = events.where(F.col("day") == cutoff).select("entity").distinct().select("entity", F.lit(1.0).alias("label"))
+    label = history.where(F.col("day") == cutoff).select("entity").distinct().select("entity", F.lit(1.0).alias("label"))
     return feats.join(label, "entity", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
-def predict_return(events: DataFrame, last_day) -> DataFrame:
+def predict_return(history: DataFrame, last_day) -> DataFrame:
     """Train on the day before ``last_day``, predict ``last_day``: entity, p_return, returned."""
     from pyspark.ml.functions import vector_to_array
 
-    train = features_at(events, F.date_sub(F.lit(last_day), 1))
-    test = features_at(events, last_day)
+    train = features_at(history, F.date_sub(F.lit(last_day), 1))
+    test = features_at(history, last_day)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     train_v = assembler.transform(train)

@@ -145,7 +145,7 @@ def visitor_behaviour_prediction(spark: SparkSession, data_dir: str) -> DataFram
 
     from logloom.functions.times import utc_day, utc_day_of_millis
     from logloom.operators.access import normalize_access
-    from logloom.operators.behaviour import predict_return
+    from logloom.operators.behaviour import daily_items, predict_return
 
     o = F.col("openid")
     visits_ev = _visits(spark, data_dir).where(o.isNotNull() & (o != "")).select(
@@ -155,9 +155,9 @@ def visitor_behaviour_prediction(spark: SparkSession, data_dir: str) -> DataFram
         F.col("remote_ip").alias("entity"), utc_day_of_millis("ts_ms").alias("day"), F.col("path").alias("item"))
     out = None
     for kind, events in (("visitor", visits_ev), ("client", access_ev)):
-        events = events.checkpoint()
+        history = daily_items(events).checkpoint()  # compact, read several times
         # The held-out day: the last day before the final (possibly partial) day of data.
-        last_day = events.select(F.date_sub(F.max("day"), 1)).first()[0]
-        scored = predict_return(events, last_day).select(F.lit(kind).alias("entity_type"), "*")
+        last_day = history.select(F.date_sub(F.max("day"), 1)).first()[0]
+        scored = predict_return(history, last_day).select(F.lit(kind).alias("entity_type"), "*")
         out = scored if out is None else out.unionByName(scored)
     return out
