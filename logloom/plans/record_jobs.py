@@ -118,10 +118,11 @@ def visit_pv_uv(spark: SparkSession, data_dir: str, target: str | None = None, s
 
     target = target or f"{run_folder(spark, 'visit_pv_uv')}/result"
     result = visits.pv_uv(_visits(spark, data_dir))
-    if show:
-        result.show()
     save_collection(result, target)
-    return load_collection(spark, target, result.schema)
+    saved = load_collection(spark, target, result.schema)
+    if show:
+        saved.show()
+    return saved
 
 
 def visit_collection_copy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
