@@ -236,12 +236,22 @@ def duplicate_bodies(comments: DataFrame) -> DataFrame:
     )
 
 
-def user_daily(messages: DataFrame) -> DataFrame:
+def user_daily(comments: DataFrame) -> DataFrame:
+    """Messages, empty messages and characters per sender and UTC day.
+
+    Each message is reduced to its id, sender, day, length and emptiness before copies
+    are removed, so the de-duplication shuffle carries a few numbers, not the text.
+    """
     b = F.col("body")
-    return messages.groupBy("user_key", utc_day("sent_ts").alias("day")).agg(
+    narrow = comments.select(
+        "msg_id", "user_key", utc_day("sent_ts").alias("day"),
+        F.coalesce(F.char_length(b), F.lit(0)).cast("long").alias("chars"),
+        (b.isNull() | (b == F.lit(""))).alias("empty"),
+    ).dropDuplicates(["msg_id"])
+    return narrow.groupBy("user_key", "day").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(b.isNull() | (b == F.lit("")), 1)).alias("empty_messages"),
-        F.coalesce(F.sum(F.char_length(b)), F.lit(0)).cast("long").alias("chars"),
+        F.count(F.when(F.col("empty"), 1)).alias("empty_messages"),
+        F.sum("chars").cast("long").alias("chars"),
     )
 
 

@@ -131,4 +131,4 @@ def comment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, empty messages and characters per sender and day."""
-    return terms.user_daily(_messages(spark, data_dir))
+    return terms.user_daily(read_table(spark, data_dir, "comments"))
