@@ -82,8 +82,12 @@ def line_time(content: Column | str) -> Column:
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
-    """Distinct parsed lines with a readable line time ``line_ts``."""
-    parsed = parsed_ok(distinct_lines(lines), LINE_KEY + ["arrived_ts"])
+    """Distinct parsed lines with a readable line time ``line_ts``.
+
+    Lines are parsed before re-read copies are removed, so the de-duplication shuffle
+    carries the three fields, not free text after them.
+    """
+    parsed = parsed_ok(lines, LINE_KEY + ["arrived_ts"]).dropDuplicates(LINE_KEY)
     return parsed.withColumn("line_ts", line_time("content")).where(F.col("line_ts").isNotNull())
 
 
@@ -121,18 +125,26 @@ def error_bursts(lines: DataFrame, min_errors: int = 8) -> DataFrame:
 
 def level_counts(lines: DataFrame) -> DataFrame:
     """Lines per level over distinct lines (the batch form of the running count)."""
-    return distinct_lines(lines).groupBy(level_of("line").alias("log_level")).agg(F.count(F.lit(1)).alias("count"))
+    return distinct_levels(lines).groupBy("log_level").agg(F.count(F.lit(1)).alias("count"))
+
+
+def distinct_levels(lines: DataFrame) -> DataFrame:
+    """Key, arrival and level of each distinct line; the level is cut before copies are
+    removed, so the de-duplication shuffle does not carry the rest of the line."""
+    return lines.select(*LINE_KEY, "arrived_ts", level_of("line").alias("log_level")).dropDuplicates(LINE_KEY)
 
 
 def level_sliding(lines: DataFrame, length: str = "4 seconds", slide: str = "2 seconds",
                   reducer: Column | None = None) -> DataFrame:
     """Lines per level in sliding windows of arrival time (batch or stream input).
 
-    ``reducer`` replaces the count with another aggregate of the window's lines.
+    ``lines`` holds either raw ``line`` text or an already cut ``log_level``.  ``reducer``
+    replaces the count with another aggregate of the window's lines.
     """
     reducer = F.count(F.lit(1)) if reducer is None else reducer
+    level = F.col("log_level") if "log_level" in lines.columns else level_of("line")
     return (
-        lines.groupBy(F.window("arrived_ts", length, slide).alias("w"), level_of("line").alias("log_level"))
+        lines.groupBy(F.window("arrived_ts", length, slide).alias("w"), level.alias("log_level"))
         .agg(reducer.alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "log_level", "count")
     )

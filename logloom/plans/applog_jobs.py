@@ -38,7 +38,7 @@ def log_preview(spark: SparkSession, data_dir: str, n: int = 10, show: bool = Tr
 
 def log_level_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per level in 4-second windows sliding by 2 seconds."""
-    return applog.level_sliding(applog.distinct_lines(_lines(spark, data_dir)))
+    return applog.level_sliding(applog.distinct_levels(_lines(spark, data_dir)))
 
 
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def log_error_bursts(spark: SparkSession, data_dir: str, min_errors: int = 8) ->
 
 def log_error_archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines whose level is exactly ``[error]`` (the archive's content)."""
-    parsed = applog.parsed_ok(applog.distinct_lines(_lines(spark, data_dir)))
+    parsed = applog.parsed_ok(_lines(spark, data_dir)).dropDuplicates(applog.LINE_KEY)
     return applog.filter_levels(parsed).select("file_name", "line_no", "log_level", "method", "content")
 
 
