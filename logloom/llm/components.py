@@ -1,0 +1,37 @@
+"""Connected components of a graph that no single machine holds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logloom.llm.storage import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the smallest node around it."""
+    both = edges.union(edges.select("b", "a")).toDF("u", "v")
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    return down.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.toDF("a", "b"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node that it is linked with, for every node of ``links`` (a, b) but the roots.
+
+    Stars are rewired until nothing changes, in steps that grow with the logarithm of the longest path.
+    """
+    tidy = lambda e: stored(e.where("a != b").distinct(), "links")
+    edges, before = tidy(links.toDF("a", "b")), None
+    while True:
+        edges = tidy(_small_star(_large_star(edges).where("a != b").distinct()))
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.toDF("node", "root")
+        before = now
