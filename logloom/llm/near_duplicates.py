@@ -105,7 +105,7 @@ def likely_pairs(members: DataFrame, partners: int, similarity: float) -> DataFr
             end = len(region) if batch is None else int(np.searchsorted(region, region[-1]))
             rest = table.slice(end).to_batches()[0] if end < len(region) else None
             if end:
-                yield from _compared(table.slice(0, end), similarity)
+                yield from _compared(table.slice(0, end), similarity, partners)
 
     pairs = (
         members.repartition("region").sortWithinPartitions("region", "signature", "node")
@@ -123,14 +123,16 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _compared(table: pa.Table, similarity: float) -> Iterator[pa.RecordBatch]:
+def _compared(table: pa.Table, similarity: float, partners: int) -> Iterator[pa.RecordBatch]:
+    """The likeliest ``partners`` of each row in whole regions."""
     region, node, label, n = (np.array(table.column(c)) for c in ("region", "node", "label", "n_shingles"))
     marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(node), -1)[:, ::2]
     marks = np.ascontiguousarray(marks)
+    rows, others, likeness = [], [], []
     for lag in range(1, len(node)):
         at = np.flatnonzero(region[lag:] == region[:-lag])
         if not len(at):
-            return
+            break
         to = at + lag
         near = (label[at] != label[to]) & (node[at] != node[to]) & (np.minimum(n[at], n[to]) >= similarity * np.maximum(n[at], n[to]))
         at, to = at[near], to[near]
@@ -138,9 +140,17 @@ def _compared(table: pa.Table, similarity: float) -> Iterator[pa.RecordBatch]:
             a, b = at[k : k + (1 << 16)], to[k : k + (1 << 16)]
             like = (marks[a] == marks[b]).mean(axis=1)
             good = like >= similarity - MARGIN
-            if good.any():
-                a, b = node[a[good]], node[b[good]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like[good])], names=["a", "b", "likeness"])
+            rows += [a[good], b[good]]
+            others += [b[good], a[good]]
+            likeness += [like[good]] * 2
+    if not rows:
+        return
+    row, other, like = map(np.concatenate, (rows, others, likeness))
+    order = np.lexsort((node[other], -like, row))
+    row, other, like = row[order], other[order], like[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < partners
+    a, b = node[row[best]], node[other[best]]
+    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like[best])], names=["a", "b", "likeness"])
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,14 +183,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def full_sets(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "key"), "node")
         texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node")
-        full = stored(texts.withColumn("s", full_set("text")).where("s.key = key").select("node", "s.shingles"), "full-sets")
-        one, other = full.toDF("a", "x"), full.toDF("b", "y")
-        return pairs.join(one, "a").join(other, "b").withColumn("linked", linked("x", "y")).groupBy("a", "b").agg(F.max("linked").alias("linked"))
+        return stored(texts.withColumn("s", full_set("text")).where("s.key = key").select("node", "s.shingles"), "full-sets")
 
-    tried, labels = None, None
+    tried, labels, full = None, None, None
     for partners in ROUNDS:
         own = members.join(nodes, "node")
         if labels is None:
@@ -193,7 +201,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "likely-pairs")
         if pairs.isEmpty():
             break
-        checked = stored(confirmed(pairs), "checked-pairs")
+        # every document with a likely partner is in the first round's pairs
+        full = full_sets(pairs) if full is None else full
+        both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").withColumn("linked", linked("x", "y"))
+        checked = stored(both.groupBy("a", "b").agg(F.max("linked").alias("linked")), "checked-pairs")
         tried = checked if tried is None else tried.union(checked)
         labels = components(tried.where("linked").select("a", "b"))
     roots = nodes.select("key", "node") if labels is None else nodes.join(labels, "node", "left").select("key", F.coalesce("root", "node").alias("node"))
