@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from logloom.llm.storage import stored
 
-#: Bins per unit of a key's logarithm. Whatever the weights, a bin gets a hundred-thousandth of a source or less.
-BINS = 1 << 16
+#: Bins per unit of a key's logarithm. Whatever the weights, a bin gets about a ten-thousandth of a source or less.
+BINS = 1 << 12
 
 
 def key_bin(key: Column) -> Column:
