@@ -77,7 +77,8 @@ def span_features(text: str, a: int, b: int) -> list[str] | None:
     span = text[a:b]
     digits = _digits(span)
     at, dots = span.count("@"), span.count(".")
-    if not at and len(digits) < 7 and not (dots == 3 and len(digits) >= 4) or span[0] in " .-)" or span[-1] in " .-(":
+    possible = at == 1 and "." in span.partition("@")[2] if at else len(digits) >= 7 or dots == 3 and len(digits) >= 4
+    if not possible or span[0] in " .-)@" or span[-1] in " .-(@":
         return None
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(min(len(m.group()), 20)) + ";", span))
     beside = (a > 0 and text[a - 1].isalnum(), b < len(text) and text[b].isalnum())
