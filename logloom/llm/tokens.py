@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
 #: Words whose ids a Python worker keeps; beyond it the memory starts afresh. Results don't depend on it.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 1_000_000
 
 _IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s")
 _encoders: dict[str, "Encoder"] = {}
@@ -42,6 +43,11 @@ class Encoder:
         kind = self.tokenizer.pre_tokenizer
         self.by_word = type(kind).__name__ == "ByteLevel" and not kind.add_prefix_space and self.tokenizer.normalizer is None
         self.words: dict[str, bytes] = {}
+        # byte-level models write bytes that aren't printable as characters from 256 on
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = (b for b in range(256) if b not in shown)
+        self.letters = {b: b for b in shown} | {b: 256 + k for k, b in enumerate(hidden)}
+        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in (".", ",", "\n", "")}
 
     @property
     def bits(self) -> int:
@@ -51,20 +57,36 @@ class Encoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode words. Letters with a full stop or comma behind them are split there in any case, so they go straight to the model."""
+        tokenize, letters, marks, rest = self.tokenizer.model.tokenize, self.letters, self.marks, []
+        for word in new:
+            mark = word[-1:] if word[-1:] in (".", ",") else ""
+            body = word[: len(word) - len(mark)]
+            line = body[:1] if body[:1] in ("\n", "\r") else ""
+            body = body[len(line) :]
+            if body.isalpha():
+                ids = tokenize((body if line else f" {body}").encode().decode("latin-1").translate(letters))
+                before = marks["\n"] if line == "\n" else b""
+                self.words[word] = before + array("I", [t.id for t in ids]).tobytes() + marks[mark]
+            else:
+                rest.append(word)
+        self.words.update(zip(rest, self._whole([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else f" {w}" for w in rest])))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         texts = [t or "" for t in texts]
         if not self.by_word:
             return self._whole(texts)
-        odd = [i for i, t in enumerate(texts) if _IRREGULAR.search(t)]
+        # most texts show at once that they have single separators only
+        odd = [i for i, t in enumerate(texts) if " ".join(t.split()) != t.replace("\n", " ") and _IRREGULAR.search(t)]
         # the first word has no space before it: "\r" marks it, which no regular text holds
         split = [("\r" + t).replace("\n", " \n").split(" ") for t in texts]
         for i in odd:
             split[i] = []
         if len(self.words) > KEPT_WORDS:
             self.words = {}
-        new = list(set().union(*split).difference(self.words))
-        self.words.update(zip(new, self._whole([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else f" {w}" for w in new])))
+        self._learn(list(set().union(*split).difference(self.words)))
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for i, whole in zip(odd, self._whole([texts[i] for i in odd])):
             ids[i] = whole
