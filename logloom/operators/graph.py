@@ -22,7 +22,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
 
     Uniform teleport over nodes; out-links followed in proportion to weight; nodes
     without out-links spread their rank uniformly.  Stops when the ranks change by less
-    than ``tol`` in total between two steps.
+    than ``tol`` in total between two steps; raises if ``max_iter`` steps don't get there.
     """
     work_root(spark)  # makes sure a checkpoint folder is registered
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
@@ -60,5 +60,5 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
         ).first()
         ranks = new.select("node", "dangling", "rank")
         if change < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")

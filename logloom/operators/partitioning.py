@@ -1,30 +1,18 @@
-"""Partitioning helpers for costly per-row work."""
+"""Partitioning for costly per-row work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Session setting: "false" keeps streams on their source partitioning before parsing.
-STREAM_SPREAD_CONF = "spark.logloom.spreadStreams"
+# Session setting: how many tasks parse or segment rows; unset, rows stay in their source partitions.
+SPREAD_CONF = "spark.logloom.spreadPartitions"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy per-row work.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows out evenly to ``partitions`` tasks, if the caller or the session asks for it.
 
-    A scan yields one task per file split; a table stored as a few large row groups can
-    leave most cores idle while regexes or a segmenter run.  When a batch input already
-    has enough partitions (the normal case for large inputs) nothing changes and no
-    shuffle is added; otherwise rows are spread round-robin.
-
-    A stream's partitions are not known before it runs, and topic sources often have
-    fewer partitions than the cluster has cores, so streams are spread round-robin
-    unless ``spark.logloom.spreadStreams`` is ``false``.
+    A table stored as a few large row groups, or a topic with few partitions, can leave most
+    cores idle while regular expressions or a segmenter run. Spreading costs a shuffle of the raw rows.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
-        if df.sparkSession.conf.get(STREAM_SPREAD_CONF, "true").lower() == "false" or target <= 1:
-            return df
-        return df.repartition(target)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get(SPREAD_CONF, "0"))
+    return df.repartition(partitions) if partitions else df

@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,11 @@ def lexicon_words(lexicon: DataFrame) -> list[str]:
     return [r[0] for r in words.collect()]
 
 
+def share_lexicon(spark: SparkSession, lexicon: DataFrame) -> Broadcast:
+    """The lexicon's words on every executor, for several calls of ``segment_messages``."""
+    return spark.sparkContext.broadcast(set(lexicon_words(lexicon)))
+
+
 def segment_piece(piece: str, lexicon: set[str], max_len: int) -> list[str]:
     """Longest-match segmentation of one whitespace-free piece.
 
@@ -91,13 +97,12 @@ def segment_text(text: str, lexicon: set[str], max_len: int) -> list[str]:
     return terms
 
 
-def segment_messages(spark: SparkSession, messages: DataFrame, lexicon: DataFrame,
+def segment_messages(spark: SparkSession, messages: DataFrame, lexicon: DataFrame | Broadcast,
                      id_col: str = "msg_id", text_col: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Adds ``terms array<string>`` to each message (null/empty text gives an empty array)."""
     keep = keep or []
-    words = lexicon_words(lexicon)
-    max_len = max((len(w) for w in words), default=1)
-    shared = spark.sparkContext.broadcast(set(words))
+    shared = lexicon if isinstance(lexicon, Broadcast) else share_lexicon(spark, lexicon)
+    max_len = max(map(len, shared.value), default=1)
     in_cols = [id_col, text_col] + [c for c in keep if c not in (id_col, text_col)]
     src = spread(messages.select(*in_cols))
     schema = T.StructType(
@@ -136,11 +141,10 @@ def listed_words(watch_terms: DataFrame, as_of: Column) -> DataFrame:
 def matched_words(segmented: DataFrame, words: DataFrame, keep: list[str]) -> DataFrame:
     """One row per message and distinct term found in ``words`` (exact equality).
 
-    ``words`` is a checked, fixed-size list, so it is broadcast and the message side is
-    never shuffled for the match.
+    Spark broadcasts a short list and shuffles for a long one.
     """
     terms = segmented.select(*keep, F.explode(F.array_distinct("terms")).alias("word"))
-    return terms.join(F.broadcast(checked_words(words, "watch list")), "word", "left_semi")
+    return terms.join(words, "word", "left_semi")
 
 
 def batch_term_counts(matches: DataFrame, batch_seconds: int = 3) -> DataFrame:
@@ -162,14 +166,12 @@ def monthly_daily_counts(daily: DataFrame) -> DataFrame:
 def snapshot_matches(segmented: DataFrame, watch_terms: DataFrame, refresh_seconds: int = 300) -> DataFrame:
     """Match each message against the list as of its send time cut to the refresh period.
 
-    The snapshot time is part of the join key, and the watch list (fixed size) is
-    broadcast, so each message meets exactly the list version it would have seen.
+    Each message meets exactly the list version it would have seen.
     """
     snap = floor_ts("sent_ts", refresh_seconds)
     terms = segmented.select("msg_id", "sent_ts", snap.alias("snapshot_ts"),
                              F.explode(F.array_distinct("terms")).alias("word"))
-    wt = checked_words(watch_terms.where(F.col("word").isNotNull()).select("word", "valid_from", "valid_to"),
-                       "watch list")
+    wt = watch_terms.where(F.col("word").isNotNull()).select("word", "valid_from", "valid_to")
     listed = (F.col("valid_from") <= F.col("snapshot_ts")) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("snapshot_ts"))
     )
@@ -328,19 +330,22 @@ def http_segmenter(url: str, timeout_s: float = 5.0) -> Callable[[], Callable[[s
     """A segmentation service over HTTP: POST ``content=<form-encoded text>`` to ``url``.
 
     Use with ``enrich_with_service(..., form_encode=True)``.  A reply other than HTTP 200
-    raises, so the call is retried; the reply body is parsed by ``parse_service_reply``.
+    counts as no terms and isn't retried; the reply body is parsed by ``parse_service_reply``.
     """
 
     def make() -> Callable[[str], str]:
+        from urllib.error import HTTPError
         from urllib.request import Request, urlopen
 
         def call(encoded: str) -> str:
             request = Request(url, data=f"content={encoded}".encode("ascii"),
                               headers={"Content-Type": "application/x-www-form-urlencoded"})
-            with urlopen(request, timeout=timeout_s) as reply:
-                if reply.status != 200:
-                    raise OSError(f"HTTP {reply.status}")
-                return reply.read().decode("utf-8")
+            try:
+                with urlopen(request, timeout=timeout_s) as reply:
+                    status, text = reply.status, reply.read().decode("utf-8")
+            except HTTPError as error:
+                status, text = error.code, ""
+            return text if status == 200 else json.dumps({"ret": status, "msg": f"HTTP {status}", "terms": ""})
 
         return call
 

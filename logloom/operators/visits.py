@@ -79,10 +79,12 @@ def _kind(variant_value: F.Column) -> F.Column:
 
 def parse_extra(extra: F.Column) -> F.Column:
     """``extra`` as a variant when it is one complete JSON object, else null."""
-    text = F.trim(extra)
-    v = F.try_parse_json(extra)
-    whole_object = (F.substring(text, 1, 1) == F.lit("{")) & text.endswith("}")
-    return F.when(whole_object & F.schema_of_variant(v).startswith("OBJECT"), v)
+    # Parsed as the first of two array items, the second being its length: text that holds more than
+    # one value, or anything behind it, moves or breaks the second item.
+    pair = F.try_parse_json(F.concat(F.lit("["), extra, F.lit(","), F.length(extra), F.lit("]")))
+    item = lambda i, kind: F.try_variant_get(pair, f"$[{i}]", kind)
+    alone = (item(1, "long") == F.length(extra)) & item(2, "variant").isNull()
+    return F.when(alone & F.schema_of_variant(item(0, "variant")).startswith("OBJECT"), item(0, "variant"))
 
 
 def extra_fields(visits: DataFrame) -> DataFrame:

@@ -49,6 +49,9 @@ def work_root(spark: SparkSession) -> str:
     own = spark.conf.get(_OWN_ROOT_CONF, None)
     if own:
         return own
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     own = tempfile.mkdtemp(prefix="logloom-")
     spark.conf.set(_OWN_ROOT_CONF, own)
     spark.conf.set("spark.checkpoint.dir", own)

@@ -129,8 +129,11 @@ class BatchStore:
         return f"{self.path}/deltas"
 
     @property
-    def snapshot(self) -> str:
-        return f"{self.path}/snapshot"
+    def snapshot(self) -> str | None:
+        """The newest published snapshot. A snapshot is published by its list of batches, which is renamed into place last."""
+        numbers = sorted((int(n) for n in list_dirs(self.spark, f"{self.path}/snapshots")), reverse=True)
+        folders = (f"{self.path}/snapshots/{n}" for n in numbers)
+        return next((f for f in folders if path_exists(self.spark, f"{f}/_batches")), None)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows; writing the same batch again replaces it.
@@ -161,7 +164,8 @@ class BatchStore:
         return sorted(ids | set(self.compacted_ids()))
 
     def compacted_ids(self) -> list[int]:
-        text = read_text(self.spark, f"{self.snapshot}/_batches")
+        snapshot = self.snapshot
+        text = read_text(self.spark, f"{snapshot}/_batches") if snapshot else None
         return _decode_ids(text) if text else []
 
     def _delta_frame(self) -> DataFrame | None:
@@ -211,13 +215,12 @@ class BatchStore:
         if not ids:
             return
         merged = fold(self.frame())
-        tmp = f"{self.path}/snapshot-{max(ids)}"
-        merged.write.mode("overwrite").parquet(f"{tmp}/data")
-        write_text(self.spark, f"{tmp}/_batches", _encode_ids(ids))
-        old = f"{self.path}/snapshot-old-{max(ids)}"
-        if path_exists(self.spark, self.snapshot):
-            rename(self.spark, self.snapshot, old)
-        rename(self.spark, tmp, self.snapshot)
+        # A new folder each time: a crash before the rename leaves the live snapshot and all deltas as they were.
+        number = max((int(n) for n in list_dirs(self.spark, f"{self.path}/snapshots")), default=-1) + 1
+        folder = f"{self.path}/snapshots/{number}"
+        merged.write.parquet(f"{folder}/data")
+        write_text(self.spark, f"{folder}/_unpublished", _encode_ids(ids))
+        rename(self.spark, f"{folder}/_unpublished", f"{folder}/_batches")
         # Folded deltas move out of the live folder (kept, not deleted), so listing stays short.
         for name in list_dirs(self.spark, self.deltas):
             if name.startswith(f"{BATCH_COL}=") and int(name.split("=", 1)[1]) in set(ids):

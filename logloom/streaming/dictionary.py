@@ -16,27 +16,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from logloom.operators.terms import MAX_BROADCAST_WORDS
-
 
 class RefreshingTable:
     def __init__(self, load: Callable[[], DataFrame], max_age_s: float = 300.0,
-                 clock: Callable[[], float] = time.time, max_rows: int = MAX_BROADCAST_WORDS):
+                 clock: Callable[[], float] = time.time):
         self._load = load
         self.max_age_s = max_age_s
         self._clock = clock
-        self.max_rows = max_rows
         self.snapshot: DataFrame | None = None
         self.loaded_at: float | None = None
         self.last_error: str | None = None
         self.loads = 0
 
     def _materialise(self) -> DataFrame:
-        df = self._load().checkpoint()
-        n = df.count()
-        if n > self.max_rows:
-            raise ValueError(f"lookup table has {n} rows, more than {self.max_rows}")
-        return df
+        return self._load().checkpoint()
 
     def get(self) -> DataFrame:
         """The snapshot to use for the current batch, reloading it when it is too old."""

@@ -11,6 +11,8 @@ read back as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from logloom.functions.times import month_key, utc_day, utc_day_of_millis
 from logloom.operators import access as acc
 from logloom.operators import applog, records, terms, traffic, words
 from logloom.session import run_folder
-from logloom.sinks.store import BatchStore, KeyValueTable, list_dirs, path_exists, rename
+from logloom.sinks.store import BatchStore, KeyValueTable, list_dirs
 from logloom.sources.tables import read_table, stream_table
 from logloom.streaming.runner import dropped_by_watermark, prefer_rocksdb, preview, run_available
 
@@ -33,21 +35,36 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
 # Word counts over feed lines
 # ---------------------------------------------------------------------------
 
-def batch_word_count(spark: SparkSession, data_dir: str, root: str | None = None, show: bool = True,
-                     watermark: str = "10 minutes") -> DataFrame:
-    """Word counts per 2-second arrival batch, from the feed folders read as a stream."""
-    root = _root(spark, "batch_word_count", root)
-    lines = stream_table(spark, data_dir, "news_lines").withWatermark("arrived_ts", watermark)
-    counts = words.batch_word_count(lines)
-    store = BatchStore(spark, f"{root}/store", "latest", ["batch_end", "word"], ["count"], schema=counts.schema)
+def _add_up_batches(spark: SparkSession, stream: DataFrame, count: Callable[[DataFrame], DataFrame], keys: list[str],
+                    root: str, show: bool = False) -> DataFrame:
+    """Count each micro-batch by itself and add the counts up per key.
+
+    Counts need no state and no watermark, so a row counts however late it arrives.
+    """
+    store = BatchStore(spark, f"{root}/store", "sum", keys, ["count"], schema=count(stream).schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if show:
-            preview(batch, 10, f"batch {batch_id}")
-        store.write(batch, batch_id)
+        counts = count(batch).persist()
+        try:
+            if show:
+                preview(counts, 10, f"batch {batch_id}")
+            store.write(counts, batch_id)
+        finally:
+            counts.unpersist()
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return store.read_latest(["batch_end", "word"], ["count"])
+    run_available(stream.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    return store.read_sum(keys, ["count"])
+
+
+def batch_word_count(spark: SparkSession, data_dir: str, root: str | None = None, show: bool = True,
+                     source: DataFrame | None = None) -> DataFrame:
+    """Word counts per 2-second arrival batch, from the feed folders read as a stream.
+
+    ``source`` is any stream with ``line`` and ``arrived_ts``, in place of the table.
+    """
+    lines = source if source is not None else stream_table(spark, data_dir, "news_lines")
+    return _add_up_batches(spark, lines, words.batch_word_count, ["batch_end", "word"],
+                           _root(spark, "batch_word_count", root), show)
 
 
 def running_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -64,18 +81,11 @@ def running_word_count(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def sliding_word_count(spark: SparkSession, data_dir: str, root: str | None = None,
-                       watermark: str = "10 minutes") -> DataFrame:
+                       source: DataFrame | None = None) -> DataFrame:
     """Word counts over 30-second windows sliding by 10 seconds of arrival time."""
-    root = _root(spark, "sliding_word_count", root)
-    lines = stream_table(spark, data_dir, "news_lines").withWatermark("arrived_ts", watermark)
-    counts = words.sliding_word_count(lines)
-    store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "word"], ["count"],
-                       schema=counts.schema)
-    run_available(
-        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
-        f"{root}/checkpoint",
-    )
-    return store.read_latest(["window_start", "window_end", "word"], ["count"])
+    lines = source if source is not None else stream_table(spark, data_dir, "news_lines")
+    return _add_up_batches(spark, lines, words.sliding_word_count, ["window_start", "window_end", "word"],
+                           _root(spark, "sliding_word_count", root))
 
 
 def export_batch_folders(spark: SparkSession, counts: DataFrame, base: str, prefix: str, batch_id: int) -> None:
@@ -112,7 +122,7 @@ def export_batch_folders(spark: SparkSession, counts: DataFrame, base: str, pref
 
 
 def read_batch_folders(spark: SparkSession, base: str, prefix: str, kind: str = "text") -> DataFrame:
-    """Read back ``<prefix>-<batch_ms>`` folders: the latest micro-batch's row per (batch, word)."""
+    """Read back ``<prefix>-<batch_ms>`` folders: counts per (batch, word), added up over micro-batches."""
     pattern = f"{base}/{prefix}-*/{kind}/batch_id=*"
     if kind == "text":
         raw = spark.read.option("lineSep", "\n").text(pattern).select(
@@ -131,49 +141,39 @@ def read_batch_folders(spark: SparkSession, base: str, prefix: str, kind: str =
             F.regexp_extract(F.input_file_name(), r"/batch_id=(\d+)/", 1).cast("long").alias("batch_id"),
             "word", "count",
         )
-    latest = F.max_by(F.col("count"), F.col("batch_id"))
-    return df.groupBy("batch_ms", "word").agg(latest.cast("long").alias("count"))
+    return df.groupBy("batch_ms", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def saved_batch_word_count(spark: SparkSession, data_dir: str, root: str | None = None, prefix: str = "savedTextFile",
-                           show: bool = True, watermark: str = "10 minutes") -> DataFrame:
+                           show: bool = True) -> DataFrame:
     """Each 2-second batch's word counts saved as a text folder and a typed copy per batch."""
     root = _root(spark, "saved_batch_word_count", root)
-    lines = stream_table(spark, data_dir, "news_lines").withWatermark("arrived_ts", watermark)
-    counts = words.batch_word_count(lines).select(
-        F.unix_millis("batch_end").alias("batch_ms"), "word", "count"
-    )
     out = f"{root}/output"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        counts = words.batch_word_count(batch).select(F.unix_millis("batch_end").alias("batch_ms"), "word", "count").persist()
         try:
             if show:
-                preview(batch, 10, f"batch {batch_id}")
-            export_batch_folders(spark, batch, out, prefix, batch_id)
+                preview(counts, 10, f"batch {batch_id}")
+            export_batch_folders(spark, counts, out, prefix, batch_id)
         finally:
-            batch.unpersist()
+            counts.unpersist()
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
+    run_available(stream_table(spark, data_dir, "news_lines").writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    if not any(name.startswith(f"{prefix}-") for name in list_dirs(spark, out)):
+        return spark.createDataFrame([], "batch_ms long, word string, count long")
     return read_batch_folders(spark, out, prefix, "text")
 
 
 def topic_word_count(spark: SparkSession, data_dir: str, root: str | None = None, show: bool = True,
-                     dedup_horizon: str = "6 hours") -> DataFrame:
-    """Word counts of topic messages per 2-second batch of send time (space split only)."""
-    root = _root(spark, "topic_word_count", root)
-    msgs = stream_table(spark, data_dir, "comments").withWatermark("sent_ts", dedup_horizon)
-    msgs = msgs.dropDuplicates(["msg_id", "sent_ts"]).where(F.col("body").isNotNull())
-    counts = words.batch_word_count(msgs, ts_col="sent_ts", batch="2 seconds", text_col="body")
-    store = BatchStore(spark, f"{root}/store", "latest", ["batch_end", "word"], ["count"], schema=counts.schema)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if show:
-            preview(batch, 10, f"batch {batch_id}")
-        store.write(batch, batch_id)
-
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return store.read_latest(["batch_end", "word"], ["count"])
+                     source: DataFrame | None = None) -> DataFrame:
+    """Word counts of topic messages per 2-second batch of send time (space split only), each message once."""
+    prefer_rocksdb(spark)
+    msgs = source if source is not None else stream_table(spark, data_dir, "comments")
+    msgs = msgs.dropDuplicates(["msg_id"]).where(F.col("body").isNotNull())
+    return _add_up_batches(
+        spark, msgs, lambda df: words.batch_word_count(df, ts_col="sent_ts", batch="2 seconds", text_col="body"),
+        ["batch_end", "word"], _root(spark, "topic_word_count", root), show)
 
 
 # ---------------------------------------------------------------------------
@@ -314,7 +314,7 @@ def access_partitioned_store(spark: SparkSession, data_dir: str, root: str | Non
                   f"{root}/checkpoint-store")
     run_available(rejects.writeStream.format("parquet").option("path", f"{root}/quarantine"),
                   f"{root}/checkpoint-quarantine")
-    stored = spark.read.parquet(f"{root}/store")
+    stored = spark.read.schema(norm.schema).parquet(f"{root}/store")
     return stored.groupBy(F.col("day").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -322,21 +322,20 @@ def access_partitioned_store(spark: SparkSession, data_dir: str, root: str | Non
 # Application logs
 # ---------------------------------------------------------------------------
 
-def _distinct_log_stream(spark: SparkSession, data_dir: str, dedup_horizon: str) -> DataFrame:
+def _distinct_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines as a stream, re-read rows dropped (a repeated row has the same arrival).
 
-    De-duplication state is kept for ``dedup_horizon`` of arrival time; files are read in
-    arrival order, so a row arriving further behind the newest arrival can only be a
-    re-read of an old file and is dropped with it.
+    The keys seen stay in RocksDB without expiry, so neither a late file nor a late re-read
+    changes a count.
     """
-    lines = stream_table(spark, data_dir, "app_log_lines").withWatermark("arrived_ts", dedup_horizon)
-    return lines.dropDuplicates(["file_name", "line_no", "arrived_ts"])
+    prefer_rocksdb(spark)
+    return stream_table(spark, data_dir, "app_log_lines").dropDuplicates(["file_name", "line_no", "arrived_ts"])
 
 
-def log_level_running(spark: SparkSession, data_dir: str, root: str | None = None,
-                      dedup_horizon: str = "1 hour") -> DataFrame:
+def log_level_running(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running number of lines per level."""
     root = _root(spark, "log_level_running", root)
-    counts = _distinct_log_stream(spark, data_dir, dedup_horizon).groupBy(
+    counts = _distinct_log_stream(spark, data_dir).groupBy(
         applog.level_of("line").alias("log_level")).agg(F.count(F.lit(1)).alias("count"))
     store = BatchStore(spark, f"{root}/store", "latest", ["log_level"], ["count"], schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
@@ -344,10 +343,10 @@ def log_level_running(spark: SparkSession, data_dir: str, root: str | None = Non
     return store.read_latest(["log_level"], ["count"])
 
 
-def log_level_sliding_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                             dedup_horizon: str = "1 hour") -> DataFrame:
+def log_level_sliding_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Lines per level in sliding windows of arrival time."""
     root = _root(spark, "log_level_sliding", root)
-    counts = applog.level_sliding(_distinct_log_stream(spark, data_dir, dedup_horizon))
+    counts = applog.level_sliding(_distinct_log_stream(spark, data_dir))
     store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "log_level"], ["count"],
                        schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
@@ -356,7 +355,7 @@ def log_level_sliding_stream(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, levels: list[str] | None = None,
-                dedup_horizon: str = "1 hour", show: bool = True) -> DataFrame:
+                show: bool = True) -> DataFrame:
     """Monitor log files: archive error lines, reject short lines, and keep level counts.
 
     One query parses and writes the archive and the rejects from the same persisted
@@ -365,7 +364,7 @@ def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, lev
     Returns the archive.
     """
     root = _root(spark, "log_monitor", root)
-    lines = _distinct_log_stream(spark, data_dir, dedup_horizon)
+    lines = _distinct_log_stream(spark, data_dir)
     archive = BatchStore(spark, f"{root}/archive")
     rejects = BatchStore(spark, f"{root}/rejects")
 
@@ -384,8 +383,8 @@ def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, lev
             parsed.unpersist()
 
     run_available(lines.writeStream.foreachBatch(sink), f"{root}/checkpoint-archive")
-    log_level_running(spark, data_dir, f"{root}/running", dedup_horizon)
-    log_level_sliding_stream(spark, data_dir, f"{root}/sliding", dedup_horizon)
+    log_level_running(spark, data_dir, f"{root}/running")
+    log_level_sliding_stream(spark, data_dir, f"{root}/sliding")
     return archive.frame().dropDuplicates(["file_name", "line_no"]).select(
         "file_name", "line_no", "log_level", "method", "content"
     )
@@ -411,13 +410,13 @@ def log_tail_ingest(spark: SparkSession, folder: str, root: str, charset: str =
 # Messages and the watch list
 # ---------------------------------------------------------------------------
 
-def _message_stream(spark: SparkSession, data_dir: str, dedup_horizon: str) -> DataFrame:
-    msgs = stream_table(spark, data_dir, "comments").withWatermark("sent_ts", dedup_horizon)
-    return terms.non_empty(msgs.dropDuplicates(["msg_id", "sent_ts"]))
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with text, each id once however late a copy arrives."""
+    prefer_rocksdb(spark)
+    return terms.non_empty(stream_table(spark, data_dir, "comments").dropDuplicates(["msg_id"]))
 
 
-def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None, refresh_seconds: int = 300,
-                     dedup_horizon: str = "6 hours") -> DataFrame:
+def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None, refresh_seconds: int = 300) -> DataFrame:
     """Messages per day mentioning each watch-list term, merged into one table per month.
 
     The watch list is reloaded at the first batch after it turns five minutes old (the
@@ -429,8 +428,8 @@ def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None
     from logloom.streaming.dictionary import RefreshingTable
 
     root = _root(spark, "watch_term_daily", root)
-    msgs = _message_stream(spark, data_dir, dedup_horizon)
-    lexicon = read_table(spark, data_dir, "lexicon")
+    msgs = _message_stream(spark, data_dir)
+    lexicon = terms.share_lexicon(spark, read_table(spark, data_dir, "lexicon"))
     watch_list = RefreshingTable(
         lambda: read_table(spark, data_dir, "watch_terms").where(F.col("word").isNotNull())
         .select("word", "valid_from", "valid_to"),
@@ -467,46 +466,36 @@ def read_month_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def term_daily_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                      dedup_horizon: str = "6 hours") -> DataFrame:
+def term_daily_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per-batch term counts merged into a daily total table, replay-safe.
 
-    The 3-second counts are a stateful streaming aggregate; every emitted row is the full
-    count of its (batch, word), so the stored table keeps the latest row per key and a
-    replayed or re-ordered merge leaves it unchanged.  Daily totals sum those rows.
+    A message is in one micro-batch only, so the 3-second counts of each micro-batch add up.
     """
-    root = _root(spark, "term_daily_upsert", root)
-    msgs = _message_stream(spark, data_dir, dedup_horizon)
-    seg = terms.segment_messages(spark, msgs, read_table(spark, data_dir, "lexicon"), keep=["msg_id", "sent_ts"])
-    matched = terms.matched_words(seg, terms.watch_words(read_table(spark, data_dir, "watch_terms")),
-                                  ["msg_id", "sent_ts"])
-    counts = terms.batch_term_counts(matched, 3)  # event-time watermark comes from the message stream
-    store = BatchStore(spark, f"{root}/batches", "latest", ["batch_end", "word"], ["count"], schema=counts.schema)
-    run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
-                  f"{root}/checkpoint")
-    per_batch = store.read_latest(["batch_end", "word"], ["count"])
+    lexicon = terms.share_lexicon(spark, read_table(spark, data_dir, "lexicon"))
+    watch = terms.watch_words(read_table(spark, data_dir, "watch_terms"))
+
+    def count(msgs: DataFrame) -> DataFrame:
+        seg = terms.segment_messages(spark, msgs, lexicon, keep=["msg_id", "sent_ts"])
+        return terms.batch_term_counts(terms.matched_words(seg, watch, ["msg_id", "sent_ts"]), 3)
+
+    per_batch = _add_up_batches(spark, _message_stream(spark, data_dir), count, ["batch_end", "word"],
+                                _root(spark, "term_daily_upsert", root))
     day = utc_day(F.col("batch_end") - F.expr("INTERVAL 1 MICROSECOND"))
     return per_batch.groupBy(day.alias("day"), "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def route_month_tables(spark: SparkSession, daily: DataFrame, tables_dir: str) -> DataFrame:
-    """Write daily totals into one table per month, ``word_count_<yyyyMM>``, created on first use.
+    """Put daily totals into one table per month, ``word_count_<yyyyMM>``, created on first use.
 
-    One partitioned write; the month partitions become the month tables.
+    Each run writes the months it has anew, under the next number; the newest run of a month is
+    its table, so running again replaces totals and never adds to them.
     """
-    staging = f"{tables_dir}/_staging"
-    daily.select(month_key("day").alias("month"), "day", "word", "count").write.mode("overwrite").partitionBy(
-        "month").parquet(staging)
-    for name in list_dirs(spark, staging):
-        if name.startswith("month="):
-            table = f"{tables_dir}/word_count_{name.split('=', 1)[1]}"
-            if not path_exists(spark, table):
-                rename(spark, f"{staging}/{name}", table)
-            else:
-                spark.read.parquet(f"{staging}/{name}").write.mode("append").parquet(table)
-    return spark.read.parquet(f"{tables_dir}/word_count_*").select(
-        F.concat(F.lit("word_count_"), F.regexp_extract(F.input_file_name(), r"word_count_(\d{6})", 1)).alias(
-            "table_name"), "day", "word", "count")
+    store = BatchStore(spark, tables_dir)
+    named = daily.select(F.concat(F.lit("word_count_"), month_key("day")).alias("table_name"), "day", "word", "count")
+    store.write(named, max(store.batch_ids(), default=-1) + 1)
+    rows = store.frame()
+    newest = rows.groupBy("table_name").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["table_name", "batch_id"], "left_semi").select("table_name", "day", "word", "count")
 
 
 def term_monthly_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -555,18 +544,17 @@ def tagged_latest_profile(spark: SparkSession, data_dir: str, root: str | None =
     ])
 
 
-def tagged_stitch_stream(spark: SparkSession, data_dir: str, root: str | None = None, show: bool = True,
-                         watermark: str = "1 hour") -> DataFrame:
+def tagged_stitch_stream(spark: SparkSession, data_dir: str, root: str | None = None, show: bool = True) -> DataFrame:
     """Stitch address and phone records of one name within a 2-second batch, as a stream.
 
-    A stream-stream inner join on ``(name, batch_end)``.  Both sides carry a watermark
-    on ``sent_ts``, and the batch is part of the key, so join state for a batch is freed
-    once the watermark passes it; partners in different batches never meet.  Output is
+    A stream-stream inner join on ``(name, batch_end)``.  Its state stays in RocksDB without
+    expiry, so a partner that arrives late is still found.  Output is
     appended to Spark's exactly-once file sink and returned read back.
     """
     root = _root(spark, "tagged_stitch_stream", root)
+    prefer_rocksdb(spark)
     split = records.split_tagged(
-        stream_table(spark, data_dir, "tagged_records").withWatermark("sent_ts", watermark),
+        stream_table(spark, data_dir, "tagged_records"),
         keep=["rec_id", "sent_ts"],
     )
     stitched = records.stitch_tagged(split)

@@ -102,3 +102,22 @@ def test_extra_fields_and_typed_docs(spark):
     assert (typed["b"].bike_id, typed["b"].ver, typed["b"].battery) == ("93465658", None, None)
     assert typed["c"].parse_ok is False and typed["d"].parse_ok is True and typed["e"].parse_ok is False
     assert typed["f"].parse_ok is False
+
+
+def test_extra_is_exactly_one_json_object(spark):
+    from pyspark.sql import functions as F
+
+    from logloom.operators.visits import parse_extra
+
+    cases = {'{"a":1}': True, '\n{"a":1}\n': True, '{}': True, '{"a":1} x}': False, '{"a":1},{"b":2}': False, '{"a":1}{"b":2}': False,
+             '[1]': False, '1': False, '': False, '{"a":1': False, '{"a":1}],[{"b":2}': False}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r[0]: r[1] for r in rows.select("t", parse_extra(F.col("t")).isNotNull()).collect()} == cases
+
+
+def test_an_id_too_long_for_a_number_is_rejected(spark):
+    from logloom.operators.records import profile_rejects, valid_profiles
+
+    lines = spark.createDataFrame([(1, f"{'9' * 30},n,4,c,5"), (2, "7,n,4,c,5")], "line_no long, line string")
+    assert [(r["line_no"], r["reason"]) for r in profile_rejects(lines).collect()] == [(1, "bad_id")]
+    assert [r["id"] for r in valid_profiles(lines).collect()] == [7]

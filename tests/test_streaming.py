@@ -3,6 +3,7 @@ and replayed batches change nothing."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -254,3 +255,74 @@ def test_log_monitor_restart_adds_each_error_once(spark, data_root, scratch):
     want = oracle.duck(src).sql(QUERIES["log_monitor"])
     assert first == again
     assert _rows(final) == oracle.norm_rows(want.fetchall())
+
+
+def _halves(spark, data_root, scratch, table, time_col):
+    """A copy of a table as a folder of two files, the newer half first, and a function that adds the older half."""
+    rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+    middle = rows.selectExpr(f"percentile_approx(unix_micros({time_col}), 0.5)").first()[0]
+    newer = f"unix_micros({time_col}) > {middle}"
+    folder = os.path.join(scratch, "data", f"{table}.parquet")
+    rows.where(newer).coalesce(1).write.parquet(folder)
+    return os.path.join(scratch, "data"), lambda: rows.where(f"not ({newer})").coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("job, table, time_col, others", [
+    ("batch_word_count", "news_lines", "arrived_ts", []),
+    ("sliding_word_count", "news_lines", "arrived_ts", []),
+    ("saved_batch_word_count", "news_lines", "arrived_ts", []),
+    ("topic_word_count", "comments", "sent_ts", []),
+    ("log_level_running", "app_log_lines", "arrived_ts", []),
+    ("log_monitor", "app_log_lines", "arrived_ts", []),
+    ("term_daily_upsert", "comments", "sent_ts", ["lexicon", "watch_terms"]),
+    ("watch_term_daily", "comments", "sent_ts", ["lexicon", "watch_terms"]),
+])
+def test_older_rows_count_after_newer_ones_and_a_restart(spark, data_root, scratch, job, table, time_col, others):
+    from logloom.streaming import jobs
+
+    data, add_older = _halves(spark, data_root, scratch, table, time_col)
+    for other in others:
+        spark.read.parquet(f"{data_root}/sf0.001/{other}.parquet").write.parquet(f"{data}/{other}.parquet")
+    run = getattr(jobs, job)
+    run(spark, data, root=f"{scratch}/late").count()
+    add_older()
+    late = run(spark, data, root=f"{scratch}/late")
+    whole = run(spark, f"{data_root}/sf0.001", root=f"{scratch}/whole")
+    assert sorted(map(str, late.collect())) == sorted(map(str, whole.collect()))
+
+
+@pytest.mark.parametrize("step", ["write_text", "rename"])
+def test_a_crash_while_compacting_changes_no_total(spark, scratch, monkeypatch, step):
+    from logloom.sinks import store as module
+
+    def total():
+        return module.BatchStore(spark, f"{scratch}/s", "sum", ["k"], ["n"]).read_sum(["k"], ["n"]).collect()[0]["n"]
+
+    rows = spark.createDataFrame([("a", 1)], "k string, n long")
+    store = module.BatchStore(spark, f"{scratch}/s", "sum", ["k"], ["n"], compact_every=2)
+    for batch in range(3):
+        store.write(rows, batch)
+    with monkeypatch.context() as m:
+        m.setattr(module, step, lambda *a: (_ for _ in ()).throw(OSError("stopped for the test")))
+        with pytest.raises(OSError):
+            store.write(rows, 3)
+    assert total() == 4
+    store.write(rows, 3)  # the stream delivers the batch again
+    assert total() == 4
+
+
+def test_month_tables_are_replaced_by_a_second_run(spark, data_root, scratch):
+    from logloom.streaming.jobs import term_monthly_tables
+
+    first = sorted(term_monthly_tables(spark, f"{data_root}/sf0.001", root=scratch).collect())
+    assert first and sorted(term_monthly_tables(spark, f"{data_root}/sf0.001", root=scratch).collect()) == first
+
+
+def test_words_of_a_text_folder(spark, scratch):
+    from logloom.streaming.jobs import batch_word_count
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as out:
+        out.write("one two\ntwo\n")
+    lines = spark.readStream.text(f"{scratch}/in").selectExpr("value as line", "timestamp'2024-03-01 00:00:01' as arrived_ts")
+    assert {r["word"]: r["count"] for r in batch_word_count(spark, "", root=f"{scratch}/out", source=lines).collect()} == {"one": 1, "two": 2}
