@@ -25,13 +25,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is linked with, for every node of ``links`` (a, b) but the roots.
 
-    Stars are rewired until nothing changes, in steps that grow with the logarithm of the longest path.
+    Stars are rewired until each node but the roots has one link, to a root. The steps grow with the logarithm
+    of the longest path.
     """
-    tidy = lambda e: stored(e.where("a != b").distinct(), "links")
-    edges, before = tidy(links.toDF("a", "b")), None
+    edges = links.toDF("a", "b").where("a != b")
     while True:
-        edges = tidy(_small_star(_large_star(edges).where("a != b").distinct()))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = stored(_small_star(_large_star(edges).where("a != b").distinct()).where("a != b").distinct(), "links")
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+        if ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or ups = 1 and least = 0").isEmpty():
             return edges.toDF("node", "root")
-        before = now

@@ -174,3 +174,16 @@ def test_word_by_word_encoding_equals_whole_texts():
     texts = [None, ""] + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 9))) for _ in range(3000)]
     for text, ids in zip(texts, own.encode(texts)):
         assert list(np.frombuffer(ids, "<u4")) == own.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_components_of_paths_stars_and_pairs(spark):
+    from logloom.llm.components import components
+
+    rng = random.Random(7)
+    names = rng.sample(range(1000), 90)
+    path, star = sorted(names[:40], key=lambda _: rng.random()), names[40:80]
+    links = [*zip(path, path[1:]), *((star[0], x) for x in star[1:]), (names[80], names[81]), (names[82], names[82])]
+    df = spark.createDataFrame(links + links[:5], "a long, b long")
+    roots = {x: min(group) for group in (path, star, names[80:82]) for x in group if x != min(group)}
+    assert {r["node"]: r["root"] for r in components(df).collect()} == roots
+    assert components(df.limit(0)).count() == 0
