@@ -197,6 +197,7 @@ def label_languages(docs: DataFrame, model: Model | None) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array(runs, kind)], names=["lang_pred", "score", "words"])
 
     docs = docs.drop("lang_pred", "score", "words")
+    predict = predict.asNondeterministic()  # else a filter on the result runs it a second time
     return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")
 
 

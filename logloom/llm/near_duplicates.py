@@ -173,6 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         own = [s.tobytes() for part in column_blocks(text) for s in shingle_sets(part, words)]
         return pa.StructArray.from_arrays([pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in own], pa.binary()), pa.array(own, pa.binary())], names=["key", "shingles"])
 
+    full_set = full_set.asNondeterministic()  # else it runs before the join, on every document
+
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []

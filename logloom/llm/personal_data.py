@@ -252,6 +252,7 @@ def find_personal_data(docs: DataFrame, weights: dict[str, list[float]]) -> Data
         as_rows = lambda k: pa.array([[dict(zip(("kind", "start", "end"), s)) for s in f[k]] for f in found], _SPAN_TYPE)
         return pa.StructArray.from_arrays([as_rows(0), as_rows(1)], names=["base_spans", "spans"])
 
+    find = find.asNondeterministic()  # else a filter on the result runs it a second time
     docs = docs.drop("base_spans", "spans")
     return docs.withColumn("_found", find("text")).select(*docs.columns, "_found.*")
 

@@ -8,8 +8,8 @@ from array import array
 
 import numpy as np
 
-#: Words whose ids a Python worker keeps; beyond it the memory starts afresh. Results don't depend on it.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a Python worker keeps, half of them from before the last clearing. Results don't depend on it.
+KEPT_WORDS = 500_000
 
 _IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s")
 _encoders: dict[str, "Encoder"] = {}
@@ -43,6 +43,7 @@ class Encoder:
         kind = self.tokenizer.pre_tokenizer
         self.by_word = type(kind).__name__ == "ByteLevel" and not kind.add_prefix_space and self.tokenizer.normalizer is None
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # byte-level models write bytes that aren't printable as characters from 256 on
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = (b for b in range(256) if b not in shown)
@@ -84,9 +85,12 @@ class Encoder:
         split = [("\r" + t).replace("\n", " \n").split(" ") for t in texts]
         for i in odd:
             split[i] = []
-        if len(self.words) > KEPT_WORDS:
-            self.words = {}
-        self._learn(list(set().union(*split).difference(self.words)))
+        if len(self.words) > KEPT_WORDS // 2:
+            self.words, self.older = {}, self.words
+        new = set().union(*split).difference(self.words)
+        known = new.intersection(self.older)
+        self.words.update((w, self.older[w]) for w in known)
+        self._learn(list(new - known))
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for i, whole in zip(odd, self._whole([texts[i] for i in odd])):
             ids[i] = whole
