@@ -208,7 +208,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").withColumn("linked", linked("x", "y"))
         checked = stored(both.groupBy("a", "b").agg(F.max("linked").alias("linked")), "checked-pairs")
         tried = checked if tried is None else tried.union(checked)
-        labels = components(tried.where("linked").select("a", "b"))
+        links = checked.where("linked").select("a", "b")
+        # groups found so far are stars already; only the new links between them are left to follow
+        labels = components(links if labels is None else links.union(labels))
     roots = nodes.select("key", "node") if labels is None else nodes.join(labels, "node", "left").select("key", F.coalesce("root", "node").alias("node"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("node", "doc_id"))
     return (
