@@ -76,16 +76,16 @@ def normalize_access(records: DataFrame, keep: list[str] | None = None, value_co
     return parsed.where(F.col("_ok")).select(*[F.col(c) for c in keep], *fields)
 
 
-def access_rejects(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Records whose value does not parse: ``rec_id, reason, value``; reason null/empty/layout."""
+def access_rejects(records: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records whose value does not parse: ``rec_id, reason, value`` and the ``keep`` columns; reason null/empty/layout."""
     v = F.col(value_col)
     reason = (
         F.when(v.isNull(), F.lit("null"))
         .when(v == F.lit(""), F.lit("empty"))
         .otherwise(F.lit("layout"))
     )
-    records = spread(records.select("rec_id", value_col))
-    return records.where(~_parses(value_col)).select("rec_id", reason.alias("reason"), v.alias("value"))
+    records = spread(records.select("rec_id", value_col, *keep))
+    return records.where(~_parses(value_col)).select("rec_id", reason.alias("reason"), v.alias("value"), *keep)
 
 
 def split_access(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:

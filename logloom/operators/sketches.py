@@ -62,7 +62,8 @@ def heavy_hitters(items: DataFrame, col: str, report_share: float, error_share:
     """
     k = int(2.0 / error_share)
     partials = misra_gries_partials(items, col, k)
-    merged = partials.groupBy("item", "is_total").agg(F.sum("count").alias("c"))
+    # ``is_total`` is an aggregate, not a key: filters on it stay above the shuffle, which both uses below share.
+    merged = partials.groupBy("item").agg(F.sum("count").alias("c"), F.max("is_total").alias("is_total"))
     # N as a scalar subquery over the same merged summaries (one shuffle, reused).
     n = merged.where(F.col("is_total")).select(F.sum("c")).scalar()
     bound = n / F.lit(k + 1)

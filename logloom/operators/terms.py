@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import Broadcast
@@ -58,42 +58,44 @@ def share_lexicon(spark: SparkSession, lexicon: DataFrame) -> Broadcast:
     return spark.sparkContext.broadcast(set(lexicon_words(lexicon)))
 
 
-def segment_piece(piece: str, lexicon: set[str], max_len: int) -> list[str]:
-    """Longest-match segmentation of one whitespace-free piece.
+def word_lengths(words: Iterable[str]) -> dict[str, list[int]]:
+    """By first character, the lengths of the words that begin with it, longest first."""
+    lengths: dict[str, set[int]] = {}
+    for word in words:
+        if word:
+            lengths.setdefault(word[0], set()).add(len(word))
+    return {first: sorted(sizes, reverse=True) for first, sizes in lengths.items()}
+
+
+def segment_piece(piece: str, lexicon: set[str], lengths: dict[str, list[int]]) -> list[str]:
+    """Longest-match segmentation of one whitespace-free piece; ``lengths`` is ``word_lengths(lexicon)``.
 
     At each position the longest lexicon word starting there is taken; where none starts,
     the characters up to the next position where one starts (or the end) form one term.
     """
-    n = len(piece)
-    starts = [False] * (n + 1)
-    longest = [0] * n
-    for i in range(n):
-        for size in range(min(max_len, n - i), 0, -1):
-            if piece[i:i + size] in lexicon:
-                longest[i] = size
-                starts[i] = True
+    out: list[str] = []
+    i = unknown = 0  # the characters unknown:i belong to no word
+    while i < len(piece):
+        for size in lengths.get(piece[i], ()):
+            if piece[i:i + size] in lexicon and i + size <= len(piece):
+                if unknown < i:
+                    out.append(piece[unknown:i])
+                out.append(piece[i:i + size])
+                i = unknown = i + size
                 break
-    out = []
-    i = 0
-    while i < n:
-        if starts[i]:
-            out.append(piece[i:i + longest[i]])
-            i += longest[i]
         else:
-            j = i + 1
-            while j < n and not starts[j]:
-                j += 1
-            out.append(piece[i:j])
-            i = j
+            i += 1
+    if unknown < i:
+        out.append(piece[unknown:])
     return out
 
 
-def segment_text(text: str, lexicon: set[str], max_len: int) -> list[str]:
+def segment_text(text: str, lexicon: set[str], lengths: dict[str, list[int]]) -> list[str]:
     """Terms of a text in order: whitespace cuts pieces, pieces are segmented by the lexicon."""
     terms: list[str] = []
     for piece in _WHITESPACE.split(text):
         if piece:
-            terms.extend(segment_piece(piece, lexicon, max_len))
+            terms.extend(segment_piece(piece, lexicon, lengths))
     return terms
 
 
@@ -102,7 +104,7 @@ def segment_messages(spark: SparkSession, messages: DataFrame, lexicon: DataFram
     """Adds ``terms array<string>`` to each message (null/empty text gives an empty array)."""
     keep = keep or []
     shared = lexicon if isinstance(lexicon, Broadcast) else share_lexicon(spark, lexicon)
-    max_len = max(map(len, shared.value), default=1)
+    lengths = word_lengths(shared.value)
     in_cols = [id_col, text_col] + [c for c in keep if c not in (id_col, text_col)]
     src = spread(messages.select(*in_cols))
     schema = T.StructType(
@@ -113,7 +115,7 @@ def segment_messages(spark: SparkSession, messages: DataFrame, lexicon: DataFram
         lex = shared.value
         for pdf in batches:
             pdf = pdf.copy()
-            pdf["terms"] = [segment_text(t, lex, max_len) if isinstance(t, str) else [] for t in pdf[text_col]]
+            pdf["terms"] = [segment_text(t, lex, lengths) if isinstance(t, str) else [] for t in pdf[text_col]]
             yield pdf.drop(columns=[text_col])
 
     return src.mapInPandas(run, schema)
@@ -176,7 +178,7 @@ def snapshot_matches(segmented: DataFrame, watch_terms: DataFrame, refresh_secon
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("snapshot_ts"))
     )
     return (
-        terms.join(F.broadcast(wt), "word")
+        terms.join(wt, "word")
         .where(listed)
         .select("msg_id", "word", "snapshot_ts", "sent_ts")
         .dropDuplicates(["msg_id", "word"])
@@ -355,14 +357,14 @@ def http_segmenter(url: str, timeout_s: float = 5.0) -> Callable[[], Callable[[s
 def lexicon_service(spark: SparkSession, lexicon: DataFrame) -> Callable[[], Callable[[str], str]]:
     """A segmentation service backed by the lexicon, answering in the ``{ret, msg, terms}`` form."""
     words = lexicon_words(lexicon)
-    max_len = max((len(w) for w in words), default=1)
+    lengths = word_lengths(words)
     shared = spark.sparkContext.broadcast(set(words))
 
     def make() -> Callable[[str], str]:
         lex = shared.value
 
         def call(text: str) -> str:
-            return json.dumps({"ret": 0, "msg": "ok", "terms": " ".join(segment_text(text, lex, max_len))})
+            return json.dumps({"ret": 0, "msg": "ok", "terms": " ".join(segment_text(text, lex, lengths))})
 
         return call
 

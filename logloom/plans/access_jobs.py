@@ -6,10 +6,10 @@ as a stream live in ``logloom.streaming.jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.times import floor_millis_ts
+from logloom.functions.times import utc_day
 from logloom.operators import access as acc
 from logloom.operators import forecast, sequences, sketches, traffic
 from logloom.operators.graph import pagerank
@@ -170,35 +170,30 @@ def approx_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_minute_counts(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
-    """Per-minute request counts with arrival-minute batches and a ten-minute watermark.
-
-    The watermark of an arrival minute is the largest request time seen in all earlier
-    arrival minutes, minus the delay.  It is computed from one row per arrival minute
-    (a table bounded by the time span, not by the data), then joined back.
-    """
-    kept, _dropped = watermark_split(normalized(spark, data_dir, keep=["rec_id", "ingest_ts"]), delay_minutes)
-    return kept.groupBy("window_start").agg(F.count(F.lit(1)).alias("requests"))
+    """Per-minute request counts with arrival-minute batches and a ten-minute watermark."""
+    minutes = minutes_by_arrival(normalized(spark, data_dir, keep=["ingest_ts"]), delay_minutes)
+    return minutes.where(~F.col("late")).groupBy("window_start").agg(F.sum("requests").cast("long").alias("requests"))
 
 
-def watermark_split(norm: DataFrame, delay_minutes: int = 10) -> tuple[DataFrame, DataFrame]:
-    """``(kept, dropped)`` records under an arrival-minute watermark."""
-    from pyspark.sql import Window
+def minutes_by_arrival(norm: DataFrame, delay_minutes: int = 10) -> DataFrame:
+    """Requests per ``arrival_minute`` and request minute (``window_start``), and whether they came ``late``.
 
-    timed = norm.where(F.col("ts_ms").isNotNull()).select(
-        "rec_id",
-        floor_millis_ts(F.unix_millis("ingest_ts"), 60).alias("arrival_minute"),
-        floor_millis_ts("ts_ms", 60).alias("window_start"),
-        "ts_ms",
+    The watermark of an arrival minute is the largest request time seen in all earlier arrival
+    minutes, minus the delay. The log is read once and first counted per pair of minutes; the
+    running maximum then works on those few rows, whose number follows the time span and not the traffic.
+    """
+    minute = 60_000
+    counted = (
+        norm.where(F.col("ts_ms").isNotNull() & F.col("ingest_ts").isNotNull())
+        .groupBy(F.floor(F.unix_millis("ingest_ts") / minute).alias("arrival"), F.floor(F.col("ts_ms") / minute).alias("request"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.max("ts_ms").alias("max_ts"))
     )
-    per_minute = timed.groupBy("arrival_minute").agg(F.max("ts_ms").alias("max_ts"))
-    w = Window.orderBy("arrival_minute").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_minute.select(
-        "arrival_minute", (F.max("max_ts").over(w) - F.lit(delay_minutes * 60_000)).alias("watermark_ms")
+    earlier = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    watermark = F.max("max_ts").over(earlier) - delay_minutes * minute
+    return counted.withColumn("late", F.coalesce((F.col("request") + 1) * minute <= watermark, F.lit(False))).select(
+        F.timestamp_millis(F.col("arrival") * minute).alias("arrival_minute"),
+        F.timestamp_millis(F.col("request") * minute).alias("window_start"), "requests", "late",
     )
-    joined = timed.join(F.broadcast(marks), "arrival_minute")
-    window_end_ms = F.unix_millis("window_start") + F.lit(60_000)
-    late = F.col("watermark_ms").isNotNull() & (window_end_ms <= F.col("watermark_ms"))
-    return joined.where(~late), joined.where(late)
 
 
 def referrer_link_rank(spark: SparkSession, data_dir: str, site_host: str = SITE_HOST) -> DataFrame:
@@ -225,14 +220,11 @@ def hourly_pv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermarked_minute_drops(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:
     """Records dropped as late by the arrival-minute watermark, per arrival minute."""
-    _kept, dropped = watermark_split(normalized(spark, data_dir, keep=["rec_id", "ingest_ts"]), delay_minutes)
-    return dropped.groupBy("arrival_minute").agg(F.count(F.lit(1)).alias("dropped"))
+    minutes = minutes_by_arrival(normalized(spark, data_dir, keep=["ingest_ts"]), delay_minutes)
+    return minutes.where("late").groupBy("arrival_minute").agg(F.sum("requests").cast("long").alias("dropped"))
 
 
 def access_rejects_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined access records per arrival day and reason, to watch producer health."""
-    from logloom.functions.times import utc_day
-
-    recs = _records(spark, data_dir)
-    rejects = acc.access_rejects(recs.select("rec_id", "value")).join(recs.select("rec_id", "ingest_ts"), "rec_id")
+    rejects = acc.access_rejects(_records(spark, data_dir), keep=("ingest_ts",))
     return rejects.groupBy(utc_day("ingest_ts").alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -1,23 +1,25 @@
 """Resumable ingestion of growing log files as a Structured Streaming source.
 
-``LogTailSource`` (format ``logtail``) is a Python data source.  Its offset is, per
-file, the byte position just after the last complete line and a generation number.
-Each micro-batch plans one partition per file with new complete lines; executors read
-those byte ranges directly from storage (any file system ``pyarrow.fs`` can open), so
-file contents never pass through the driver.  The driver only lists sizes and, for a
-file whose end is a partial line, reads back from its end to the last newline (at
-most one line), so a half-written line is held back until it is complete.  A file
-smaller than its saved position has been truncated or replaced; it is read again from
-the start under a new generation.  The checkpoint holds the offsets, so a restarted
-query resumes each file at its saved position and delivers every line exactly once.
-
-Source rows carry the byte position of each line.  ``number_lines`` turns them into
-1-based line numbers with ``applyInPandasWithState`` keyed by file and generation, so
-numbering continues across micro-batches and restarts.
+``LogTailSource`` (format ``logtail``) is a Python data source.  Its offset is, per file, the
+byte position just after the last complete line, so a half-written line is held back until it
+is complete.  The offset depends on the files alone and not on what the reader saw before; the
+checkpoint holds it, and a restarted query goes on exactly where it stopped.  A file shorter
+than its saved position has been truncated or replaced, whether the query was running
+or not, and is read again from its start.  A file replaced by one at least as long can't be told
+from one that grew.
+
+Each micro-batch cuts the new bytes of a file into ranges that executors read in parallel and
+line by line, from any file system that ``pyarrow.fs`` can open.  A line belongs to the range in
+which it begins.  The driver only lists sizes and looks for the last line end of changed files.
+
+Source rows carry the byte position of each line.  ``number_lines`` turns them into 1-based line
+numbers with ``applyInPandasWithState`` keyed by file.  Numbering continues across micro-batches
+and restarts, and begins anew with the line at byte 0.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-SOURCE_SCHEMA = "file_name string, generation int, byte_pos long, line string"
+SOURCE_SCHEMA = "file_name string, byte_pos long, line string"
 _BACK_STEP = 64 * 1024
 
 
@@ -35,23 +37,24 @@ def _filesystem(root: str):
     return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
 
 
-def _complete_end(f, size: int, start: int) -> int:
-    """Byte position just after the last newline in ``[start, size)``, or ``start``."""
+def _complete_end(f, size: int) -> int:
+    """Byte position just after the last newline before ``size``, or 0."""
     pos = size
-    while pos > start:
-        lo = max(start, pos - _BACK_STEP)
+    while pos > 0:
+        lo = max(0, pos - _BACK_STEP)
         f.seek(lo)
-        chunk = f.read(pos - lo)
-        idx = chunk.rfind(b"\n")
+        idx = f.read(pos - lo).rfind(b"\n")
         if idx >= 0:
             return lo + idx + 1
         pos = lo
-    return start
+    return 0
 
 
 class FileRange(InputPartition):
-    def __init__(self, path: str, name: str, generation: int, start: int, end: int):
-        self.path, self.name, self.generation, self.start, self.end = path, name, generation, start, end
+    """The lines of a file that begin in ``start:end``; ``at_line`` tells whether one begins at ``start``."""
+
+    def __init__(self, path: str, name: str, start: int, end: int, at_line: bool):
+        self.path, self.name, self.start, self.end, self.at_line = path, name, start, end, at_line
 
 
 class LogTailReader(DataSourceStreamReader):
@@ -59,8 +62,8 @@ class LogTailReader(DataSourceStreamReader):
         self.root = options["path"].rstrip("/")
         self.suffix = options.get("suffix", ".log")
         self.charset = options.get("charset", "utf-8")
-        self.max_bytes = int(options.get("maxBytesPerFile", "0"))
-        self._known: dict = {}
+        self.range_bytes = int(options.get("rangeBytes", str(128 << 20)))
+        self._ends: dict = {}  # by file: size and change time, and the end found then; only saves opening it again
 
     def initialOffset(self) -> dict:
         return {"files": {}}
@@ -70,56 +73,53 @@ class LogTailReader(DataSourceStreamReader):
 
         filesystem, base = _filesystem(self.root)
         infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-        files = {}
+        ends = {}
         for info in infos:
             if info.type != pafs.FileType.File or not info.path.endswith(self.suffix):
                 continue
-            name = info.path[len(base):].lstrip("/")
-            prev = self._known.get(name, {"end": 0, "gen": 0})
-            gen, start = prev["gen"], prev["end"]
-            if info.size < start:  # truncated or replaced: read it again from the start
-                gen, start = gen + 1, 0
-            end = start
-            if info.size > start:
+            name, state = info.path[len(base):].lstrip("/"), (info.size, info.mtime_ns)
+            ends[name] = self._ends.get(name)
+            if ends[name] is None or ends[name][0] != state:
                 with filesystem.open_input_file(info.path) as f:
-                    limit = info.size if not self.max_bytes else min(info.size, start + self.max_bytes)
-                    end = _complete_end(f, limit, start)
-            files[name] = {"end": end, "gen": gen}
-        self._known = files
-        return {"files": files}
+                    ends[name] = state, _complete_end(f, info.size)
+        self._ends = ends
+        return {"files": {name: end for name, (_, end) in sorted(ends.items())}}
 
     def partitions(self, start: dict, end: dict) -> list[FileRange]:
         before = start.get("files", {})
         base = _filesystem(self.root)[1].rstrip("/")
         out = []
-        for name, pos in sorted(end.get("files", {}).items()):
-            prev = before.get(name, {"end": 0, "gen": pos["gen"]})
-            first = prev["end"] if prev.get("gen") == pos["gen"] else 0
-            if pos["end"] < first:  # shrank while the query was stopped: read it again
+        for name, stop in sorted(end.get("files", {}).items()):
+            first = before.get(name, 0)
+            if stop < first:  # truncated or replaced
                 first = 0
-            if pos["end"] > first:
-                out.append(FileRange(f"{base}/{name}", name, pos["gen"], first, pos["end"]))
+            for at in range(first, stop, self.range_bytes):
+                out.append(FileRange(f"{base}/{name}", name, at, min(at + self.range_bytes, stop), at == first))
         return out
 
-    def commit(self, end: dict) -> None:
-        self._known = end.get("files", {})
-
     def read(self, partition: FileRange) -> Iterator[tuple]:
         filesystem, _ = _filesystem(self.root)
-        with filesystem.open_input_file(partition.path) as f:
-            f.seek(partition.start)
-            data = f.read(partition.end - partition.start)
-        pos = partition.start
-        for raw in data.split(b"\n")[:-1]:
-            yield (partition.name, partition.generation, pos, raw.decode(self.charset, errors="replace"))
-            pos += len(raw) + 1
+        with io.BufferedReader(filesystem.open_input_file(partition.path), _BACK_STEP) as f:
+            pos = partition.start
+            if partition.at_line:
+                f.seek(pos)
+            else:  # the line around the start belongs to an earlier range
+                f.seek(pos - 1)
+                pos += len(f.readline()) - 1
+            while pos < partition.end:
+                line = f.readline()
+                if not line.endswith(b"\n"):
+                    return  # cut off since the range was planned
+                yield (partition.name, pos, line[:-1].decode(self.charset, errors="replace"))
+                pos += len(line)
 
 
 class LogTailSource(DataSource):
     """``spark.readStream.format("logtail").option("path", folder).load()``.
 
     Options: ``path`` (folder to watch, recursively), ``suffix`` (default ``.log``),
-    ``charset`` (default ``utf-8``), ``maxBytesPerFile`` (rate limit per micro-batch).
+    ``charset`` (default ``utf-8``), ``rangeBytes`` (most bytes of a file that one task
+    reads, default 128 MiB).
     """
 
     @classmethod
@@ -149,8 +149,8 @@ NUMBERED_SCHEMA = "file_name string, line_no int, line string"
 
 
 def _number(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("byte_pos")
+    seen = state.get[0] if state.exists and pdf["byte_pos"].iloc[0] > 0 else 0
     n = len(pdf)
     state.update((seen + n,))
     yield pd.DataFrame({
@@ -162,6 +162,6 @@ def _number(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
 
 def number_lines(tail: DataFrame) -> DataFrame:
     """1-based line numbers per file, continued across micro-batches (state per file)."""
-    return tail.groupBy("file_name", "generation").applyInPandasWithState(
+    return tail.groupBy("file_name").applyInPandasWithState(
         _number, NUMBERED_SCHEMA, "lines long", "append", GroupStateTimeout.NoTimeout
     )

@@ -57,10 +57,10 @@ def test_sessions_and_transitions_match_brute_force_across_chunks(spark):
 
 def test_segment_piece_longest_match():
     lex = {"ab", "abc", "c", "de"}
-    assert terms.segment_piece("abcde", lex, 3) == ["abc", "de"]
-    assert terms.segment_piece("xxabyy", lex, 3) == ["xx", "ab", "yy"]
-    assert terms.segment_piece("zzz", lex, 3) == ["zzz"]
-    assert terms.segment_text(" ab  xc\tde ", lex, 3) == ["ab", "x", "c", "de"]
+    assert terms.segment_piece("abcde", lex, terms.word_lengths(lex)) == ["abc", "de"]
+    assert terms.segment_piece("xxabyy", lex, terms.word_lengths(lex)) == ["xx", "ab", "yy"]
+    assert terms.segment_piece("zzz", lex, terms.word_lengths(lex)) == ["zzz"]
+    assert terms.segment_text(" ab  xc\tde ", lex, terms.word_lengths(lex)) == ["ab", "x", "c", "de"]
 
 
 def test_term_counts_count_messages_once(spark):

@@ -3,6 +3,7 @@ truncated files are read again."""
 
 import os
 
+from logloom.sources.tail import LogTailReader
 from logloom.streaming.jobs import log_tail_ingest
 
 
@@ -50,3 +51,47 @@ def test_tail_decodes_with_chosen_charset(spark, scratch):
     lines = number_lines(read_log_tail(spark, folder, charset="latin-1"))
     run_available(lines.writeStream.format("parquet").option("path", out), os.path.join(scratch, "ck"))
     assert [r.line for r in spark.read.parquet(out).collect()] == ["café"]
+
+
+def _write(path, data, mode="wb"):
+    with open(path, mode) as f:
+        f.write(data)
+
+
+def test_shrunken_file_is_read_again_once_and_numbered_from_one(spark, scratch):
+    folder, root = os.path.join(scratch, "logs"), os.path.join(scratch, "job")
+    os.makedirs(folder)
+    path = os.path.join(folder, "a.log")
+    _write(path, b"one\ntwo\nthree\n")
+    old = [("a.log", 1, "one"), ("a.log", 2, "two"), ("a.log", 3, "three")]
+    assert _lines(log_tail_ingest(spark, folder, root)) == sorted(old)
+    _write(path, b"new\n")
+    assert _lines(log_tail_ingest(spark, folder, root)) == sorted([*old, ("a.log", 1, "new")])
+    assert _lines(log_tail_ingest(spark, folder, root)) == sorted([*old, ("a.log", 1, "new")])
+    _write(path, b"next\n", "ab")
+    assert _lines(log_tail_ingest(spark, folder, root)) == sorted([*old, ("a.log", 1, "new"), ("a.log", 2, "next")])
+
+
+def test_shrink_while_running_then_restart_delivers_nothing_twice(scratch):
+    path = os.path.join(scratch, "a.log")
+    _write(path, b"one\ntwo\n")
+    running = LogTailReader({"path": scratch})
+    first = running.latestOffset()
+    _write(path, b"new\n")
+    second = running.latestOffset()
+    lines = [row for part in running.partitions(first, second) for row in running.read(part)]
+    assert lines == [("a.log", 0, "new")]
+    restarted = LogTailReader({"path": scratch})
+    assert restarted.latestOffset() == second
+    assert restarted.partitions(second, restarted.latestOffset()) == []
+
+
+def test_ranges_of_a_file_hold_each_line_once(scratch):
+    lines = ["", "a", "bc", "", "a line longer than several ranges", "ü中", "end"]
+    data = "".join(f"{line}\n" for line in lines).encode()
+    _write(os.path.join(scratch, "a.log"), data + b"half")
+    for size in range(1, len(data) + 2):
+        reader = LogTailReader({"path": scratch, "rangeBytes": str(size)})
+        parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+        assert len(parts) == -(-len(data) // size)
+        assert [row[2] for part in parts for row in reader.read(part)] == lines
