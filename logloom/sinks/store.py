@@ -237,7 +237,7 @@ class KeyValueTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = BatchStore(spark, path)
+        self.store = BatchStore(spark, path, "latest", ["key"], ["value"], schema=T.StructType().add("key", "string").add("value", "string"))
 
     def publish(self, pairs: DataFrame, batch_id: int) -> None:
         self.store.write(pairs.select(F.col("key").cast("string"), F.col("value").cast("string")), batch_id)

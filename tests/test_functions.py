@@ -49,12 +49,12 @@ def test_split_dropping_trailing_matches_jvm_split(spark, lines):
 
 
 # Access-log lines made up for the tests: one per layout case.
-GOOD = '192.0.2.7 - - 200 512 31 [11/Jul/2020:11:25:33 +0800] "GET /shop/item?id=4 HTTP/1.1" "https://example.com/" "curl/8.0"'
+GOOD = '192.0.2.7 - - 200 512 31 [05/Mar/2023:08:09:10 +0800] "GET /shop/item?id=4 HTTP/1.1" "https://example.com/" "curl/8.0"'
 LINES = {
     1: GOOD,
     2: GOOD.replace('"  "', '" "').replace('" "https', '"  "https'),  # two spaces between quoted fields
     3: GOOD.replace("+0800", "-0500"),
-    4: GOOD.replace("11/Jul/2020", "30/Feb/2024"),  # impossible date: parses, ts_ms null
+    4: GOOD.replace("05/Mar/2023", "30/Feb/2024"),  # impossible date: parses, ts_ms null
     5: GOOD.replace(" 512 ", " - "),  # bytes '-'
     6: GOOD.replace('"GET ', '"get '),
     7: GOOD[:60],  # cut off
@@ -63,7 +63,7 @@ LINES = {
     10: None,
     11: GOOD.replace("GET /shop/item?id=4 HTTP/1.1", "GET /a b HTTP/1.1"),  # four request parts
     12: GOOD.replace("curl/8.0", "Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36"),
-    13: GOOD.replace("+0800", "+0530").replace("11/Jul/2020:11:25:33", "29/Feb/2024:00:10:00"),
+    13: GOOD.replace("+0800", "+0530").replace("05/Mar/2023:08:09:10", "29/Feb/2024:00:10:00"),
 }
 
 
@@ -77,7 +77,7 @@ def test_normalize_and_rejects_partition_the_records(spark):
     assert set(norm) | set(rejects) == set(LINES) and not set(norm) & set(rejects)
     assert rejects == {7: "layout", 8: "layout", 9: "empty", 10: "null", 11: "layout"}
     one = norm[1]
-    assert (one.remote_ip, one.status, one.bytes, one.handle_time, one.ts_ms) == ("192.0.2.7", 200, 512, 31, 1594437933000)
+    assert (one.remote_ip, one.status, one.bytes, one.handle_time, one.ts_ms) == ("192.0.2.7", 200, 512, 31, 1677974950000)
     assert (one.method, one.path, one.protocol, one.referrer) == ("GET", "/shop/item", "HTTP/1.1", "https://example.com/")
     assert (one.os, one.browser) == ("Unknown", "Unknown")
     assert norm[2].ts_ms == one.ts_ms
@@ -90,6 +90,15 @@ def test_normalize_and_rejects_partition_the_records(spark):
     assert norm[13].ts_ms == 1709145600000
 
 
+def test_lines_hold_the_thirteen_fields_and_rejects_keep_columns(spark):
+    norm = acc.normalize_access(_records(spark))
+    want = {r["rec_id"]: ["-" if r[c] is None else str(r[c]) for c in acc.ACCESS_FIELDS] for r in norm.collect()}
+    assert {r["rec_id"]: r["line"].split("\t") for r in acc.as_tsv(norm).collect()} == want
+    marked = _records(spark).withColumn("arrival", F.col("rec_id") * 10)
+    kept = acc.access_rejects(marked, keep=("arrival",)).collect()
+    assert {(r["rec_id"], r["arrival"]) for r in kept} == {(k, 10 * k) for k in (7, 8, 9, 10, 11)}
+
+
 def test_agent_rules_first_match_wins(spark):
     from logloom.functions.access import browser_family, os_family
 

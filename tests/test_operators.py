@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import sequences, sketches, terms, traffic
 from logloom.operators.graph import pagerank
+from logloom.plans.access_jobs import minutes_by_arrival
 
 
 def _brute_sessions(rows, gap):
@@ -166,3 +167,39 @@ def test_service_receives_form_encoded_bodies(spark):
     got = {r.msg_id: r for r in terms.enrich_with_service(msgs, make, form_encode=True).collect()}
     assert got[1].terms == ["%E8%8B%B9%E6%9E%9C+a%26b"] and got[1].attempts == 1
     assert got[2].terms == [] and got[2].attempts == 0
+
+
+def test_trending_needs_the_count_and_the_rise_over_the_day_before(spark):
+    rows = [
+        ("2024-01-01", "a", 10), ("2024-01-02", "a", 30), ("2024-01-03", "a", 89), ("2024-01-04", "a", 267),
+        ("2024-01-01", "few", 19), ("2024-01-01", "new", 20), ("2024-01-01", "gap", 50), ("2024-01-03", "gap", 60),
+    ]
+    daily = spark.createDataFrame(rows, "day string, word string, count long").withColumn("day", F.to_date("day"))
+    got = {(str(r.day), r.word, r["count"], r.prev_count) for r in terms.trending(daily).collect()}
+    assert got == {
+        ("2024-01-02", "a", 30, 10), ("2024-01-04", "a", 267, 89), ("2024-01-01", "new", 20, 0),
+        ("2024-01-01", "gap", 50, 0), ("2024-01-03", "gap", 60, 0),
+    }
+
+
+def test_user_reach_counts_users_once_and_every_message(spark):
+    rows = [("u1", "x", 0), ("u1", "x", 5), ("u2", "x", 9), (None, "x", 9), ("u1", "y", 1), ("u1", "x", 86_400)]
+    matches = spark.createDataFrame(rows, "user_key string, word string, s long").withColumn("sent_ts", F.timestamp_seconds("s"))
+    got = {(str(r.day), r.word): (r.users, r.messages) for r in terms.user_reach(matches).collect()}
+    assert got == {("1970-01-01", "x"): (2, 4), ("1970-01-01", "y"): (1, 1), ("1970-01-02", "x"): (1, 1)}
+
+
+def test_late_minutes_follow_the_largest_time_of_earlier_arrivals(spark):
+    m = 60_000
+    # (arrival, request) in ms; arrival minute 1 sets a watermark of minute 10 for those after it
+    rows = [
+        (m, 20 * m), (m, 0), (m + 1, 5 * m), (3 * m, 9 * m - 1), (3 * m, 9 * m + 500), (3 * m, 9 * m + 900),
+        (3 * m, 10 * m), (3 * m, 60 * m), (4 * m, 49 * m), (4 * m, 50 * m), (4 * m, None),
+    ]
+    norm = spark.createDataFrame(rows, "arrived long, ts_ms long").withColumn("ingest_ts", F.timestamp_millis("arrived"))
+    minute = lambda c: (F.unix_millis(c) / m).cast("int").alias(c)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in minutes_by_arrival(norm).select(minute("arrival_minute"), minute("window_start"), "requests", "late").collect()}
+    assert got == {
+        (1, 20): (1, False), (1, 0): (1, False), (1, 5): (1, False), (3, 8): (1, True), (3, 9): (2, True),
+        (3, 10): (1, False), (3, 60): (1, False), (4, 49): (1, True), (4, 50): (1, False),
+    }
