@@ -30,8 +30,8 @@ TREES, WIDTH = 24, 10
 DEPTHS, REGION = (3, 5, 8, 12, 18, 27, 40, 60, 90), 256
 #: MinHash values, one byte each, by which neighbours are compared, and how far below the wanted similarity their estimate may be.
 FINGERPRINT, MARGIN = 128, 0.12
-#: Partners of a document that each round confirms.
-ROUNDS = (1, 16, REGION)
+#: Partners of a document that each round confirms; the last round confirms all that are left.
+ROUNDS = (1, 16, None)
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, TREES * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -90,8 +90,11 @@ def regions(nodes: DataFrame) -> DataFrame:
         left = dense.select("node", "tree").join(nodes.select("node", "signature"), "node")
 
 
-def likely_pairs(members: DataFrame, partners: int, similarity: float) -> DataFrame:
-    """Pairs a < b of a region, of different groups, whose fingerprints look similar enough: the best ``partners`` of each document."""
+def likely_pairs(members: DataFrame, partners: int | None, similarity: float) -> DataFrame:
+    """Pairs a < b of a region, of different groups, whose fingerprints look similar enough.
+
+    Each document brings its best ``partners``, or all of them for None.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -112,6 +115,8 @@ def likely_pairs(members: DataFrame, partners: int, similarity: float) -> DataFr
         .select("region", "node", "label", "n_shingles", F.substring("signature", 1, 2 * FINGERPRINT).alias("signature"))
         .mapInArrow(compare, "a long, b long, likeness double").distinct()
     )
+    if partners is None:
+        return pairs.select("a", "b")
     both = pairs.union(pairs.select("b", "a", "likeness"))
     best = Window.partitionBy("a").orderBy(F.desc("likeness"), "b")
     chosen = both.withColumn("n", F.row_number().over(best)).where(F.col("n") <= partners)
@@ -123,8 +128,8 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _compared(table: pa.Table, similarity: float, partners: int) -> Iterator[pa.RecordBatch]:
-    """The likeliest ``partners`` of each row in whole regions."""
+def _compared(table: pa.Table, similarity: float, partners: int | None) -> Iterator[pa.RecordBatch]:
+    """The likeliest ``partners`` of each row in whole regions, or all likely ones."""
     region, node, label, n = (np.array(table.column(c)) for c in ("region", "node", "label", "n_shingles"))
     marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(node), -1)[:, ::2]
     marks = np.ascontiguousarray(marks)
@@ -148,7 +153,7 @@ def _compared(table: pa.Table, similarity: float, partners: int) -> Iterator[pa.
     row, other, like = map(np.concatenate, (rows, others, likeness))
     order = np.lexsort((node[other], -like, row))
     row, other, like = row[order], other[order], like[order]
-    best = np.arange(len(row)) - np.searchsorted(row, row) < partners
+    best = np.arange(len(row)) - np.searchsorted(row, row) < (len(row) if partners is None else partners)
     a, b = node[row[best]], node[other[best]]
     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like[best])], names=["a", "b", "likeness"])
 
