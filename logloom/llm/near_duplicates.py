@@ -26,8 +26,8 @@ from logloom.llm.storage import stored
 from logloom.llm.text import column_blocks, shingle_sets
 
 TREES, WIDTH = 24, 10
-#: Lengths of the common prefix, tried in turn, and the documents of a region beyond which it splits.
-DEPTHS, REGION = (3, 5, 8, 12, 18, 27, 40, 60, 90), 256
+#: Lengths of the common prefix, those of a group tried in one pass, and the documents of a region beyond which it splits.
+DEPTHS, REGION = ((3,), (5, 8, 12), (18, 27, 40, 60, 90)), 256
 #: MinHash values, one byte each, by which neighbours are compared, and how far below the wanted similarity their estimate may be.
 FINGERPRINT, MARGIN = 128, 0.12
 #: Partners of a document that each round confirms; the last round confirms all that are left.
@@ -66,28 +66,34 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def regions(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``region`` of every document that shares a region with another, for all trees."""
-    signature = F.concat("signature", "signature")
+    """``node`` and ``region`` of every document that shares a region with another, for all trees.
+
+    In each tree a document's region is that of the shortest prefix which at most ``REGION`` documents share.
+    """
+    prefix = lambda depth: F.concat("signature", "signature").substr(F.col("tree") * 2 * WIDTH + 1, F.lit(2 * depth))
     left = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     found = None
-    for depth in DEPTHS:
-        begin = F.col("tree") * 2 * WIDTH + 1
-        keyed = left.select("node", "tree", F.xxhash64("tree", signature.substr(begin, F.lit(2 * depth))).alias("region"))
-        sizes = keyed.groupBy("region").count().where("count > 1")
-        shared = stored(keyed.join(sizes, "region"), "regions")
-        last = depth == DEPTHS[-1]
-        # what still lies together at the last depth is almost equal; it splits by hash, with one document in every part
-        part = F.when(F.col("count") > REGION, F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / REGION)))
+    for depths in DEPTHS:
+        tried = [F.struct(F.lit(d).alias("depth"), F.xxhash64("tree", prefix(d)).alias("region")) for d in depths]
+        keyed = left.select("node", "tree", (F.explode(F.array(*tried)) if len(tried) > 1 else tried[0]).alias("at")).select("node", "tree", "at.*")
+        # a document alone at one depth is alone at all longer ones
+        sized = keyed.join(keyed.groupBy("region").count().where("count > 1"), "region")
+        if len(tried) > 1:
+            fitting = sized.where((F.col("count") <= REGION) | (F.col("depth") == depths[-1]))
+            sized = fitting.groupBy("node", "tree").agg(F.min(F.struct("depth", "region", "count")).alias("at")).select("node", "tree", "at.*")
+        shared = stored(sized, "regions")
         dense = shared.where(F.col("count") > REGION)
-        kept = shared.withColumn("region", F.xxhash64("region", part)) if last else shared.where(F.col("count") <= REGION)
-        found = kept.select("node", "region") if found is None else found.union(kept.select("node", "region"))
-        if last:
-            heads = dense.groupBy("region").agg(F.min("node").alias("node"), F.max("count").alias("count"))
-            each = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("count") / REGION) - 1)).alias("part")
-            found = found.union(heads.select("node", "region", each).select("node", F.xxhash64("region", "part"))).distinct()
-        if last or dense.isEmpty():
+        kept = shared.where(F.col("count") <= REGION).select("node", "region")
+        found = kept if found is None else found.union(kept)
+        if dense.isEmpty():
             return found
         left = dense.select("node", "tree").join(nodes.select("node", "signature"), "node")
+    # what still lies together at the last depth is almost equal; it splits by hash, with one document in every part
+    parts, part = F.ceil(F.col("count") / REGION), F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / REGION))
+    heads = dense.groupBy("region").agg(F.min("node").alias("node"), F.max("count").alias("count"))
+    others = heads.select("node", "region", part.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")).where("part != own")
+    split = dense.select("node", "region", part.alias("part")).union(others.select("node", "region", "part"))
+    return found.union(split.select("node", F.xxhash64("region", "part")))
 
 
 def likely_pairs(members: DataFrame, partners: int | None, similarity: float) -> DataFrame:
