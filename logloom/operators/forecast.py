@@ -1,7 +1,7 @@
 """Next-day hourly page-view forecast from the hourly history.
 
 The hourly series is small (one row per hour of the span), so the model is a
-seasonal one computed with ordinary aggregates over the hours of the recent days.
+seasonal one computed with ordinary aggregates over the hours of all earlier days.
 The last full UTC day of data is held out.
 """
 
@@ -28,26 +28,31 @@ def last_full_day(hourly: DataFrame):
     return F.date_sub(utc_day(last_hour + F.expr("INTERVAL 1 HOUR")), 1)
 
 
-def seasonal_forecast(hourly: DataFrame, lookback_days: int = 14) -> DataFrame:
+def seasonal_forecast(hourly: DataFrame, half_life_days: float = 14.0) -> DataFrame:
     """``hourly(hour_start, pv)`` -> ``(hour_start, predicted_pv)`` for the held-out day.
 
     For each hour of the day, the average of the median and the mean page views at that
-    hour over the ``lookback_days`` days before the held-out day, hours without requests
-    counting as 0 (the median resists bursts and incidents, the mean lowers the noise).  The hourly series
-    (one row per hour of the span) is checkpointed once, so the grid and the profile read
-    it rather than the raw records.
+    hour over all days from the first in the data to the one before the held-out day. A day's
+    weight halves every ``half_life_days``. Hours without requests count as 0 from the first hour of
+    the data on (the median resists bursts and incidents, the mean lowers the noise).  An hour of
+    the day that the history lacks is forecast as 0; an empty series gives no rows.  The hourly series (one
+    row per hour of the span) is checkpointed once, so the grid and the profile read it rather than the raw records.
     """
     hourly = hourly.checkpoint()
     held = last_full_day(hourly)
-    grid = hourly.sparkSession.range(lookback_days * 24).select(
-        F.date_sub(held, (F.floor(F.col("id") / 24) + 1).cast("int")).alias("day"),
-        F.pmod(F.col("id"), F.lit(24)).cast("int").alias("hod"),
-    )
-    hist = grid.join(_with_calendar(hourly).select("day", "hod", "pv"), ["day", "hod"], "left").fillna(0, ["pv"])
-    profile = hist.groupBy("hod").agg(((F.median("pv") + F.avg("pv")) / F.lit(2.0)).alias("typical"))
-    return profile.select(
-        F.timestamp_seconds(F.unix_date(held).cast("long") * F.lit(86400) + F.col("hod") * F.lit(3600)).alias("hour_start"),
-        F.col("typical").cast("double").alias("predicted_pv"),
+    first = hourly.select(F.min("hour_start").alias("first"))
+    held_start = F.timestamp_seconds(F.unix_date(held).cast("long") * F.lit(86400))
+    hours = F.sequence("first", held_start - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+    grid = _with_calendar(first.where(F.col("first") < held_start).select(F.explode(hours).alias("hour_start")))
+    # whole numbers, since the weighted median counts each value so many times
+    weight = F.greatest(F.lit(1), F.round(F.lit(1e6) * F.pow(F.lit(0.5), F.date_diff(held, F.col("day")) / F.lit(half_life_days)))).cast("long")
+    hist = grid.join(hourly, "hour_start", "left").fillna(0, ["pv"]).withColumn("weight", weight)
+    mean = F.sum(F.col("pv") * F.col("weight")) / F.sum("weight")
+    profile = hist.groupBy("hod").agg(((F.percentile("pv", F.lit(0.5), F.col("weight")) + mean) / F.lit(2.0)).alias("typical"))
+    day = hourly.sparkSession.range(24).select(F.col("id").cast("int").alias("hod"), held_start.alias("day_start")).where("day_start is not null")
+    return day.join(profile, "hod", "left").select(
+        F.timestamp_seconds(F.unix_seconds("day_start") + F.col("hod") * F.lit(3600)).alias("hour_start"),
+        F.coalesce(F.col("typical").cast("double"), F.lit(0.0)).alias("predicted_pv"),
     )
 
 
