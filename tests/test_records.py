@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from logloom.operators import applog, records, visits
+from logloom.plans import applog_jobs
 
 
 def test_tagged_split_kinds_and_reasons(spark):
@@ -121,3 +122,23 @@ def test_an_id_too_long_for_a_number_is_rejected(spark):
     lines = spark.createDataFrame([(1, f"{'9' * 30},n,4,c,5"), (2, "7,n,4,c,5")], "line_no long, line string")
     assert [(r["line_no"], r["reason"]) for r in profile_rejects(lines).collect()] == [(1, "bad_id")]
     assert [r["id"] for r in valid_profiles(lines).collect()] == [7]
+
+
+def test_every_delimited_line_is_accepted_or_rejected(spark):
+    rows = [(1, "1,ann,30,Rome,555"), (2, "2,bob,31,Oslo,"), (3, ""), (4, None), (5, ",,,,"), (6, ",,,,5,6")]
+    df = spark.createDataFrame(rows, "line_no long, line string")
+    rejects = records.delimited_rejects(df).collect()
+    assert sorted(tuple(r) for r in rejects) == [(n, "too_few_fields", line) for n, line in rows[1:5]]
+    assert sorted(r.line_no for r in records.delimited_to_json(df).collect()) == [1, 6]
+
+
+def test_log_rejects_and_preview(spark, scratch, capsys):
+    rows = [("a.log", 1, "[info]\tf\tDate:20240220000000"), ("a.log", 2, "[warn]\tg"), ("a.log", 3, ""), ("a.log", 4, None), ("b.log", 1, "[error]\tf\tx\ty")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").withColumn("arrived_ts", F.lit("2024-02-20 00:00:00").cast("timestamp"))
+    lines.write.parquet(f"{scratch}/app_log_lines.parquet")
+    rejects = applog_jobs.app_log_rejects(spark, scratch).collect()
+    assert sorted((r.file_name, r.line_no, r.reason, r.line) for r in rejects) == [("a.log", n, "too_few_fields", line) for _, n, line in rows[1:4]]
+    preview = applog_jobs.log_preview(spark, scratch, n=1).collect()
+    assert len(preview) == 1 and preview[0].log_level in ("[info]", "[error]")
+    assert "log_level" in capsys.readouterr().out
+    assert {r.log_level for r in applog_jobs.log_preview(spark, scratch, show=False).collect()} == {"[info]", "[error]"}
