@@ -2,9 +2,10 @@
 
 Each document's set of word shingles gets ``TREES * WIDTH`` MinHash values. A tree of the forest is an
 order of the documents by these values, beginning at its own place. Documents with a common prefix lie
-together in it: a region. Where a region holds too many, its prefix grows until it splits, so the depth
-follows the density. Neighbours in a region are compared by fingerprints of their signatures, and likely
-pairs are confirmed on the full shingle sets.
+together in it: a region. Where too many share a prefix, they are cut into overlapping regions along the
+tree's order, so each document meets those with which it has the longest prefixes in common. Neighbours in
+a region are compared by fingerprints of their signatures, and likely pairs are confirmed on the full
+shingle sets.
 
 Confirmed links are followed in rounds. The first confirms each document's likeliest partner; later ones
 take more partners, but only between groups that no link has joined yet, until none are left. So a
@@ -26,8 +27,10 @@ from logloom.llm.storage import stored
 from logloom.llm.text import column_blocks, shingle_sets
 
 TREES, WIDTH = 24, 10
-#: Lengths of the common prefix, those of a group tried in one pass, and the documents of a region beyond which it splits.
-DEPTHS, REGION = ((3,), (5, 8, 12), (18, 27, 40, 60, 90)), 256
+#: Length of the common prefix, and the documents that may share it before the tree's order cuts them into regions.
+DEPTH, REGION = 3, 256
+#: Rows of whole regions that are compared at a time.
+COMPARED = 2048
 #: MinHash values, one byte each, by which neighbours are compared, and how far below the wanted similarity their estimate may be.
 FINGERPRINT, MARGIN = 128, 0.12
 #: Partners of a document that each round confirms; the last round confirms all that are left.
@@ -66,34 +69,29 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def regions(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``region`` of every document that shares a region with another, for all trees.
+    """``node`` and ``region`` of every document that shares a prefix with another, for all trees.
 
-    In each tree a document's region is that of the shortest prefix which at most ``REGION`` documents share.
+    Up to ``REGION`` documents with a common prefix are one region. Larger groups are taken in the tree's order, where
+    each document shares a region with at least ``REGION`` documents before it and as many after it.
     """
-    prefix = lambda depth: F.concat("signature", "signature").substr(F.col("tree") * 2 * WIDTH + 1, F.lit(2 * depth))
-    left = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    found = None
-    for depths in DEPTHS:
-        tried = [F.struct(F.lit(d).alias("depth"), F.xxhash64("tree", prefix(d)).alias("region")) for d in depths]
-        keyed = left.select("node", "tree", (F.explode(F.array(*tried)) if len(tried) > 1 else tried[0]).alias("at")).select("node", "tree", "at.*")
-        # a document alone at one depth is alone at all longer ones
-        sized = keyed.join(keyed.groupBy("region").count().where("count > 1"), "region")
-        if len(tried) > 1:
-            fitting = sized.where((F.col("count") <= REGION) | (F.col("depth") == depths[-1]))
-            sized = fitting.groupBy("node", "tree").agg(F.min(F.struct("depth", "region", "count")).alias("at")).select("node", "tree", "at.*")
-        shared = stored(sized, "regions")
-        dense = shared.where(F.col("count") > REGION)
-        kept = shared.where(F.col("count") <= REGION).select("node", "region")
-        found = kept if found is None else found.union(kept)
-        if dense.isEmpty():
-            return found
-        left = dense.select("node", "tree").join(nodes.select("node", "signature"), "node")
-    # what still lies together at the last depth is almost equal; it splits by hash, with one document in every part
-    parts, part = F.ceil(F.col("count") / REGION), F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / REGION))
-    heads = dense.groupBy("region").agg(F.min("node").alias("node"), F.max("count").alias("count"))
-    others = heads.select("node", "region", part.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")).where("part != own")
-    split = dense.select("node", "region", part.alias("part")).union(others.select("node", "region", "part"))
-    return found.union(split.select("node", F.xxhash64("region", "part")))
+    turned = F.concat("signature", "signature").substr(F.col("tree") * 2 * WIDTH + 1, F.lit(2 * TREES * WIDTH))
+    rows = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    keyed = rows.select("node", "tree", F.xxhash64("tree", turned.substr(1, 2 * DEPTH)).alias("region"))
+    shared = stored(keyed.join(keyed.groupBy("region").count().where("count > 1"), "region"), "regions")
+    small = shared.where(F.col("count") <= REGION).select("node", "region")
+    dense = shared.where(F.col("count") > REGION).select("node", "tree")
+    if dense.isEmpty():
+        return small
+    placed = dense.join(nodes.select("node", "signature"), "node").select("node", "tree", turned.alias("turned"))
+    placed = placed.repartitionByRange("tree", "turned", "node").sortWithinPartitions("tree", "turned", "node")
+    # the id holds the partition above 33 bits, and the row's place there below
+    placed = stored(placed.select("node", F.monotonically_increasing_id().alias("id")), "tree-order")
+    placed = placed.select("node", F.shiftright("id", 33).alias("part"), F.col("id").bitwiseAND((1 << 33) - 1).alias("place"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
+    before = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    block = F.floor((F.col("place") + F.col("before")) / REGION)
+    cut = placed.join(F.broadcast(before), "part").select("node", F.explode(F.array(block, block + 1)).alias("block"))
+    return small.union(cut.select("node", F.xxhash64("block")))
 
 
 def likely_pairs(members: DataFrame, partners: int | None, similarity: float) -> DataFrame:
@@ -113,8 +111,10 @@ def likely_pairs(members: DataFrame, partners: int | None, similarity: float) ->
             # the last region may go on in the next batch
             end = len(region) if batch is None else int(np.searchsorted(region, region[-1]))
             rest = table.slice(end).to_batches()[0] if end < len(region) else None
-            if end:
-                yield from _compared(table.slice(0, end), similarity, partners)
+            starts = np.append(np.unique(region[:end], return_index=True)[1], end)
+            cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, end + COMPARED, COMPARED).clip(max=end))])
+            for first, last in zip(cuts, cuts[1:]):
+                yield from _compared(table.slice(first, last - first), similarity, partners)
 
     pairs = (
         members.repartition("region").sortWithinPartitions("region", "signature", "node")

@@ -75,6 +75,15 @@ def test_dense_regions_split_without_losing_links(spark, monkeypatch):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_looser_copies_join_a_large_group(spark):
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(200)]
+    copy = lambda serial, changed=(): " ".join(f"x{serial}" if k == 50 or k in changed else w for k, w in enumerate(words))
+    texts = [copy(k) for k in range(1000)] + [copy(k, [rng.randrange(60 + 40 * j, 95 + 40 * j) for j in range(3)]) for k in range(1000, 1040)]
+    found = near_duplicates.near_duplicates(table(spark, texts), words=4).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
+
+
 def test_quality_figures_match_a_plain_count(spark):
     texts = [None, "", "a", "x y\nx y\n\n \nx y", "a b c d e f a b c d e q", "# $a%b\n<é> ü|", " ".join("abcde" * 9), "l 1\r\nl 1\r\nl 1", "w " * 5000, "\n\nz\nz"]
     labels = spark.createDataFrame([(0, 1), (3, 0), (None, 1), (4, None)], "doc_id long, quality int")
