@@ -84,6 +84,14 @@ def test_looser_copies_join_a_large_group(spark):
     assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
 
 
+def test_a_low_estimate_does_not_hide_a_link(spark):
+    rng = random.Random(5548)  # the fingerprints of these texts agree in 68 percent, their sets in 82
+    words = [f"{rng.getrandbits(32):x}" for _ in range(203)]
+    texts = [" ".join(words), " ".join("other" if k in (20, 60, 100, 140, 180) else w for k, w in enumerate(words))]
+    found = near_duplicates.near_duplicates(table(spark, texts), words=4).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_quality_figures_match_a_plain_count(spark):
     texts = [None, "", "a", "x y\nx y\n\n \nx y", "a b c d e f a b c d e q", "# $a%b\n<é> ü|", " ".join("abcde" * 9), "l 1\r\nl 1\r\nl 1", "w " * 5000, "\n\nz\nz"]
     labels = spark.createDataFrame([(0, 1), (3, 0), (None, 1), (4, None)], "doc_id long, quality int")
