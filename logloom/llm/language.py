@@ -165,21 +165,25 @@ def train(docs: DataFrame, sample: int = SAMPLE, label: str = "lang") -> Model |
 
 
 def label_languages(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (mean probability of that language over words with letters) and ``words``.
+    """``docs`` with ``lang_pred``, ``score`` (mean probability of that language over words with letters), ``certainty`` and ``words``.
 
-    ``words`` lists each run of words of one language: ``lang`` and ``n``. A null text, or one without letters, is
-    ``und`` with score 0, as is every text without a model. Columns of the new names are replaced.
+    ``certainty`` is the mean over the same words of each one's likeliest language, so it is high for a clear text in
+    several languages too. ``words`` lists each run of words of one language: ``lang`` and ``n``. A null text, or one
+    without letters, is ``und`` with score and certainty 0, as is every text without a model. Columns of the new names
+    are replaced.
     """
 
-    @F.arrow_udf("struct<lang_pred:string,score:double,words:array<struct<lang:string,n:long>>>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,certainty:double,words:array<struct<lang:string,n:long>>>")
     def predict(text: pa.Array) -> pa.Array:
-        names, shares, runs = [], [], []
+        names, shares, certain, runs = [], [], [], []
         for part in column_blocks(text):
             if model is None:
-                names, shares, runs = names + [UNKNOWN] * len(part), shares + [0.0] * len(part), runs + [[]] * len(part)
+                names, runs = names + [UNKNOWN] * len(part), runs + [[]] * len(part)
+                shares, certain = shares + [0.0] * len(part), certain + [0.0] * len(part)
                 continue
             found, rows, letters = word_languages(part, model)
             sums = np.stack([np.bincount(rows[letters], p[letters], minlength=len(part)) for p in found.T], axis=1)
+            highest = np.bincount(rows[letters], found[letters].max(axis=1), minlength=len(part))
             total = np.bincount(rows[letters], minlength=len(part))
             best = found.argmax(axis=1)
             first = np.flatnonzero(np.concatenate([[True], (best[1:] != best[:-1]) | (rows[1:] != rows[:-1])])[: len(rows)])
@@ -192,24 +196,26 @@ def label_languages(docs: DataFrame, model: Model | None) -> DataFrame:
                 known = n > 0 and any(map(str.isalpha, part[i].as_py()))
                 names.append(model.languages[int(sums[i].argmax())] if known else UNKNOWN)
                 shares.append(min(1.0, float(sums[i].max()) / n) if known else 0.0)
+                certain.append(min(1.0, float(highest[i]) / n) if known else 0.0)
             runs += own
         kind = pa.list_(pa.struct([("lang", pa.string()), ("n", pa.int64())]))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array(runs, kind)], names=["lang_pred", "score", "words"])
+        columns = [pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array(certain, pa.float64()), pa.array(runs, kind)]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "certainty", "words"])
 
-    docs = docs.drop("lang_pred", "score", "words")
+    docs = docs.drop("lang_pred", "score", "certainty", "words")
     predict = predict.asNondeterministic()  # else a filter on the result runs it a second time
     return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")
 
 
 def keep_known_languages(docs: DataFrame, least: float = 0.4) -> DataFrame:
-    """``docs`` with ``lang`` as predicted, without texts that have no letters or no language of at least this score.
+    """``docs`` with ``lang`` as predicted, without texts that have no letters or whose words are less certain than this.
 
-    The model learns from the labels in ``lang``. Without any, all rows stay as they are.
+    A text in several languages stays, with the one that has the largest share. The model learns from the labels in ``lang``. Without any, all rows stay as they are.
     """
     if (model := train(docs)) is None:
         return docs
     found = label_languages(docs.select(F.struct("*").alias("_row"), "text"), model)
-    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= least))
     return kept.withColumn("_row", F.col("_row").withField("lang", F.col("lang_pred"))).select("_row.*")
 
 

@@ -136,6 +136,17 @@ def test_languages_on_held_out_and_mixed_texts(spark):
     assert language.keep_known_languages(docs.limit(0)).count() == 0
 
 
+def test_clear_texts_in_several_languages_stay(spark):
+    rng = random.Random(6)
+    speak = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(n))
+    kinds = {"xa": "aeiklm", "xb": "oustrn", "xc": "éüöñgd"}
+    names = [name for name in kinds for _ in range(30)]
+    texts = [speak(kinds[name], 60) for name in names]
+    mixed, strange = " ".join(speak(letters, 50) for letters in kinds.values()), "vvv"
+    kept = language.keep_known_languages(table(spark, texts + [mixed, strange], names + [None, None]))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(91))
+
+
 def test_blocked_messages_equal_a_plain_forward_pass():
     rng = np.random.default_rng(1)
     counts = np.array([1, 70, 0, 33, 32, 5])
