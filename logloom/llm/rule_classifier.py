@@ -98,19 +98,24 @@ def fit_rules(spark: SparkSession, statistics: np.ndarray, good: np.ndarray) ->
     if good.all() or not good.any():
         return base, []
 
-    def examples(x: np.ndarray) -> DataFrame:
-        table = pa.table({"x": pa.array(list(x.astype(np.float64)), pa.list_(pa.float64())), "label": good.astype(np.float64)})
-        return spark.createDataFrame(table).select(array_to_vector("x").alias("x"), "label").coalesce(1)
+    def examples(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> DataFrame:
+        flat = pa.array(np.ascontiguousarray(x, dtype=np.float64).ravel())
+        rows = pa.FixedSizeListArray.from_arrays(flat, x.shape[1]).cast(pa.list_(pa.float64()))
+        table = pa.table({"x": rows, "label": label.astype(np.float64), "weight": weight.astype(np.float64)})
+        return spark.createDataFrame(table).select(array_to_vector("x").alias("x"), "label", "weight").coalesce(1)
 
     forest = RandomForestClassifier(featuresCol="x", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=5, featureSubsetStrategy="onethird", seed=1)
-    rules = sorted(tree_rules(forest.fit(examples(statistics)).toDebugString))
+    rules = sorted(tree_rules(forest.fit(examples(statistics, good, np.ones(len(good)))).toDebugString), key=lambda r: (len(r), r))
     if not rules:  # no statistic tells the documents apart
         return base, []
     compare = lambda place, above, threshold: (statistics[:, place] > threshold) == above
     matches = np.stack([np.logical_and.reduce([compare(*c) for c in rule]) for rule in rules], axis=1)
-    lasso = LogisticRegression(featuresCol="x", elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=40)
-    fitted = lasso.fit(examples(matches))
-    return float(fitted.intercept), [(float(w), rule) for w, rule in zip(fitted.coefficients.toArray(), rules) if w]
+    _, first = np.unique(matches, axis=1, return_index=True)  # of rules that match the same documents, the shortest
+    first.sort()
+    alike, number = np.unique(np.column_stack([matches[:, first], good]), axis=0, return_counts=True)
+    lasso = LogisticRegression(featuresCol="x", weightCol="weight", elasticNetParam=1.0, regParam=PENALTY, standardization=False)
+    fitted = lasso.fit(examples(alike[:, :-1], alike[:, -1], number))
+    return float(fitted.intercept), [(float(w), rules[k]) for w, k in zip(fitted.coefficients.toArray(), first) if w]
 
 
 def probability(base: float, rules: list[tuple[float, Rule]], statistics: Column) -> Column:
