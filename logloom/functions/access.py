@@ -8,7 +8,7 @@ with single spaces between the first six fields, one space before the bracket, o
 more spaces between the quoted fields, ``bytes`` a number or ``-`` and the request made
 of exactly three space-separated parts.  The whole match is evaluated by one anchored
 pattern; the groups are then cut apart with a single ``regexp_replace`` + ``split`` so
-each row runs the regex engine twice instead of once per field (``access_groups``).
+each row runs the regex engine twice instead of once per field (``matched_access_groups``).
 """
 
 from __future__ import annotations
@@ -58,22 +58,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def access_groups(text: Column | str) -> Column:
-    """``array<string>`` of the 20 capture groups of a full access-line match, or null.
+def matched_access_groups(text: Column | str) -> Column:
+    """``array<string>`` of the 20 groups of a value known to match ``ACCESS_LINE_PATTERN`` (one regex run).
 
-    Runs the regex twice per row (one match test, one replace).  The groups are joined
-    with the two characters space and double quote, which no group can contain: the
-    first six fields hold no space, the time parts are digits and letters, and the
-    request parts and quoted fields hold no double quote.  So the split is exact.
+    The groups are joined with a space and a double quote, which no group can contain in a row: the first six fields hold
+    no space, the time parts are digits and letters, and the request parts and quoted fields hold no double quote.
     """
-    text = _col(text)
-    replacement = _GROUP_SEP.join(f"${i}" for i in range(1, ACCESS_GROUPS + 1))
-    groups = F.split(F.regexp_replace(text, ACCESS_LINE_PATTERN, replacement), _GROUP_SEP, -1)
-    return F.when(text.rlike(ACCESS_LINE_PATTERN), groups)
-
-
-def matched_access_groups(text: Column | str) -> Column:
-    """The 20 groups of a value already known to match ``ACCESS_LINE_PATTERN`` (one regex run)."""
     replacement = _GROUP_SEP.join(f"${i}" for i in range(1, ACCESS_GROUPS + 1))
     return F.split(F.regexp_replace(_col(text), ACCESS_LINE_PATTERN, replacement), _GROUP_SEP, -1)
 

@@ -88,14 +88,6 @@ def access_rejects(records: DataFrame, value_col: str = "value", keep: tuple[str
     return records.where(~_parses(value_col)).select("rec_id", reason.alias("reason"), v.alias("value"), *keep)
 
 
-def split_access(records: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """One pass, two outputs: ``(normalised, rejects)`` sharing the same parse.
-
-    Callers that write both (a stream's ``foreachBatch``) persist ``records`` first.
-    """
-    return normalize_access(records, keep=keep, value_col=value_col), access_rejects(records, value_col)
-
-
 def field_texts(norm: DataFrame) -> list[Column]:
     """The 13 fields as text: decimal or plain text, a null written as ``-``."""
     return [F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in ACCESS_FIELDS]

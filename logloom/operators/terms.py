@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,6 +185,43 @@ def snapshot_matches(segmented: DataFrame, watch_terms: DataFrame, refresh_secon
     )
 
 
+def loaded_list_matches(segmented: DataFrame, watch_terms: DataFrame, started: Column, batch_seconds: int = 3,
+                        refresh_seconds: int = 300) -> DataFrame:
+    """Match each message against the list that a job running since ``started`` had loaded when its batch ended.
+
+    Batches end every ``batch_seconds`` of ``arrived_ts``, also empty ones. The list is loaded at the end of the batch that
+    holds ``started``, and again at the first batch end over ``refresh_seconds`` after the last load. Returns
+    ``msg_id, word, loaded_ts``.
+    """
+    every = (refresh_seconds // batch_seconds + 1) * batch_seconds
+    end = lambda ts: F.unix_seconds(floor_ts(ts, batch_seconds)) + batch_seconds
+    first = end(started)
+    loaded = F.timestamp_seconds(first + F.floor((end(F.col("arrived_ts")) - first) / every) * every)
+    found = segmented.select("msg_id", loaded.alias("loaded_ts"), F.explode(F.array_distinct("terms")).alias("word"))
+    listed = (F.col("valid_from") <= F.col("loaded_ts")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("loaded_ts")))
+    return found.join(watch_terms.select("word", "valid_from", "valid_to"), "word").where(listed).select("msg_id", "word", "loaded_ts").distinct()
+
+
+def emerging_terms(segmented: DataFrame, watch_terms: DataFrame, first_day: Column, top: int = 20) -> DataFrame:
+    """The terms of each day whose number of senders rose most against the week before and that weren't listed that day.
+
+    ``segmented`` has ``user_key``, ``sent_ts`` and ``terms``. Terms of one character or without a letter don't count. Days in
+    the first week after ``first_day`` have no full week before them and are left out.
+    """
+    used = segmented.select(utc_day("sent_ts").alias("day"), "user_key", F.explode(F.array_distinct("terms")).alias("term"))
+    used = used.where((F.char_length("term") > 1) & F.col("term").rlike(r"\p{L}")).distinct()
+    week = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-7, -1)  # one row for each day of a term
+    users = used.groupBy("day", "term").agg(F.count("*").alias("users"))
+    users = users.withColumn("prev_users", F.coalesce(F.sum("users").over(week), F.lit(0))).where(F.date_diff("day", first_day) >= 7)
+    day_start = F.col("day").cast("timestamp")
+    listed = (F.col("term") == F.col("word")) & (F.col("valid_from") < day_start + F.expr("interval 1 day")) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > day_start))
+    rise = 7 * (F.col("users") + 1) / (F.col("prev_users") + 7)
+    fresh = users.join(watch_terms.select("word", "valid_from", "valid_to"), listed, "left_anti").withColumn("rise", rise)
+    best = Window.partitionBy("day").orderBy(F.desc("rise"), F.desc("users"), "term")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("day", "rank", "term", "users", "prev_users", "rise")
+
+
 def trending(daily: DataFrame, min_count: int = 20, ratio: float = 3.0) -> DataFrame:
     """Days where a word's count is at least ``min_count`` and ``ratio`` times the day before."""
     prev = daily.select(F.date_add("day", 1).alias("day"), "word", F.col("count").alias("prev_count"))

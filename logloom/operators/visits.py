@@ -4,7 +4,7 @@ page paths and the schemaless ``extra`` field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_day
@@ -121,3 +121,59 @@ def typed_docs(visits: DataFrame) -> DataFrame:
         bike_id.alias("bike_id"), ver.alias("ver"), net.alias("net"), battery.alias("battery"),
         coupon.alias("coupon_code"), parse_ok.alias("parse_ok"),
     )
+
+
+#: Pages that lead from opening the app to a trip, in order.
+RIDE_PAGES = ["pages/index/index", "pages/map/map", "pages/unlock/unlock", "pages/trip/detail"]
+
+
+def named_visits(visits: DataFrame) -> DataFrame:
+    """Documents of a known visitor, with their UTC ``day``."""
+    return visits.where(F.col("openid") != F.lit("")).withColumn("day", utc_day("visit_ts"))
+
+
+def ride_funnel(visits: DataFrame, pages: list[str] | None = None) -> DataFrame:
+    """Per day and step, the visitors that opened the first pages one after the other, at rising times.
+
+    The earliest way through the steps is enough: a visitor's time at a step is the first visit of its page after
+    their time at the step before. Each step is a minimum per visitor and day, so no list of visits is collected.
+    """
+    pages = pages or RIDE_PAGES
+    rows = named_visits(visits).select("day", "openid", "page", "visit_ts")
+    reached = rows.where(F.col("page") == pages[0]).groupBy("day", "openid").agg(F.min("visit_ts").alias("at"))
+    counts = []
+    for step, page in enumerate(pages, 1):
+        if step > 1:
+            later = rows.where(F.col("page") == page).join(reached, ["day", "openid"]).where(F.col("visit_ts") > F.col("at"))
+            reached = later.groupBy("day", "openid").agg(F.min("visit_ts").alias("at"))
+        counts.append(reached.groupBy("day").agg(F.count("*").alias("visitors")).withColumn("step", F.lit(step)))
+    found = counts[0]
+    for more in counts[1:]:
+        found = found.unionByName(more)
+    named = F.explode(F.array(*[F.struct(F.lit(k).alias("step"), F.lit(p).alias("page")) for k, p in enumerate(pages, 1)]))
+    steps = rows.select("day").distinct().select("day", named.alias("s")).select("day", "s.*")
+    return steps.join(found, ["day", "step"], "left").select("day", "step", "page", F.coalesce("visitors", F.lit(0)).alias("visitors"))
+
+
+def retention(visits: DataFrame) -> DataFrame:
+    """Per first day of visitors and later day: how many of them have a visit that day, and their share."""
+    active = named_visits(visits).select("openid", "day").distinct()
+    first = Window.partitionBy("openid")  # one row for each of a visitor's days
+    found = active.withColumn("cohort_day", F.min("day").over(first)).groupBy("cohort_day", "day").agg(F.count("*").alias("visitors"))
+    size = F.max(F.when(F.col("day") == F.col("cohort_day"), F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return found.withColumn("cohort_size", size).select(
+        "cohort_day", F.date_diff("day", "cohort_day").alias("days_after"), "visitors", "cohort_size",
+        (F.col("visitors") / F.col("cohort_size")).alias("share"),
+    )
+
+
+def visitor_profiles(visits: DataFrame) -> DataFrame:
+    """One row per visitor: documents, first and last time, last page, and last usable position (a stream or a table)."""
+    lat, lng = F.col("lat"), F.col("lng")
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    usable = finite(lat) & finite(lng) & ~((lat == 0) & (lng == 0))
+    order = F.struct("visit_ts", "_id")
+    return visits.where(F.col("openid") != F.lit("")).groupBy("openid").agg(
+        F.count("*").alias("visits"), F.min("visit_ts").alias("first_ts"), F.max("visit_ts").alias("last_ts"),
+        F.max_by("page", order).alias("last_page"), F.max_by(F.struct("lat", "lng"), F.when(usable, order)).alias("place"),
+    ).select("openid", "visits", "first_ts", "last_ts", "last_page", "place.lat", "place.lng")

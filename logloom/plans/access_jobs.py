@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import utc_day
 from logloom.operators import access as acc
-from logloom.operators import forecast, sequences, sketches, traffic
+from logloom.operators import audience, forecast, incidents, sequences, sketches, traffic
 from logloom.operators.graph import pagerank
 from logloom.sources.tables import read_table
 
@@ -228,3 +228,18 @@ def access_rejects_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined access records per arrival day and reason, to watch producer health."""
     rejects = acc.access_rejects(_records(spark, data_dir), keep=("ingest_ts",))
     return rejects.groupBy(utc_day("ingest_ts").alias("day"), "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
+def server_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every server incident with the application errors logged meanwhile."""
+    return incidents.incident_report(normalized(spark, data_dir, keep=[]), read_table(spark, data_dir, "app_log_lines"))
+
+
+def site_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach, new clients, visits, bounces and failures of every day."""
+    return audience.daily_report(normalized(spark, data_dir))
+
+
+def referral_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts credited to the outside site that brought the client."""
+    return audience.referral_conversions(normalized(spark, data_dir), SITE_HOST)

@@ -53,6 +53,10 @@ JOBS: dict[str, Job] = {
     "ip_first_last_seen": stream_jobs.ip_first_last_seen,
     "access_hourly_rollup_upsert": stream_jobs.access_hourly_rollup_upsert,
     "access_partitioned_store": stream_jobs.access_partitioned_store,
+    "access_security_alerts": stream_jobs.access_security_alerts,
+    "server_incident_report": access_jobs.server_incident_report,
+    "site_daily_report": access_jobs.site_daily_report,
+    "referral_conversions": access_jobs.referral_conversions,
     # application logs
     "app_log_parse": applog_jobs.app_log_parse,
     "app_log_rejects": applog_jobs.app_log_rejects,
@@ -63,6 +67,7 @@ JOBS: dict[str, Job] = {
     "log_arrival_lag": applog_jobs.log_arrival_lag,
     "log_error_bursts": applog_jobs.log_error_bursts,
     "log_monitor": stream_jobs.log_monitor,
+    "log_monitor_archive_ids": stream_jobs.log_monitor_archive_ids,
     "log_level_running": stream_jobs.log_level_running,
     # feed lines and messages
     "batch_word_count": stream_jobs.batch_word_count,
@@ -86,6 +91,11 @@ JOBS: dict[str, Job] = {
     "term_user_reach": text_jobs.term_user_reach,
     "comment_duplicates": text_jobs.comment_duplicates,
     "comment_user_daily": text_jobs.comment_user_daily,
+    "comment_sender_groups": text_jobs.comment_sender_groups,
+    "comment_word_discovery": text_jobs.comment_word_discovery,
+    "comment_topics": text_jobs.comment_topics,
+    "comment_emerging_terms": text_jobs.comment_emerging_terms,
+    "term_dictionary_refresh_processing_time": stream_jobs.term_dictionary_refresh_processing_time,
     # visit documents
     "visit_pv_uv": record_jobs.visit_pv_uv,
     "visit_uv_with_anonymous": record_jobs.visit_uv_with_anonymous,
@@ -96,6 +106,9 @@ JOBS: dict[str, Job] = {
     "visit_page_paths": record_jobs.visit_page_paths,
     "visit_docs_typed": record_jobs.visit_docs_typed,
     "visitor_behaviour_prediction": record_jobs.visitor_behaviour_prediction,
+    "visit_ride_funnel": record_jobs.visit_ride_funnel,
+    "visitor_retention": record_jobs.visitor_retention,
+    "visitor_profile_publish": stream_jobs.visitor_profile_publish,
     # tagged records and member profiles
     "tagged_publish": record_jobs.tagged_publish,
     "tagged_split": record_jobs.tagged_split,

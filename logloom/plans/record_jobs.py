@@ -162,3 +162,13 @@ def visitor_behaviour_prediction(spark: SparkSession, data_dir: str) -> DataFram
         scored = predict_return(history, last_day).select(F.lit(kind).alias("entity_type"), "*")
         out = scored if out is None else out.unionByName(scored)
     return out
+
+
+def visit_ride_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per day that get from opening the app through map and unlocking to a trip."""
+    return visits.ride_funnel(read_table(spark, data_dir, "visit_docs"))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new visitors come back on each later day."""
+    return visits.retention(read_table(spark, data_dir, "visit_docs"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators import sketches, terms, words
+from logloom.functions.times import utc_day
+from logloom.operators import discovery, senders, sketches, terms, topics, words
 from logloom.sources.tables import read_table
 
 
@@ -132,3 +133,28 @@ def comment_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, empty messages and characters per sender and day."""
     return terms.user_daily(read_table(spark, data_dir, "comments"))
+
+
+def comment_sender_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who post the same texts, directly or through others."""
+    return senders.sender_groups(read_table(spark, data_dir, "comments"))
+
+
+def comment_word_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings that are used like words, with whether the lexicon has them."""
+    words = read_table(spark, data_dir, "lexicon").select("word", F.lit(True).alias("known")).distinct()
+    found = discovery.discover_words(_messages(spark, data_dir))
+    return found.join(words, "word", "left").select(
+        "word", "occurrences", "cohesion", "freedom", F.coalesce("known", F.lit(False)).alias("in_lexicon"))
+
+
+def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics of messages, with their messages per day."""
+    return topics.daily_topics(_segmented(spark, data_dir, ["msg_id", "sent_ts"]))
+
+
+def comment_emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that suddenly spread among senders and aren't on the watch list."""
+    first_day = read_table(spark, data_dir, "comments").agg(F.min(utc_day("sent_ts"))).first()[0]
+    seg = _segmented_copies(spark, data_dir, ["user_key", "sent_ts"])  # copies add no sender
+    return terms.emerging_terms(seg, read_table(spark, data_dir, "watch_terms"), F.lit(first_day))

@@ -1,17 +1,7 @@
-"""Replay-safe stores written from ``foreachBatch``, keyed by batch id.
+"""Tables that a stream adds to, with one partition for each micro-batch.
 
-A stream's ``foreachBatch`` runs at least once per batch id: after a failure the same
-batch id is delivered again with the same rows.  ``BatchStore`` writes each batch's
-rows into their own ``batch_id=N`` folder with overwrite, so a replay replaces the
-batch instead of adding to it, and the set of folders is the ledger of merged batches.
-Readers fold the folders with an ordinary aggregate:
-
-- ``read_sum``: additive totals (sum of per-batch deltas per key), order-free.
-- ``read_latest``: last-writer-wins per key (for emitted running totals).
-- ``read_fold``: any caller-given commutative, idempotent merge (min/max/any).
-
-``compact`` folds all current batches into one snapshot and records the highest batch
-id it holds, so reads stay cheap for long-running streams.
+A stream delivers a batch again after a failure, under the same id and with the same rows. Writing a batch replaces
+its partition, so a repeated batch changes nothing. What a table holds is an ordinary aggregate over all partitions.
 """
 
 from __future__ import annotations
@@ -25,242 +15,41 @@ from pyspark.sql import types as T
 BATCH_COL = "batch_id"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
-def _encode_ids(ids: list[int]) -> str:
-    """Batch ids as ranges, ``0-99 150-199``: a long stream's ledger stays a short line."""
-    out, start, prev = [], None, None
-    for i in sorted(set(ids)):
-        if start is None:
-            start = prev = i
-        elif i == prev + 1:
-            prev = i
-        else:
-            out.append(f"{start}-{prev}")
-            start = prev = i
-    if start is not None:
-        out.append(f"{start}-{prev}")
-    return " ".join(out)
-
-
-def _decode_ids(text: str) -> list[int]:
-    ids: list[int] = []
-    for part in text.split():
-        a, _, b = part.partition("-")
-        ids.extend(range(int(a), int(b or a) + 1))
-    return ids
+    """Names of the folders in ``path``, on any file system that Spark reads; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory()] if files.exists(folder) else []
 
 
 class BatchStore:
-    """A table folder of per-batch deltas with a batch-id ledger.
-
-    With ``merge`` ("sum" or "latest"), ``keys`` and ``values`` set, the store compacts
-    itself every ``compact_every`` batches, folding the deltas into the snapshot with the
-    same rule its readers use.  Batches already folded into the snapshot are ignored if
-    they are delivered again.
-    """
+    """The table in folder ``path``. ``schema`` is that of its rows, so that an empty table reads as one."""
 
-    def __init__(self, spark: SparkSession, path: str, merge: str | None = None, keys: list[str] | None = None,
-                 values: list[str] | None = None, compact_every: int = 100, schema=None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema  # row schema, so an empty store still reads as an empty table
-        self.merge, self.keys, self.values = merge, keys, values
-        self.compact_every = compact_every
-
-    @property
-    def deltas(self) -> str:
-        return f"{self.path}/deltas"
-
-    @property
-    def snapshot(self) -> str | None:
-        """The newest published snapshot. A snapshot is published by its list of batches, which is renamed into place last."""
-        numbers = sorted((int(n) for n in list_dirs(self.spark, f"{self.path}/snapshots")), reverse=True)
-        folders = (f"{self.path}/snapshots/{n}" for n in numbers)
-        return next((f for f in folders if path_exists(self.spark, f"{f}/_batches")), None)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows; writing the same batch again replaces it.
-
-        Write errors propagate, so the stream fails and the batch is retried.
-        """
-        if batch_id in set(self.compacted_ids()):
-            return  # already folded into the snapshot
-        df.write.mode("overwrite").parquet(f"{self.deltas}/{BATCH_COL}={int(batch_id)}")
-        if self.merge and self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(self._fold)
-
-    def _fold(self, df: DataFrame) -> DataFrame:
-        last = F.max(BATCH_COL).alias(BATCH_COL)
-        if self.merge == "sum":
-            return df.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values], last)
-        if self.merge == "latest":
-            latest = F.max_by(F.struct(*self.values), F.col(BATCH_COL))
-            return df.groupBy(*self.keys).agg(latest.alias("_v"), last).select(
-                *self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values], BATCH_COL)
-        raise ValueError(f"unknown merge {self.merge!r}")
-
-    def batch_ids(self) -> list[int]:
-        ids = set()
-        for name in list_dirs(self.spark, self.deltas):
-            if name.startswith(f"{BATCH_COL}=") and path_exists(self.spark, f"{self.deltas}/{name}/_SUCCESS"):
-                ids.add(int(name.split("=", 1)[1]))
-        return sorted(ids | set(self.compacted_ids()))
-
-    def compacted_ids(self) -> list[int]:
-        snapshot = self.snapshot
-        text = read_text(self.spark, f"{snapshot}/_batches") if snapshot else None
-        return _decode_ids(text) if text else []
-
-    def _delta_frame(self) -> DataFrame | None:
-        done = set(self.compacted_ids())
-        folders = [
-            f"{self.deltas}/{BATCH_COL}={b}" for b in self.batch_ids()
-            if b not in done and path_exists(self.spark, f"{self.deltas}/{BATCH_COL}={b}")
-        ]
-        if not folders:
-            return None
-        return self.spark.read.option("basePath", self.deltas).parquet(*folders)
+        """Put a batch's rows in their partition. Errors go to the stream, which delivers the batch again."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
 
     def frame(self) -> DataFrame:
-        """All rows: the snapshot (if any) plus later batches, with ``batch_id``."""
-        parts = []
-        if self.compacted_ids():
-            parts.append(self.spark.read.parquet(f"{self.snapshot}/data"))
-        delta = self._delta_frame()
-        if delta is not None:
-            parts.append(delta)
-        if not parts:
-            if self.schema is None:
-                raise ValueError(f"store {self.path} holds no batches yet")
-            fields = [f for f in self.schema.fields if f.name != BATCH_COL] + [T.StructField(BATCH_COL, T.LongType())]
-            return self.spark.createDataFrame([], T.StructType(fields))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p, allowMissingColumns=True)
-        return out
+        """All rows, with ``batch_id``."""
+        if any(name.startswith(f"{BATCH_COL}=") for name in list_dirs(self.spark, self.path)):
+            rows = self.spark.read.parquet(self.path)
+            return rows.withColumn(BATCH_COL, F.col(BATCH_COL).cast("long"))
+        if self.schema is None:
+            raise ValueError(f"table {self.path} holds no batches yet")
+        return self.spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType())]))
 
     def read_sum(self, keys: list[str], values: list[str]) -> DataFrame:
-        df = self.frame()
-        return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+        """Totals per key."""
+        return self.read_fold(keys, lambda: [F.sum(v).cast("long").alias(v) for v in values])
 
     def read_latest(self, keys: list[str], values: list[str]) -> DataFrame:
-        df = self.frame()
-        latest = F.max_by(F.struct(*values), F.col(BATCH_COL))
-        return df.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        """Per key the values of its last batch."""
+        last = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("last")
+        return self.read_fold(keys, lambda: [last]).select(*keys, *[F.col(f"last.{v}").alias(v) for v in values])
 
     def read_fold(self, keys: list[str], merge: Callable[[], list[Column]]) -> DataFrame:
+        """The aggregates of ``merge`` per key."""
         return self.frame().groupBy(*keys).agg(*merge())
-
-    def compact(self, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold every current batch into a new snapshot; ``fold`` maps rows to merged rows
-        (it must keep ``batch_id`` as the greatest batch id folded into each row)."""
-        ids = self.batch_ids()
-        if not ids:
-            return
-        merged = fold(self.frame())
-        # A new folder each time: a crash before the rename leaves the live snapshot and all deltas as they were.
-        number = max((int(n) for n in list_dirs(self.spark, f"{self.path}/snapshots")), default=-1) + 1
-        folder = f"{self.path}/snapshots/{number}"
-        merged.write.parquet(f"{folder}/data")
-        write_text(self.spark, f"{folder}/_unpublished", _encode_ids(ids))
-        rename(self.spark, f"{folder}/_unpublished", f"{folder}/_batches")
-        # Folded deltas move out of the live folder (kept, not deleted), so listing stays short.
-        for name in list_dirs(self.spark, self.deltas):
-            if name.startswith(f"{BATCH_COL}=") and int(name.split("=", 1)[1]) in set(ids):
-                if not path_exists(self.spark, f"{self.path}/folded"):
-                    _mkdirs(self.spark, f"{self.path}/folded")
-                rename(self.spark, f"{self.deltas}/{name}", f"{self.path}/folded/{name}")
-
-
-class KeyValueTable:
-    """A key-value table overwritten per batch (stand-in for a key-value server).
-
-    ``publish`` is idempotent per batch id; ``read`` returns the value written by the
-    highest batch id for each key.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = BatchStore(spark, path, "latest", ["key"], ["value"], schema=T.StructType().add("key", "string").add("value", "string"))
-
-    def publish(self, pairs: DataFrame, batch_id: int) -> None:
-        self.store.write(pairs.select(F.col("key").cast("string"), F.col("value").cast("string")), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.store.read_latest(["key"], ["value"])
-
-
-def publish_partitions(pairs: DataFrame, make_client: Callable[[], object]) -> None:
-    """Write ``(key, value)`` rows with one caller-made client per partition.
-
-    The client needs a ``set(key, value)`` method and may have ``close()``; this is how a
-    stream's batch reaches a live key-value server.
-    """
-
-    def write(rows):
-        client = make_client()
-        try:
-            for r in rows:
-                client.set(r["key"], r["value"])
-        finally:
-            close = getattr(client, "close", None)
-            if close:
-                close()
-
-    pairs.select("key", "value").foreachPartition(write)

@@ -45,6 +45,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("body", T.StringType()),
         T.StructField("sent_ts", T.TimestampType()),
     ]),
+    "comment_arrivals": T.StructType([
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("arrived_ts", T.TimestampType()),
+    ]),
     "watch_terms": T.StructType([
         T.StructField("term_id", T.LongType()),
         T.StructField("word", T.StringType()),

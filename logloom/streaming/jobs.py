@@ -11,17 +11,22 @@ read back as a DataFrame.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logloom.functions.times import month_key, utc_day, utc_day_of_millis
 from logloom.operators import access as acc
-from logloom.operators import applog, records, terms, traffic, words
+from logloom.operators import applog, records, terms, traffic, visits, words
 from logloom.session import run_folder
-from logloom.sinks.store import BatchStore, KeyValueTable, list_dirs
+from logloom.sinks.live import ClientFactory, FolderTarget, write_live
+from logloom.sinks.store import BatchStore, list_dirs
 from logloom.sources.tables import read_table, stream_table
+from logloom.streaming import alerts
+from logloom.streaming.dictionary import RefreshingTable
 from logloom.streaming.runner import dropped_by_watermark, prefer_rocksdb, preview, run_available
 
 PV_KEY = "accesslog_analysis_total_pv"
@@ -41,7 +46,7 @@ def _add_up_batches(spark: SparkSession, stream: DataFrame, count: Callable[[Dat
 
     Counts need no state and no watermark, so a row counts however late it arrives.
     """
-    store = BatchStore(spark, f"{root}/store", "sum", keys, ["count"], schema=count(stream).schema)
+    store = BatchStore(spark, f"{root}/store", schema=count(stream).schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = count(batch).persist()
@@ -72,7 +77,7 @@ def running_word_count(spark: SparkSession, data_dir: str, root: str | None = No
     root = _root(spark, "running_word_count", root)
     prefer_rocksdb(spark)
     totals = words.word_totals(stream_table(spark, data_dir, "news_lines"))
-    store = BatchStore(spark, f"{root}/store", "latest", ["word"], ["count"], schema=totals.schema)
+    store = BatchStore(spark, f"{root}/store", schema=totals.schema)
     run_available(
         totals.writeStream.outputMode("complete").foreachBatch(lambda b, i: store.write(b, i)),
         f"{root}/checkpoint",
@@ -188,7 +193,7 @@ def access_line_running(spark: SparkSession, data_dir: str, root: str | None = N
     counts = recs.where(F.col("value").isNotNull()).groupBy(F.col("value").alias("line")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    store = BatchStore(spark, f"{root}/store", "latest", ["line"], ["count"], schema=counts.schema)
+    store = BatchStore(spark, f"{root}/store", schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["line"], ["count"])
@@ -198,15 +203,41 @@ def pv_running_publish(spark: SparkSession, data_dir: str, root: str | None = No
                        processing_time: str | None = None) -> DataFrame:
     """Running page-view total, published as one key-value pair after each batch."""
     root = _root(spark, "pv_running_publish", root)
-    total = stream_table(spark, data_dir, "access_records").agg(F.count(F.lit(1)).alias("pv"))
-    kv = KeyValueTable(spark, f"{root}/kv")
+    total = stream_table(spark, data_dir, "access_records").agg(F.count("*").cast("string").alias("value"))
+    pairs = total.select(F.lit(key).alias("key"), "value")
+    target = FolderTarget(spark, f"{root}/kv", pairs.schema, "key")
+    run_available(
+        pairs.writeStream.outputMode("complete").foreachBatch(lambda b, i: write_live(b, i, target.client(), target.commit)),
+        f"{root}/checkpoint", processing_time=processing_time)
+    return target.read()
+
+
+def access_security_alerts(spark: SparkSession, data_dir: str, root: str | None = None, min_requests: int = alerts.MIN_REQUESTS,
+                           source: DataFrame | None = None, publish: Callable[[DataFrame], None] | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Client addresses that keep sending refused or misdirected requests, one row for each episode.
+
+    Every batch hands its new and changed alerts to ``publish`` as ``key`` and ``value`` rows, such as
+    ``lambda rows: write_topic(rows, servers, topic)``. A repeated batch publishes the same rows again. ``source`` is any
+    stream of access records, in place of the table.
+    """
+    root = _root(spark, "access_security_alerts", root)
+    recs = source if source is not None else stream_table(spark, data_dir, "access_records", max_files_per_trigger)
+    prefer_rocksdb(spark)
+    changes = alerts.alert_changes(alerts.suspicious_requests(acc.normalize_access(recs, keep=[])), min_requests)
+    store = BatchStore(spark, f"{root}/alerts", schema=changes.schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kv.publish(batch.select(F.lit(key).alias("key"), F.col("pv").cast("string").alias("value")), batch_id)
+        batch = batch.persist()
+        try:
+            store.write(batch, batch_id)
+            if publish:
+                publish(alerts.alert_messages(batch))
+        finally:
+            batch.unpersist()
 
-    run_available(total.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/checkpoint",
-                  processing_time=processing_time)
-    return kv.read()
+    run_available(changes.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
+    return alerts.current_alerts(store.frame(), "batch_id")
 
 
 def watermarked_minute_counts(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -232,7 +263,7 @@ def watermarked_minute_counts(spark: SparkSession, data_dir: str, root: str | No
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(F.col("w.start").alias("window_start"), "requests")
     )
-    store = BatchStore(spark, f"{root}/store", "latest", ["window_start"], ["requests"], schema=counts.schema)
+    store = BatchStore(spark, f"{root}/store", schema=counts.schema)
     query = run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                           f"{root}/checkpoint")
     dropped = dropped_by_watermark(query)
@@ -249,7 +280,7 @@ def running_uv_stream(spark: SparkSession, data_dir: str, root: str | None = Non
     norm = acc.normalize_access(stream_table(spark, data_dir, "access_records"), keep=[])
     pairs = norm.where(F.col("ts_ms").isNotNull()).select(utc_day_of_millis("ts_ms").alias("day"), "remote_ip")
     uv = pairs.dropDuplicates(["day", "remote_ip"]).groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
-    store = BatchStore(spark, f"{root}/store", "latest", ["day"], ["uv"], schema=uv.schema)
+    store = BatchStore(spark, f"{root}/store", schema=uv.schema)
     run_available(uv.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["day"], ["uv"])
@@ -259,7 +290,7 @@ def access_hourly_rollup_upsert(spark: SparkSession, data_dir: str, root: str |
     """Hourly rollup per path, merged batch by batch; late records update past hours."""
     root = _root(spark, "access_hourly_rollup_upsert", root)
     norm = acc.normalize_access(stream_table(spark, data_dir, "access_records"), keep=[])
-    store = BatchStore(spark, f"{root}/rollup", "sum", ["hour_start", "path"], ["requests", "errors", "total_bytes"])
+    store = BatchStore(spark, f"{root}/rollup")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.write(traffic.hourly_path_rollup(batch), batch_id)
@@ -337,7 +368,7 @@ def log_level_running(spark: SparkSession, data_dir: str, root: str | None = Non
     root = _root(spark, "log_level_running", root)
     counts = _distinct_log_stream(spark, data_dir).groupBy(
         applog.level_of("line").alias("log_level")).agg(F.count(F.lit(1)).alias("count"))
-    store = BatchStore(spark, f"{root}/store", "latest", ["log_level"], ["count"], schema=counts.schema)
+    store = BatchStore(spark, f"{root}/store", schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["log_level"], ["count"])
@@ -347,47 +378,51 @@ def log_level_sliding_stream(spark: SparkSession, data_dir: str, root: str | Non
     """Lines per level in sliding windows of arrival time."""
     root = _root(spark, "log_level_sliding", root)
     counts = applog.level_sliding(_distinct_log_stream(spark, data_dir))
-    store = BatchStore(spark, f"{root}/store", "latest", ["window_start", "window_end", "log_level"], ["count"],
-                       schema=counts.schema)
+    store = BatchStore(spark, f"{root}/store", schema=counts.schema)
     run_available(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: store.write(b, i)),
                   f"{root}/checkpoint")
     return store.read_latest(["window_start", "window_end", "log_level"], ["count"])
 
 
-def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, levels: list[str] | None = None,
-                show: bool = True) -> DataFrame:
-    """Monitor log files: archive error lines, reject short lines, and keep level counts.
+def log_monitor_archive_ids(spark: SparkSession, data_dir: str, root: str | None = None, levels: list[str] | None = None,
+                            show: bool = False) -> DataFrame:
+    """Archive the error lines of the logs under an id that replays and restarts don't change; reject short lines.
 
-    One query parses and writes the archive and the rejects from the same persisted
-    batch; the running and the sliding counts are their own stateful queries.  The
-    archive row id is a hash of ``(file_name, line_no)``, so it is the same on replay.
-    Returns the archive.
+    The id is the SHA-256 of file name, tab and line number, so it depends on the line's place alone.
     """
     root = _root(spark, "log_monitor", root)
     lines = _distinct_log_stream(spark, data_dir)
-    archive = BatchStore(spark, f"{root}/archive")
+    row_id = F.sha2(F.concat_ws("\t", "file_name", F.col("line_no").cast("string")), 256)
+    fields = ["id", "file_name", "line_no", "log_level", "method", "content"]
+    archive = BatchStore(spark, f"{root}/archive", schema=applog.parsed_ok(lines).withColumn("id", row_id).select(*fields).schema)
     rejects = BatchStore(spark, f"{root}/rejects")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = applog.parse_lines(batch, applog.LINE_KEY + ["line"]).persist()
         try:
-            errors = applog.filter_levels(parsed.where(F.col("status") == "ok"), levels).select(
-                F.xxhash64("file_name", "line_no").alias("id"), "file_name", "line_no", "log_level", "method", "content"
-            )
+            errors = applog.filter_levels(parsed.where(F.col("status") == "ok"), levels).withColumn("id", row_id).select(*fields)
             if show:
                 preview(errors, 10, f"batch {batch_id}: archived errors")
             archive.write(errors, batch_id)
-            rejects.write(parsed.where(F.col("status") == "rejected").select("file_name", "line_no", "reason", "line"),
-                          batch_id)
+            rejects.write(parsed.where(F.col("status") == "rejected").select("file_name", "line_no", "reason", "line"), batch_id)
         finally:
             parsed.unpersist()
 
     run_available(lines.writeStream.foreachBatch(sink), f"{root}/checkpoint-archive")
+    return archive.frame().dropDuplicates(["id"]).select(*fields)
+
+
+def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, levels: list[str] | None = None,
+                show: bool = True) -> DataFrame:
+    """Monitor log files: archive error lines, reject short lines, and keep running and sliding level counts.
+
+    Returns the archive without its ids.
+    """
+    root = _root(spark, "log_monitor", root)
+    archive = log_monitor_archive_ids(spark, data_dir, root, levels, show)
     log_level_running(spark, data_dir, f"{root}/running")
     log_level_sliding_stream(spark, data_dir, f"{root}/sliding")
-    return archive.frame().dropDuplicates(["file_name", "line_no"]).select(
-        "file_name", "line_no", "log_level", "method", "content"
-    )
+    return archive.drop("id")
 
 
 def log_tail_ingest(spark: SparkSession, folder: str, root: str, charset: str = "utf-8",
@@ -425,8 +460,6 @@ def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None
     batch are additive deltas (a message is in exactly one batch after de-duplication),
     written per month table ``word_count_<yyyyMM>`` under the batch id.
     """
-    from logloom.streaming.dictionary import RefreshingTable
-
     root = _root(spark, "watch_term_daily", root)
     msgs = _message_stream(spark, data_dir)
     lexicon = terms.share_lexicon(spark, read_table(spark, data_dir, "lexicon"))
@@ -443,7 +476,7 @@ def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None
         daily = terms.monthly_daily_counts(terms.daily_term_counts(matched)).persist()
         try:
             for (month,) in daily.select("month").distinct().collect():  # months touched by this batch
-                BatchStore(spark, f"{root}/tables/word_count_{month}", "sum", ["day", "word"], ["count"]).write(
+                BatchStore(spark, f"{root}/tables/word_count_{month}").write(
                     daily.where(F.col("month") == month).select("day", "word", "count"), batch_id)
         finally:
             daily.unpersist()
@@ -452,6 +485,42 @@ def watch_term_daily(spark: SparkSession, data_dir: str, root: str | None = None
     return read_month_tables(spark, f"{root}/tables")
 
 
+def term_dictionary_refresh_processing_time(
+        spark: SparkSession, data_dir: str, root: str | None = None, clock: Callable[[], float] = time.time,
+        refresh_seconds: int = 300, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Match messages as they arrive against the watch list that the job had loaded by then.
+
+    Arrivals are the stream; a message counts at its first one. The job reads the list again once it is older
+    than ``refresh_seconds`` by its ``clock``, and keeps the last good one if that fails. Which of the list's versions
+    a message meets follows from its arrival, so catching up on old arrivals gives what a live job gave.
+    """
+    root = _root(spark, "term_dictionary_refresh_processing_time", root)
+    prefer_rocksdb(spark)
+    arrivals = stream_table(spark, data_dir, "comment_arrivals", max_files_per_trigger)
+    first = arrivals.groupBy("msg_id").agg(F.min("arrived_ts").alias("arrived_ts"))
+    lexicon = terms.share_lexicon(spark, read_table(spark, data_dir, "lexicon"))
+    columns = ["word", "valid_from", "valid_to"]
+    watch_list = RefreshingTable(lambda: read_table(spark, data_dir, "watch_terms").select(*columns), refresh_seconds, clock)
+    started = BatchStore(spark, f"{root}/started", schema=T.StructType().add("arrived_ts", "timestamp"))
+    store = BatchStore(spark, f"{root}/matches", schema=T.StructType().add("msg_id", "long").add("word", "string").add("loaded_ts", "timestamp"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            start = started.frame().agg(F.min("arrived_ts")).first()[0]
+            if start is None:
+                started.write(batch.agg(F.min("arrived_ts").alias("arrived_ts")), batch_id)
+                start = started.frame().agg(F.min("arrived_ts")).first()[0]
+            messages = terms.non_empty(read_table(spark, data_dir, "comments")).select("msg_id", "body").join(batch, "msg_id")
+            seg = terms.segment_messages(spark, messages, lexicon, keep=["arrived_ts"])
+            store.write(terms.loaded_list_matches(seg, watch_list.get(), F.lit(start), refresh_seconds=refresh_seconds), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(first.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
+    return store.frame().select("msg_id", "word", "loaded_ts").distinct()
+
+
 def read_month_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for name in sorted(list_dirs(spark, tables_dir)):
@@ -487,15 +556,11 @@ def term_daily_upsert(spark: SparkSession, data_dir: str, root: str | None = Non
 def route_month_tables(spark: SparkSession, daily: DataFrame, tables_dir: str) -> DataFrame:
     """Put daily totals into one table per month, ``word_count_<yyyyMM>``, created on first use.
 
-    Each run writes the months it has anew, under the next number; the newest run of a month is
-    its table, so running again replaces totals and never adds to them.
+    A month's table is a partition. Running again replaces the months it has totals for and leaves the others.
     """
-    store = BatchStore(spark, tables_dir)
     named = daily.select(F.concat(F.lit("word_count_"), month_key("day")).alias("table_name"), "day", "word", "count")
-    store.write(named, max(store.batch_ids(), default=-1) + 1)
-    rows = store.frame()
-    newest = rows.groupBy("table_name").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["table_name", "batch_id"], "left_semi").select("table_name", "day", "word", "count")
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name").parquet(tables_dir)
+    return spark.read.schema(named.schema).parquet(tables_dir)
 
 
 def term_monthly_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -583,3 +648,24 @@ def profile_merge_by_id(spark: SparkSession, data_dir: str, root: str | None = N
 
     run_available(lines.writeStream.foreachBatch(sink), f"{root}/checkpoint")
     return records.latest_by_id(members.frame().drop("batch_id"))
+
+
+# ---------------------------------------------------------------------------
+# Visit documents
+# ---------------------------------------------------------------------------
+
+def visitor_profile_publish(spark: SparkSession, data_dir: str, root: str | None = None, make_client: ClientFactory | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current profile of every visitor, kept in a live key-value store that the job writes after each batch.
+
+    Spark's state holds the profiles. Each batch writes the whole profile of every visitor it saw, so a repeated or
+    half-written batch replaces rows and adds nothing. ``make_client`` gives the client of a task; without it the profiles go
+    to a store in the job's folder. Returns that store, or with ``make_client`` an empty table.
+    """
+    root = _root(spark, "visitor_profile_publish", root)
+    prefer_rocksdb(spark)
+    profiles = visits.visitor_profiles(stream_table(spark, data_dir, "visit_docs", max_files_per_trigger))
+    target = FolderTarget(spark, f"{root}/profiles", profiles.schema, "openid")
+    client, commit = (make_client, None) if make_client else (target.client(), target.commit)
+    run_available(profiles.writeStream.outputMode("update").foreachBatch(lambda b, i: write_live(b, i, client, commit)), f"{root}/checkpoint")
+    return target.read()

@@ -9,8 +9,6 @@ continues where the last run stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -62,10 +60,6 @@ def dropped_by_watermark(query) -> int:
     return total
 
 
-def foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None], output_mode: str = "update") -> DataStreamWriter:
-    return df.writeStream.outputMode(output_mode).foreachBatch(handler)
-
-
 def preview(batch: DataFrame, n: int = 10, title: str | None = None) -> None:
     """Print up to ``n`` rows of a batch on the driver console (an operator's view)."""
     if title:

@@ -90,10 +90,9 @@ def test_batch_store_replay_is_idempotent(spark, scratch):
     store.write(b, 1)  # replayed batch
     assert sorted(tuple(r) for r in store.read_sum(["k"], ["n"]).collect()) == [("x", 6), ("y", 2)]
     assert sorted(tuple(r) for r in store.read_latest(["k"], ["n"]).collect()) == [("x", 5), ("y", 2)]
-    assert store.batch_ids() == [0, 1]
-    store.compact(lambda df: df.groupBy("k").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id")))
-    store.write(b, 2)
-    assert sorted(tuple(r) for r in store.read_sum(["k"], ["n"]).collect()) == [("x", 11), ("y", 2)]
+    assert sorted({r["batch_id"] for r in store.frame().collect()}) == [0, 1]
+    store.write(b.limit(0), 1)  # a batch is replaced as a whole
+    assert sorted(tuple(r) for r in store.read_sum(["k"], ["n"]).collect()) == [("x", 1), ("y", 2)]
 
 
 def test_pv_total_continues_after_restart(spark, data_root, scratch):
@@ -175,24 +174,6 @@ def test_stream_stitch_equals_batch_stitch(spark, data_root, scratch):
     assert _rows(streamed) == _rows(record_jobs.tagged_stitch(spark, src, show=False))
 
 
-def test_batch_store_compacts_itself_and_ignores_folded_replays(spark, scratch):
-    from logloom.sinks.store import _decode_ids, _encode_ids
-
-    assert _encode_ids([0, 1, 2, 5, 6, 9]) == "0-2 5-6 9-9"
-    assert _decode_ids("0-2 5-6 9-9") == [0, 1, 2, 5, 6, 9]
-    store = BatchStore(spark, os.path.join(scratch, "store"), "sum", ["k"], ["n"], compact_every=2)
-    one = spark.createDataFrame([("x", 1)], "k string, n long")
-    for batch_id in range(5):
-        store.write(one, batch_id)
-    store.write(one, 1)  # a replay of a batch already folded into the snapshot
-    assert store.compacted_ids() == [0, 1, 2, 3]
-    assert [tuple(r) for r in store.read_sum(["k"], ["n"]).collect()] == [("x", 5)]
-    latest = BatchStore(spark, os.path.join(scratch, "latest"), "latest", ["k"], ["n"], compact_every=2)
-    for batch_id in range(3):
-        latest.write(spark.createDataFrame([("x", batch_id * 10)], "k string, n long"), batch_id)
-    assert [tuple(r) for r in latest.read_latest(["k"], ["n"]).collect()] == [("x", 20)]
-
-
 def test_stream_over_an_empty_table_returns_no_rows(spark, scratch):
     from logloom.sources.tables import SCHEMAS
 
@@ -291,26 +272,6 @@ def test_older_rows_count_after_newer_ones_and_a_restart(spark, data_root, scrat
     assert sorted(map(str, late.collect())) == sorted(map(str, whole.collect()))
 
 
-@pytest.mark.parametrize("step", ["write_text", "rename"])
-def test_a_crash_while_compacting_changes_no_total(spark, scratch, monkeypatch, step):
-    from logloom.sinks import store as module
-
-    def total():
-        return module.BatchStore(spark, f"{scratch}/s", "sum", ["k"], ["n"]).read_sum(["k"], ["n"]).collect()[0]["n"]
-
-    rows = spark.createDataFrame([("a", 1)], "k string, n long")
-    store = module.BatchStore(spark, f"{scratch}/s", "sum", ["k"], ["n"], compact_every=2)
-    for batch in range(3):
-        store.write(rows, batch)
-    with monkeypatch.context() as m:
-        m.setattr(module, step, lambda *a: (_ for _ in ()).throw(OSError("stopped for the test")))
-        with pytest.raises(OSError):
-            store.write(rows, 3)
-    assert total() == 4
-    store.write(rows, 3)  # the stream delivers the batch again
-    assert total() == 4
-
-
 def test_month_tables_are_replaced_by_a_second_run(spark, data_root, scratch):
     from logloom.streaming.jobs import term_monthly_tables
 
@@ -318,6 +279,13 @@ def test_month_tables_are_replaced_by_a_second_run(spark, data_root, scratch):
     assert first and sorted(term_monthly_tables(spark, f"{data_root}/sf0.001", root=scratch).collect()) == first
 
 
+def test_a_month_table_without_new_totals_stays(spark, scratch):
+    daily = lambda *rows: spark.createDataFrame(rows, "day string, word string, count long").withColumn("day", F.to_date("day"))
+    jobs.route_month_tables(spark, daily(("2024-02-29", "a", 3), ("2024-03-01", "a", 1)), f"{scratch}/t")
+    routed = jobs.route_month_tables(spark, daily(("2024-03-01", "a", 2)), f"{scratch}/t")
+    assert {(r["table_name"], r["count"]) for r in routed.collect()} == {("word_count_202402", 3), ("word_count_202403", 2)}
+
+
 def test_words_of_a_text_folder(spark, scratch):
     from logloom.streaming.jobs import batch_word_count
 
