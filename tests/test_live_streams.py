@@ -81,15 +81,15 @@ def file_client(folder):
 
     class Client:
         def __init__(self, batch_id, task):
-            self.fails = batch_id == 1 and task == 0
+            self.fails = batch_id == 1
 
         def write(self, rows):
-            for k, row in enumerate(rows.to_pylist()):
-                if self.fails and k == 1 and not os.path.exists(f"{folder}/failed"):
-                    open(f"{folder}/failed", "w").close()
-                    raise OSError("connection lost for the test")
+            for row in rows.to_pylist():
                 with open(f"{folder}/{row['openid'].encode().hex()}.json", "w") as out:
                     json.dump(row, out, default=str)
+                if self.fails and not os.path.exists(f"{folder}/failed"):
+                    open(f"{folder}/failed", "w").close()
+                    raise OSError("connection lost for the test")
 
         def close(self):
             pass
