@@ -1,17 +1,13 @@
-"""Intermediate tables in the shared folder, so that lost executors cost one stage and not the whole lineage."""
+"""Intermediate tables and the names of added columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from logloom.session import run_folder
+from logloom.session import stored
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df`` from a Parquet table of their own, written now and read from then on."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["free_name", "stored"]
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -67,7 +67,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _split(matrix: np.ndarray, parts: int) -> np.ndarray:
-    return matrix.reshape(len(matrix), parts, -1).transpose(1, 0, 2)
+    return matrix.reshape(len(matrix), parts, matrix.shape[1] // parts).transpose(1, 0, 2)
 
 
 def _assign(rows: DataFrame, vector: str, books: np.ndarray, moved: np.ndarray) -> DataFrame:
