@@ -9,7 +9,7 @@ from array import array
 import numpy as np
 
 #: Words whose ids a Python worker keeps, half of them from before the last clearing. Results don't depend on it.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 400_000
 
 _IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s")
 _encoders: dict[str, "Encoder"] = {}
@@ -48,7 +48,7 @@ class Encoder:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = (b for b in range(256) if b not in shown)
         self.letters = {b: b for b in shown} | {b: 256 + k for k, b in enumerate(hidden)}
-        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in (".", ",", "\n", "")}
+        self.marks = {m: array("I", self.tokenizer.encode(m, add_special_tokens=False).ids).tobytes() for m in (".", ",")}
 
     @property
     def bits(self) -> int:
@@ -60,19 +60,17 @@ class Encoder:
 
     def _learn(self, new: list[str]) -> None:
         """Encode words. Letters with a full stop or comma behind them are split there in any case, so they go straight to the model."""
-        tokenize, letters, marks, rest = self.tokenizer.model.tokenize, self.letters, self.marks, []
-        for word in new:
-            mark = word[-1:] if word[-1:] in (".", ",") else ""
-            body = word[: len(word) - len(mark)]
-            line = body[:1] if body[:1] in ("\n", "\r") else ""
-            body = body[len(line) :]
-            if body.isalpha():
-                ids = tokenize((body if line else f" {body}").encode().decode("latin-1").translate(letters))
-                before = marks["\n"] if line == "\n" else b""
-                self.words[word] = before + array("I", [t.id for t in ids]).tobytes() + marks[mark]
-            else:
-                rest.append(word)
-        self.words.update(zip(rest, self._whole([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else f" {w}" for w in rest])))
+        tokenize, marks, known = self.tokenizer.model.tokenize, self.marks, self.words
+        plain, rest = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        marked = [w for w in rest if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        own = set(plain)
+        plain += {b for w in marked if (b := w[:-1]) not in known and b not in own}  # often known without the mark
+        space = chr(self.letters[32])
+        shown = "".join(f" {w}" for w in plain).encode().decode("latin-1").translate(self.letters).split(space)[1:]
+        known.update((w, array("I", [t.id for t in tokenize(space + x)]).tobytes()) for w, x in zip(plain, shown))
+        known.update((w, known[w[:-1]] + marks[w[-1]]) for w in marked)
+        rest = [w for w in rest if w not in known]
+        known.update(zip(rest, self._whole([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else f" {w}" for w in rest])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
@@ -88,9 +86,9 @@ class Encoder:
         if len(self.words) > KEPT_WORDS // 2:
             self.words, self.older = {}, self.words
         new = set().union(*split).difference(self.words)
-        known = new.intersection(self.older)
-        self.words.update((w, self.older[w]) for w in known)
-        self._learn(list(new - known))
+        known = {w: self.older[w] for w in new if w in self.older}
+        self.words.update(known)
+        self._learn([w for w in new if w not in known])
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for i, whole in zip(odd, self._whole([texts[i] for i in odd])):
             ids[i] = whole
