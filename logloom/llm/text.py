@@ -61,7 +61,7 @@ def _power(base: int, n: int) -> np.ndarray:
         held = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
         held[0] = 1
         held = np.cumprod(held, dtype=np.uint64)
-        if len(held) <= 8 * BLOCK_BYTES:
+        if len(held) <= BLOCK_BYTES + 1:  # longer texts are rare, and their tables large
             _powers[base] = held
     return held[:n]
 
