@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.llm.storage import free_name
 from logloom.llm.text import column_blocks, span_hashes, text_bytes, word_spans
 
 #: Labelled documents of each language that the model is fitted on, and the most bytes that one of them may have.
@@ -204,7 +205,8 @@ def label_languages(docs: DataFrame, model: Model | None) -> DataFrame:
 
     docs = docs.drop("lang_pred", "score", "certainty", "words")
     predict = predict.asNondeterministic()  # else a filter on the result runs it a second time
-    return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.*")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, predict("text")).select(*docs.columns, f"{found}.*")
 
 
 def keep_known_languages(docs: DataFrame, least: float = 0.4) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.storage import free_name
 from logloom.llm.text import column_blocks, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -254,7 +255,8 @@ def find_personal_data(docs: DataFrame, weights: dict[str, list[float]]) -> Data
 
     find = find.asNondeterministic()  # else a filter on the result runs it a second time
     docs = docs.drop("base_spans", "spans")
-    return docs.withColumn("_found", find("text")).select(*docs.columns, "_found.*")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, find("text")).select(*docs.columns, f"{found}.*")
 
 
 def redact(docs: DataFrame, weights: dict[str, list[float]]) -> DataFrame:

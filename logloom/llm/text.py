@@ -7,6 +7,7 @@ Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,16 @@ _LOWER_CODES[65:91] = _CODES[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the C library, where it has one
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks and share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose texts take at most ``limit`` bytes, or hold one row."""
     for batch in batches:
@@ -34,6 +45,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             end = max(at + 1, int(np.searchsorted(starts, starts[at] + limit, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+        release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

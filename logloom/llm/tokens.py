@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+import threading
 from array import array
 
 import numpy as np
 
+from logloom.llm.text import release_memory
+
 #: Words whose ids a Python worker keeps, half of them from before the last clearing. Results don't depend on it.
 KEPT_WORDS = 400_000
 
+#: Seconds without work after which they are dropped, so that they don't burden what the worker does next.
+IDLE_SECONDS = 5
+
 _IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s")
 _encoders: dict[str, "Encoder"] = {}
 
@@ -44,6 +50,7 @@ class Encoder:
         self.by_word = type(kind).__name__ == "ByteLevel" and not kind.add_prefix_space and self.tokenizer.normalizer is None
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.busy, self.idle = threading.Lock(), threading.Timer(0, self.forget)
         # byte-level models write bytes that aren't printable as characters from 256 on
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = (b for b in range(256) if b not in shown)
@@ -77,6 +84,21 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_word:
             return self._whole(texts)
+        self.idle.cancel()
+        with self.busy:
+            ids = self._by_word(texts)
+        self.idle = threading.Timer(IDLE_SECONDS, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
+        return ids
+
+    def forget(self) -> None:
+        """Drop the words known so far."""
+        with self.busy:
+            self.words, self.older = {}, {}
+        release_memory()
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
         # most texts show at once that they have single separators only
         odd = [i for i, t in enumerate(texts) if " ".join(t.split()) != t.replace("\n", " ") and _IRREGULAR.search(t)]
         # the first word has no space before it: "\r" marks it, which no regular text holds
