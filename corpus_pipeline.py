@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the raw tables.
 All but the last return the columns of ``documents``.
+
+Rows without a text, or with an empty one, have no language and leave in the first stage. Rows that repeat an id leave with the
+copies, all but one. Null sources are a source of their own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import language, mixing, near_duplicates, packing, personal_data
-from logloom.llm.storage import stored
+from logloom.llm.storage import free_name, stored
 from logloom.llm.tokens import tokenizer_file
 
 
@@ -33,7 +36,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
     mixed = mixing.mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
+    return mixed.withColumn(free_name(mixed, "copy"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
