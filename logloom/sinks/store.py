@@ -41,6 +41,14 @@ class BatchStore:
             raise ValueError(f"table {self.path} holds no batches yet")
         return self.spark.createDataFrame([], T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType())]))
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of the last batch before ``batch_id``."""
+        earlier = [int(n.split("=")[1]) for n in list_dirs(self.spark, self.path) if n.startswith(f"{BATCH_COL}=")]
+        last = max((n for n in earlier if n < batch_id), default=None)
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH_COL}={last}")
+
     def read_sum(self, keys: list[str], values: list[str]) -> DataFrame:
         """Totals per key."""
         return self.read_fold(keys, lambda: [F.sum(v).cast("long").alias(v) for v in values])

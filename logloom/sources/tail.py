@@ -12,9 +12,7 @@ Each micro-batch cuts the new bytes of a file into ranges that executors read in
 line by line, from any file system that ``pyarrow.fs`` can open.  A line belongs to the range in
 which it begins.  The driver only lists sizes and looks for the last line end of changed files.
 
-Source rows carry the byte position of each line.  ``number_lines`` turns them into 1-based line
-numbers with ``applyInPandasWithState`` keyed by file.  Numbering continues across micro-batches
-and restarts, and begins anew with the line at byte 0.
+Source rows carry the byte position of each line. ``logloom.operators.numbering`` turns them into line numbers.
 """
 
 from __future__ import annotations
@@ -22,10 +20,8 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 SOURCE_SCHEMA = "file_name string, byte_pos long, line string"
 _BACK_STEP = 64 * 1024
@@ -137,31 +133,10 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LogTailSource)
 
 
-def read_log_tail(spark: SparkSession, folder: str, charset: str = "utf-8", suffix: str = ".log") -> DataFrame:
+def read_log_tail(spark: SparkSession, folder: str, charset: str = "utf-8", suffix: str = ".log",
+                  range_bytes: int = 128 << 20) -> DataFrame:
     register(spark)
     return (
         spark.readStream.format("logtail").option("path", folder).option("charset", charset)
-        .option("suffix", suffix).load()
-    )
-
-
-NUMBERED_SCHEMA = "file_name string, line_no int, line string"
-
-
-def _number(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("byte_pos")
-    seen = state.get[0] if state.exists and pdf["byte_pos"].iloc[0] > 0 else 0
-    n = len(pdf)
-    state.update((seen + n,))
-    yield pd.DataFrame({
-        "file_name": pdf["file_name"].values,
-        "line_no": list(range(seen + 1, seen + n + 1)),
-        "line": pdf["line"].values,
-    })
-
-
-def number_lines(tail: DataFrame) -> DataFrame:
-    """1-based line numbers per file, continued across micro-batches (state per file)."""
-    return tail.groupBy("file_name").applyInPandasWithState(
-        _number, NUMBERED_SCHEMA, "lines long", "append", GroupStateTimeout.NoTimeout
+        .option("suffix", suffix).option("rangeBytes", str(range_bytes)).load()
     )

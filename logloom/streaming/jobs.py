@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 from logloom.functions.times import month_key, utc_day, utc_day_of_millis
 from logloom.operators import access as acc
 from logloom.operators import applog, records, terms, traffic, visits, words
+from logloom.operators.numbering import number_lines
 from logloom.session import run_folder
 from logloom.sinks.live import ClientFactory, FolderTarget, write_live
 from logloom.sinks.store import BatchStore, list_dirs
 from logloom.sources.tables import read_table, stream_table
+from logloom.sources.tail import read_log_tail
 from logloom.streaming import alerts
 from logloom.streaming.dictionary import RefreshingTable
 from logloom.streaming.runner import dropped_by_watermark, prefer_rocksdb, preview, run_available
@@ -425,20 +427,29 @@ def log_monitor(spark: SparkSession, data_dir: str, root: str | None = None, lev
     return archive.drop("id")
 
 
-def log_tail_ingest(spark: SparkSession, folder: str, root: str, charset: str = "utf-8",
-                    suffix: str = ".log") -> DataFrame:
-    """Ingest growing log files under ``folder``: each complete line delivered once.
+def log_tail_ingest(spark: SparkSession, folder: str, root: str, charset: str = "utf-8", suffix: str = ".log",
+                    range_bytes: int = 128 << 20) -> DataFrame:
+    """Ingest growing log files under ``folder``: each complete line delivered once, with its number in the file.
 
-    Lines are numbered per file by a stateful operator and written with Spark's file
-    sink (exactly once); calling again with the same ``root`` resumes every file at its
-    saved byte position.  Returns everything delivered so far: file_name, line_no, line.
+    Tasks read ranges of ``range_bytes`` and number their own lines; each batch also notes how many lines every file has by
+    then. Calling again with the same ``root`` resumes every file at its saved byte position. Returns everything
+    delivered so far: file_name, line_no, line.
     """
-    from logloom.sources.tail import number_lines, read_log_tail
+    lines = BatchStore(spark, f"{root}/lines", schema=T.StructType().add("file_name", "string").add("line_no", "integer").add("line", "string"))
+    counts = BatchStore(spark, f"{root}/line-counts", schema=T.StructType().add("file_name", "string").add("lines", "long"))
 
-    lines = number_lines(read_log_tail(spark, folder, charset, suffix))
-    run_available(lines.writeStream.format("parquet").option("path", f"{root}/lines").outputMode("append"),
-                  f"{root}/checkpoint")
-    return spark.read.schema("file_name string, line_no int, line string").parquet(f"{root}/lines")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            numbered, so_far = number_lines(batch, counts.before(batch_id))
+            counts.write(so_far, batch_id)
+            lines.write(numbered, batch_id)
+        finally:
+            batch.unpersist()
+
+    tail = read_log_tail(spark, folder, charset, suffix, range_bytes)
+    run_available(tail.writeStream.foreachBatch(sink), f"{root}/checkpoint")
+    return lines.frame().select("file_name", "line_no", "line")
 
 
 # ---------------------------------------------------------------------------

@@ -44,13 +44,19 @@ def test_tail_decodes_with_chosen_charset(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "c.log"), "wb") as f:
         f.write("café\n".encode("latin-1"))
-    from logloom.sources.tail import number_lines, read_log_tail
-    from logloom.streaming.runner import run_available
+    assert _lines(log_tail_ingest(spark, folder, os.path.join(scratch, "job"), charset="latin-1")) == [("c.log", 1, "café")]
 
-    out = os.path.join(scratch, "out")
-    lines = number_lines(read_log_tail(spark, folder, charset="latin-1"))
-    run_available(lines.writeStream.format("parquet").option("path", out), os.path.join(scratch, "ck"))
-    assert [r.line for r in spark.read.parquet(out).collect()] == ["café"]
+
+def test_a_file_is_numbered_by_several_tasks(spark, scratch):
+    folder, root = os.path.join(scratch, "logs"), os.path.join(scratch, "job")
+    os.makedirs(folder)
+    texts = {name: [f"{name} {k} " + "x" * (k % 7) for k in range(n)] for name, n in (("a.log", 90), ("b.log", 1), ("c.log", 40))}
+    whole = {name: "".join(f"{t}\n" for t in own).encode() for name, own in texts.items()}
+    for begin, end in ((0, 0.5), (0.5, 1)):
+        for name, data in whole.items():
+            _write(os.path.join(folder, name), data[int(len(data) * begin) : int(len(data) * end)], "ab")
+        found = _lines(log_tail_ingest(spark, folder, root, range_bytes=100))
+    assert found == sorted((name, k, t) for name, own in texts.items() for k, t in enumerate(own, 1))
 
 
 def _write(path, data, mode="wb"):
