@@ -31,7 +31,7 @@ TREES, WIDTH = 24, 10
 DEPTH, REGION = 3, 256
 #: Rows of whole regions that are compared at a time.
 COMPARED = 2048
-#: MinHash values, one byte each, by which neighbours are compared, and how far below the wanted similarity their estimate may be: one pair in ten million at 80 percent is further.
+#: MinHash values, one byte each, by which neighbours are compared, and how far below the wanted similarity their estimate may be: one pair in five million at 80 percent is further.
 FINGERPRINT, MARGIN = TREES * WIDTH, 0.14
 #: Partners of a document that each round confirms; the last round confirms all that are left.
 ROUNDS = (1, 16, None)
