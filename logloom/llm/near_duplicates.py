@@ -9,7 +9,8 @@ shingle sets.
 
 Confirmed links are followed in rounds. The first confirms each document's likeliest partner; later ones
 take more partners, but only between groups that no link has joined yet, until none are left. So a
-group of many copies costs about one comparison of sets for each, not one for each pair.
+group of many copies costs about one comparison of sets for each, not one for each pair. The last round
+compares only pairs that share one of their rarest shingles, as every linked pair does.
 """
 
 from __future__ import annotations
@@ -164,6 +165,33 @@ def _compared(table: pa.Table, similarity: float, partners: int | None) -> Itera
     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like[best])], names=["a", "b", "likeness"])
 
 
+def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that share one of their rarest shingles; no other can be ``percent`` percent alike.
+
+    Linked sets of n and m shingles have at least ``percent * (n + m) / (100 + percent)`` in common. So in any order
+    that both follow, one of these is among the first of each set, where only the others could stand before it. With
+    rare shingles first, loose copies of one text begin with what each has of its own, and share none of that.
+    ``sets`` holds the ``shingles`` of every ``node``.
+    """
+
+    @F.arrow_udf("array<long>")
+    def values(shingles: pa.Array) -> pa.Array:
+        own = [np.frombuffer(s.as_buffer(), dtype=np.int64) for s in shingles]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, own)], dtype=np.int32), np.concatenate([*own, np.zeros(0, dtype=np.int64)]))
+
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    one_each = sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    rows = stored(one_each.select("node", F.explode(values("shingles")).alias("shingle")), "pair-shingles")
+    counted = rows.join(rows.groupBy("shingle").count(), "shingle")
+    ranked = counted.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("all")).select("node", F.size("all").alias("n"), F.col("all.shingle").alias("all"))
+    # similar sets differ in size by no more than the similarity allows, so no partner needs a longer part
+    rare = stored(ranked.select("node", "n", F.slice("all", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1).alias("rare")), "rare-shingles")
+    both = pairs.join(rare.toDF("a", "n", "x"), "a").join(rare.toDF("b", "m", "y"), "b")
+    common = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
+    first = lambda shingles, n: F.slice(shingles, 1, F.greatest(F.col(n) - common + 1, F.lit(0)).cast("int"))
+    return both.where(F.arrays_overlap(first("x", "n"), first("y", "m"))).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id linked with it, directly or not) and ``kept`` (whether that is its own).
 
@@ -216,6 +244,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             break
         # every document with a likely partner is in the first round's pairs
         full = full_sets(pairs) if full is None else full
+        if partners is None:  # as many as there are between groups of loose copies
+            pairs = possible_links(pairs, full, percent)
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").withColumn("linked", linked("x", "y"))
         checked = stored(both.groupBy("a", "b").agg(F.max("linked").alias("linked")), "checked-pairs")
         tried = checked if tried is None else tried.union(checked)

@@ -84,6 +84,20 @@ def test_looser_copies_join_a_large_group(spark):
     assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
 
 
+def test_only_pairs_with_a_common_rare_shingle_can_be_links(spark):
+    rng = random.Random(6)
+    base = [rng.getrandbits(63) for _ in range(150)]
+    changed = [0, 0, 5, 9, 15, 16, 17] + [30] * 30
+    sets = [set(base[k:]) | {rng.getrandbits(63) for _ in range(k)} for k in changed] + [{1}, {1}, {2}, set(base[:130])]
+    kept_order = [np.array(sorted(s), dtype=np.int64).tobytes() for s in sets]
+    full = spark.createDataFrame([(k, bytearray(s)) for k, s in enumerate(kept_order)] * 2, "node long, shingles binary")  # an id may come twice
+    pairs = [(a, b) for b in range(len(sets)) for a in range(b)]
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = {tuple(r) for r in near_duplicates.possible_links(spark.createDataFrame(pairs, "a long, b long"), full, 80).collect()}
+    assert linked <= found
+    assert not [p for p in found if min(p) >= 7 and max(p) < 37]  # of the loosest copies, none are linked
+
+
 def test_a_low_estimate_does_not_hide_a_link(spark):
     rng = random.Random(5548)  # the fingerprints of these texts agree in 68 percent, their sets in 82
     words = [f"{rng.getrandbits(32):x}" for _ in range(203)]
