@@ -3,9 +3,9 @@
 Only the histogram of piece lengths matters, and it has no more rows than a sequence has tokens. A
 configuration is a set of lengths that fits one sequence; the program asks for the fewest
 sequences whose configurations cover the histogram. Multiplicative weights solve it: lengths that lag
-behind their share get dearer, and a knapsack by dynamic programming finds the best configuration
-at the current prices. Whole numbers of each configuration are kept, and best fit packs the rest.
-The pieces of each length then take their places in order of rank.
+behind their share get dearer, and a knapsack by dynamic programming finds the best configurations
+at the current prices. They are rounded to whole numbers as far as there are pieces, fullest first, and the
+program is solved again for what is left, until it fills no more sequences. Best fit packs the last pieces. The pieces of each length then take their places in order of rank.
 """
 
 from __future__ import annotations
@@ -23,12 +23,15 @@ from logloom.llm.storage import stored
 from logloom.llm.text import blocks
 from logloom.llm.tokens import encoder, tokenizer_file
 
-ROUNDS = 240
+#: Pricing rounds of each linear program.
+ROUNDS = 12
+#: Share of a sequence that a configuration of the program may leave empty: at first, and at most when no fuller one is left.
+EMPTY, MOST_EMPTY = 0.005, 0.04
 
 
-def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """Which lengths, and how often, bring the highest price within the capacity. ``lengths`` ascend."""
-    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def best_fillers(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[int]:
+    """For every room up to the capacity, the last length (its index) of the dearest set that fits; -1 for one token left empty. ``lengths`` ascend."""
+    best, last = np.zeros(capacity + 1), [-1] * (capacity + 1)
     usable = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(1, capacity + 1):
         best[room] = best[room - 1]
@@ -36,45 +39,69 @@ def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -
             value = best[room - lengths[: usable[room]]] + prices[: usable[room]]
             if value[k := int(value.argmax())] > best[room]:
                 best[room], last[room] = value[k], k
-    found: dict[int, int] = {}
-    room = capacity
-    while room > 0:
-        if last[room] < 0:
-            room -= 1
-        else:
-            found[int(last[room])] = found.get(int(last[room]), 0) + 1
-            room -= int(lengths[last[room]])
-    return found
+    return last
 
 
-def configurations(histogram: dict[int, int], capacity: int, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
-    """Configurations (length: pieces) and the number of sequences of each; together they hold the histogram exactly."""
-    full = histogram.get(capacity, 0)
-    lengths = np.array(sorted(k for k, n in histogram.items() if n and k < capacity), dtype=np.int64)
-    left = np.array([histogram[int(k)] for k in lengths], dtype=np.int64)
-    plan: list[tuple[dict[int, int], int]] = [({capacity: 1}, full)] if full else []
-
-    def take(config: dict[int, int], most: int) -> None:
-        times = min([most, *(int(left[k]) // n for k, n in config.items())])
-        if times > 0:
-            for k, n in config.items():
-                left[k] -= n * times
-            plan.append(({int(lengths[k]): n for k, n in config.items()}, times))
-
-    sequences = float((lengths * left).sum()) / capacity
-    if sequences >= rounds:  # else no configuration would be used even once
-        covered, used = np.zeros(len(lengths)), {}
-        for done in range(rounds):
-            prices = lengths * np.exp(np.clip(8 * (done / rounds - covered / left), -30, 30) * 0.5)
-            config = best_configuration(lengths, prices, capacity)
-            # a step covers no length by more than a tenth, or than its share
-            step = min([sequences / rounds, *(max(0.1 * left[k], 1) / n for k, n in config.items())])
-            for k, n in config.items():
-                covered[k] += n * step
+def solve(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> dict[tuple[tuple[int, int], ...], float]:
+    """Configurations, as (index of a length, pieces), and how often the linear program uses each. Together they cover all counts.
+
+    A round raises each length's coverage to the round's share. Where it lags behind, it gets the dearest configuration
+    that holds it, which one knapsack finds for all lengths. What is covered beyond its share gets cheaper.
+    """
+    sizes, most, covered, used = lengths.tolist(), counts.tolist(), np.zeros(len(lengths)), {}
+    for share in np.arange(1, rounds + 1) / rounds:
+        last = best_fillers(lengths, lengths * np.exp(np.clip(share - covered / counts, -8, 8) / 2), capacity)
+        for k in range(len(sizes) - 1, -1, -1):
+            lag = share * counts[k] - covered[k]
+            if lag <= 0:
+                continue
+            config, room = {k: 1}, capacity - sizes[k]
+            while room > 0:
+                if (i := last[room]) < 0 or config.get(i, 0) == most[i]:  # the knapsack doesn't count pieces
+                    room -= 1
+                else:
+                    config[i] = config.get(i, 0) + 1
+                    room -= sizes[i]
+            times = lag / config[k]
+            for i, n in config.items():
+                covered[i] += n * times
             key = tuple(sorted(config.items()))
-            used[key] = used.get(key, 0.0) + step
-        for key, x in sorted(used.items(), key=lambda item: (-item[1], item[0])):
-            take(dict(key), int(x))
+            used[key] = used.get(key, 0.0) + times
+    return used
+
+
+def _take(config: dict[int, int], most: int, left: np.ndarray) -> int:
+    """Use a configuration up to ``most`` times, as far as there are pieces."""
+    times = min([most, *(int(left[k]) // n for k, n in config.items())])
+    for k, n in config.items():
+        left[k] -= n * times
+    return times
+
+
+def rounded_program(lengths: np.ndarray, left: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
+    """Configurations (index of a length: pieces) in whole numbers, fullest first; their pieces are taken from ``left``.
+
+    The program is solved again for what is left, until it fills no more sequences.
+    """
+    plan, empty = [], EMPTY
+    while (on := np.flatnonzero(left)).size:
+        sizes, found = lengths[on].tolist(), len(plan)
+        used = solve(lengths[on], left[on], capacity, rounds)
+        room = {key: capacity - sum(sizes[k] * n for k, n in key) for key in used}
+        for key, times in sorted(used.items(), key=lambda item: (room[item[0]], -item[1], item[0])):
+            config = {int(on[k]): n for k, n in key}
+            if room[key] <= empty * capacity and (times := _take(config, max(1, int(times)), left)):
+                plan.append((config, times))
+        if len(plan) == found:
+            empty *= 2
+            if empty > MOST_EMPTY:
+                break
+    return plan
+
+
+def best_fit(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Configurations for all of ``left``: the largest piece, then what fits best beside it."""
+    plan = []
     while left.any():
         config, room = {}, capacity
         free = left.copy()
@@ -94,10 +121,19 @@ def configurations(histogram: dict[int, int], capacity: int, rounds: int = ROUND
             config[k] = config.get(k, 0) + n
             free[k] -= n
             room -= n * int(lengths[k])
-        take(config, int(left.max()))
+        plan.append((config, _take(config, int(left.max()), left)))
     return plan
 
 
+def configurations(histogram: dict[int, int], capacity: int, rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
+    """Configurations (length: pieces) and the number of sequences of each; together they hold the histogram exactly."""
+    full = histogram.get(capacity, 0)
+    lengths = np.array(sorted(k for k, n in histogram.items() if n and k < capacity), dtype=np.int64)
+    left = np.array([histogram[int(k)] for k in lengths], dtype=np.int64)
+    plan = rounded_program(lengths, left, capacity, rounds) + best_fit(lengths, left, capacity)
+    return [({capacity: 1}, full)] * (full > 0) + [({int(lengths[k]): n for k, n in config.items()}, times) for config, times in plan]
+
+
 def places(plan: list[tuple[dict[int, int], int]]) -> dict[str, np.ndarray]:
     """Which ranks of each length the configurations take, and where their first sequence and offset are."""
     rows, first, taken = [], 0, {}

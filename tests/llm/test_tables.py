@@ -132,6 +132,22 @@ def test_configurations_hold_the_histogram():
     assert sum(times for _, times in plan) <= 1.002 * sum(k * n for k, n in histogram.items()) / 600 + 1
 
 
+@pytest.mark.parametrize("pieces", [400, 5_000, 200_000])
+def test_the_program_places_nearly_all_pieces(pieces):
+    rng = np.random.default_rng(pieces)
+    lengths, left = np.unique(np.clip(rng.lognormal(5, 1, pieces).astype(int), 1, 599), return_counts=True)
+    total, tokens = left.copy(), int((lengths * left).sum())
+    plan = packing.rounded_program(lengths, left, 600)
+    held = np.zeros_like(total)
+    for config, times in plan:
+        assert sum(int(lengths[k]) * n for k, n in config.items()) <= 600
+        for k, n in config.items():
+            held[k] += n * times
+    assert (held + left == total).all() and held.sum() >= 0.9 * pieces
+    plan += packing.best_fit(lengths, left, 600)
+    assert not left.any() and sum(times for _, times in plan) <= 1.003 * tokens / 600 + 2
+
+
 def test_url_rules_by_site_then_pattern(spark):
     cases = {
         "http://a.net/x": ("a.net", "/x", "net/", "block"), "HTTP://WWW.Example.NET/en/1?q#t": ("www.example.net", "/en/1", "example.net/en/", "allow"),
