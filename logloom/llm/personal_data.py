@@ -216,8 +216,10 @@ def looser(region: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, li
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> dict[str, list[float]]:
     """Fit on the regions of at most ``sample`` documents with digits or ``@``, chosen by hash. An empty model without any."""
-    usable = docs.select("doc_id", "text").where(F.col("text").rlike(r"[0-9]{3}|@") & (F.octet_length("text") <= SAMPLE_BYTES))
-    rows = usable.orderBy(F.xxhash64("doc_id", "text")).limit(sample).collect()
+    usable = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").where(F.col("text").rlike(r"[0-9]{3}|@") & (F.octet_length("text") <= SAMPLE_BYTES))
+    # keys first: only the texts of the whole sample come to the driver, not as many from every task
+    keys = [r["key"] for r in usable.select("key").distinct().orderBy("key").limit(sample).collect()]
+    rows = usable.where(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").collect()
     examples = []
     for row in rows:
         spans = pattern_spans(row["text"])
