@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.storage import stored
 
-SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 1024, 256
+SHARD_ROWS, QUERY_ROWS, LEAF_ROWS = 8192, 8192, 256  # each shard goes to every block of queries, so these are large too
 
 
 def leaves(vectors: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
@@ -126,7 +126,8 @@ def nearest(df: DataFrame, is_query: Column, k: int, vector_id: str = "vec_id",
     trees, queries = named(trees, "t"), named(queries, "q")
     home = F.pmod("block", F.lit(shards))
     visited = "block long, query_row long, query_id long, vec_id long, row long, score long"
-    visits = lambda blocks: blocks.join(trees, "shard").groupBy("shard", "block").applyInArrow(visit, visited)
+    # Merge joins: Spark takes blocks to be as small as before they were copied for every shard, and would broadcast them.
+    visits = lambda blocks: blocks.hint("merge").join(trees, "shard").groupBy("shard", "block").applyInArrow(visit, visited)
     empty = F.lit(None).cast("array<struct<query_row:long,kth:long>>")
     first = stored(visits(queries.withColumns({"shard": home, "bounds": empty})), "search-first")
     in_order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
@@ -134,8 +135,9 @@ def nearest(df: DataFrame, is_query: Column, k: int, vector_id: str = "vec_id",
         first.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") == k)
         .groupBy("block").agg(F.collect_list(F.struct("query_row", F.col("score").alias("kth"))).alias("bounds"))  # a block's queries at most
     )
-    others = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != home)
-    rest = visits(others.withColumn("shard", F.col("shard").cast("long")).join(bounds, "block", "left"))
+    known = queries.join(bounds.hint("merge"), "block", "left")
+    others = known.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != home)
+    rest = visits(others.withColumn("shard", F.col("shard").cast("long")))
     return (
         first.unionByName(rest).withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -182,3 +182,10 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert not got
     assert vector_search.nearest(df.limit(0), F.lit(True), 7).count() == 0
     assert vector_search.nearest(df.where("vec_id < 3"), F.lit(True), 7).count() == 6
+
+
+def test_vectors_are_not_broadcast(spark, capsys):
+    df = spark.range(50).selectExpr("id as vec_id", "array(id, 1L) as vector")
+    vector_search.nearest(df, F.col("vec_id") % 5 == 0, 3).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
