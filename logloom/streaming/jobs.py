@@ -12,8 +12,10 @@ read back as a DataFrame.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +24,12 @@ from logloom.functions.times import month_key, utc_day, utc_day_of_millis
 from logloom.operators import access as acc
 from logloom.operators import applog, records, terms, traffic, visits, words
 from logloom.operators.numbering import number_lines
+from logloom.operators.partitioning import runs
 from logloom.session import run_folder
 from logloom.sinks.live import ClientFactory, FolderTarget, write_live
 from logloom.sinks.store import BatchStore, list_dirs
 from logloom.sources.tables import read_table, stream_table
-from logloom.sources.tail import read_log_tail
+from logloom.sources.tail import _filesystem, read_log_tail
 from logloom.streaming import alerts
 from logloom.streaming.dictionary import RefreshingTable
 from logloom.streaming.runner import dropped_by_watermark, prefer_rocksdb, preview, run_available
@@ -99,55 +102,58 @@ def export_batch_folders(spark: SparkSession, counts: DataFrame, base: str, pref
     """Write ``(batch_ms, word, count)`` rows into ``<base>/<prefix>-<batch_ms>/`` folders.
 
     Each folder gets a text copy (lines ``(word,count)``) and a typed Parquet copy, both
-    under ``batch_id=<micro-batch id>``.  Rows are grouped by batch on the executors and
-    each group writes its own two files with fixed names, so a retried task or a
-    replayed micro-batch overwrites the same files instead of adding new ones.
+    under ``batch_id=<micro-batch id>``, with fixed names, so a retried task or a
+    replayed micro-batch overwrites the same files instead of adding new ones. The table
+    ``<base>/_<prefix>`` notes which folders were written, so that reading needs no search for them.
     """
-    import pandas as pd
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _filesystem(base)
+        for rows in runs(batches, "batch_ms"):
+            ms = rows.column("batch_ms")[0].as_py()
+            text, typed = (f"{root}/{prefix}-{ms}/{kind}/batch_id={batch_id}" for kind in ("text", "typed"))
+            filesystem.create_dir(text, recursive=True)
+            filesystem.create_dir(typed, recursive=True)
+            lines = "".join(f"({w},{c})\n" for w, c in zip(rows.column("word").to_pylist(), rows.column("count").to_pylist()))
+            with filesystem.open_output_stream(f"{text}/part-00000.txt") as out:
+                out.write(lines.encode("utf-8"))
+            pq.write_table(rows, f"{typed}/part-00000.parquet", filesystem=filesystem)
+            yield pa.RecordBatch.from_pydict({"batch_ms": [ms]})
 
-        from logloom.sources.tail import _filesystem
+    grouped = counts.repartition(_file_tasks(spark), "batch_ms").sortWithinPartitions("batch_ms")
+    BatchStore(spark, f"{base}/_{prefix}").write(grouped.mapInArrow(write, "batch_ms long"), batch_id)
 
-        ms = int(pdf["batch_ms"].iloc[0])
-        filesystem, root = _filesystem(base)
-        folder = f"{root}/{prefix}-{ms}"
-        filesystem.create_dir(f"{folder}/text/batch_id={batch_id}", recursive=True)
-        filesystem.create_dir(f"{folder}/typed/batch_id={batch_id}", recursive=True)
-        lines = "".join(f"({w},{c})\n" for w, c in zip(pdf["word"], pdf["count"]))
-        with filesystem.open_output_stream(f"{folder}/text/batch_id={batch_id}/part-00000.txt") as out:
-            out.write(lines.encode("utf-8"))
-        table = pa.Table.from_pandas(pdf[["batch_ms", "word", "count"]].astype({"batch_ms": "int64", "count": "int64"}),
-                                     preserve_index=False)
-        pq.write_table(table, f"{folder}/typed/batch_id={batch_id}/part-00000.parquet", filesystem=filesystem)
-        return pd.DataFrame({"batch_ms": [ms], "rows": [len(pdf)]})
 
-    written = counts.groupBy("batch_ms").applyInPandas(write, "batch_ms long, rows long")
-    written.agg(F.count(F.lit(1))).collect()  # runs the writes; one number comes back
+def _file_tasks(spark: SparkSession) -> int:
+    """Tasks for work on many small files, whose number says more than their size."""
+    return 4 * spark.sparkContext.defaultParallelism
 
 
 def read_batch_folders(spark: SparkSession, base: str, prefix: str, kind: str = "text") -> DataFrame:
     """Read back ``<prefix>-<batch_ms>`` folders: counts per (batch, word), added up over micro-batches."""
-    pattern = f"{base}/{prefix}-*/{kind}/batch_id=*"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _filesystem(base)
+        for batch in batches:
+            for ms, batch_id in zip(batch.column("batch_ms").to_pylist(), batch.column("batch_id").to_pylist()):
+                folder = f"{root}/{prefix}-{ms}/{kind}/batch_id={batch_id}"
+                if kind == "text":
+                    with filesystem.open_input_stream(f"{folder}/part-00000.txt") as file:
+                        lines = file.read().decode("utf-8").split("\n")[:-1]
+                    yield pa.RecordBatch.from_pydict({"batch_ms": pa.array([ms] * len(lines), pa.int64()), "value": pa.array(lines, pa.string())})
+                else:
+                    yield from pq.read_table(f"{folder}/part-00000.parquet", filesystem=filesystem, partitioning=None).to_batches()
+
+    folders = BatchStore(spark, f"{base}/_{prefix}", schema=T.StructType().add("batch_ms", "long")).frame().repartition(_file_tasks(spark))
     if kind == "text":
-        raw = spark.read.option("lineSep", "\n").text(pattern).select(
-            F.input_file_name().alias("f"), F.col("value"),
-        )
         inner = F.expr("substring(value, 2, length(value) - 2)")
-        df = raw.select(
-            F.regexp_extract("f", rf"/{prefix}-(\d+)/", 1).cast("long").alias("batch_ms"),
-            F.regexp_extract("f", r"/batch_id=(\d+)/", 1).cast("long").alias("batch_id"),
+        df = folders.mapInArrow(read, "batch_ms long, value string").select(
+            "batch_ms",
             F.regexp_extract(inner, r"(?s)^(.*),(-?\d+)\z", 1).alias("word"),
             F.regexp_extract(inner, r"(?s)^(.*),(-?\d+)\z", 2).cast("long").alias("count"),
         )
     else:
-        df = spark.read.parquet(pattern).select(
-            F.regexp_extract(F.input_file_name(), rf"/{prefix}-(\d+)/", 1).cast("long").alias("batch_ms"),
-            F.regexp_extract(F.input_file_name(), r"/batch_id=(\d+)/", 1).cast("long").alias("batch_id"),
-            "word", "count",
-        )
+        df = folders.mapInArrow(read, "batch_ms long, word string, count long")
     return df.groupBy("batch_ms", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
@@ -167,8 +173,6 @@ def saved_batch_word_count(spark: SparkSession, data_dir: str, root: str | None
             counts.unpersist()
 
     run_available(stream_table(spark, data_dir, "news_lines").writeStream.foreachBatch(sink), f"{root}/checkpoint")
-    if not any(name.startswith(f"{prefix}-") for name in list_dirs(spark, out)):
-        return spark.createDataFrame([], "batch_ms long, word string, count long")
     return read_batch_folders(spark, out, prefix, "text")
 
 
@@ -431,7 +435,7 @@ def log_tail_ingest(spark: SparkSession, folder: str, root: str, charset: str =
                     range_bytes: int = 128 << 20) -> DataFrame:
     """Ingest growing log files under ``folder``: each complete line delivered once, with its number in the file.
 
-    Tasks read ranges of ``range_bytes`` and number their own lines; each batch also notes how many lines every file has by
+    Tasks read up to ``range_bytes`` of one file or of many small ones, and number their own lines; each batch also notes how many lines every file has by
     then. Calling again with the same ``root`` resumes every file at its saved byte position. Returns everything
     delivered so far: file_name, line_no, line.
     """

@@ -120,6 +120,26 @@ def test_saved_batch_folders_round_trip(spark, data_root, scratch):
     assert names and all(n.split("-")[1].isdigit() for n in names)
 
 
+def test_batch_folders_are_read_without_a_search(spark, scratch):
+    counts = spark.range(300).selectExpr("id div 3 * 2000 as batch_ms", "concat('w,', id) as word", "id as count")
+    jobs.export_batch_folders(spark, counts, scratch, "saved", 0)
+    jobs.export_batch_folders(spark, counts.limit(0), scratch, "saved", 1)
+    for kind in ("text", "typed"):
+        found = jobs.read_batch_folders(spark, scratch, "saved", kind)
+        assert all("/_saved/" in name for name in found.inputFiles())
+        assert sorted(found.collect()) == sorted(counts.collect())
+
+
+def test_groups_go_on_over_batches():
+    import pyarrow as pa
+
+    from logloom.operators.partitioning import runs
+
+    batches = [pa.RecordBatch.from_pydict({"k": pa.array(k, pa.int64())}) for k in ([1, 1, 2], [2], [], [2, 3, 4], [4])]
+    assert [t.column("k").to_pylist() for t in runs(iter(batches), "k")] == [[1, 1], [2, 2, 2], [3], [4, 4]]
+    assert list(runs(iter(batches[2:3]), "k")) == list(runs(iter([]), "k")) == []
+
+
 def test_refreshing_table_reloads_when_old_and_keeps_last_good(spark):
     from logloom.streaming.dictionary import RefreshingTable
 
