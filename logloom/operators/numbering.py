@@ -24,7 +24,7 @@ def range_counts(rows: DataFrame, before: DataFrame) -> DataFrame:
 def number_lines(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The batch's lines with ``line_no``, and the lines that each file has by now.
 
-    ``batch`` (``file_name, byte_pos, line``) comes from the log-tail source: every partition is one range of one file, in order.
+    ``batch`` (``file_name, byte_pos, line``) comes from the log-tail source: a partition holds at most one range of a file, in order.
     Only the ranges' counts are gathered, so a long file is numbered by as many tasks as read it.
     """
     row_id = F.monotonically_increasing_id()
@@ -33,7 +33,7 @@ def number_lines(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFr
         F.col("row_id").bitwiseAND((1 << _PLACE_BITS) - 1).alias("place"))
     counts = range_counts(rows, before)
     number = F.col("place") - F.col("first") + F.col("earlier") + 1
-    lines = rows.join(F.broadcast(counts), ["file_name", "part"]).select("file_name", number.cast("int").alias("line_no"), "line")
+    lines = rows.join(counts, ["file_name", "part"]).select("file_name", number.cast("int").alias("line_no"), "line")
     new = counts.groupBy("file_name").agg(F.max(F.col("earlier") + F.col("n")).alias("lines"))
     kept = before.select("file_name", "lines").join(new, "file_name", "left_anti")
     return lines, new.unionByName(kept)

@@ -10,7 +10,8 @@ from one that grew.
 
 Each micro-batch cuts the new bytes of a file into ranges that executors read in parallel and
 line by line, from any file system that ``pyarrow.fs`` can open.  A line belongs to the range in
-which it begins.  The driver only lists sizes and looks for the last line end of changed files.
+which it begins.  One task reads the ranges of many small files, but never two of the same file.
+The driver only lists sizes and looks for the last line end of changed files.
 
 Source rows carry the byte position of each line. ``logloom.operators.numbering`` turns them into line numbers.
 """
@@ -19,12 +20,16 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SOURCE_SCHEMA = "file_name string, byte_pos long, line string"
 _BACK_STEP = 64 * 1024
+#: What opening a file costs, in bytes that could be read meanwhile.
+_OPEN_BYTES = 128 * 1024
 
 
 def _filesystem(root: str):
@@ -46,11 +51,21 @@ def _complete_end(f, size: int) -> int:
     return 0
 
 
-class FileRange(InputPartition):
+class FileRange(NamedTuple):
     """The lines of a file that begin in ``start:end``; ``at_line`` tells whether one begins at ``start``."""
 
-    def __init__(self, path: str, name: str, start: int, end: int, at_line: bool):
-        self.path, self.name, self.start, self.end, self.at_line = path, name, start, end, at_line
+    path: str
+    name: str
+    start: int
+    end: int
+    at_line: bool
+
+
+class FileRanges(InputPartition):
+    """What one task reads: ranges of different files."""
+
+    def __init__(self, ranges: list[FileRange]):
+        self.ranges = ranges
 
 
 class LogTailReader(DataSourceStreamReader):
@@ -69,53 +84,66 @@ class LogTailReader(DataSourceStreamReader):
 
         filesystem, base = _filesystem(self.root)
         infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-        ends = {}
-        for info in infos:
-            if info.type != pafs.FileType.File or not info.path.endswith(self.suffix):
-                continue
-            name, state = info.path[len(base):].lstrip("/"), (info.size, info.mtime_ns)
-            ends[name] = self._ends.get(name)
-            if ends[name] is None or ends[name][0] != state:
-                with filesystem.open_input_file(info.path) as f:
-                    ends[name] = state, _complete_end(f, info.size)
+        infos = [i for i in infos if i.type == pafs.FileType.File and i.path.endswith(self.suffix)]
+
+        def end(info) -> tuple:
+            state, known = (info.size, info.mtime_ns), self._ends.get(info.path[len(base):].lstrip("/"))
+            if known and known[0] == state:
+                return known
+            with filesystem.open_input_file(info.path) as f:
+                return state, _complete_end(f, info.size)
+
+        with ThreadPoolExecutor(16) as pool:
+            ends = dict(zip((i.path[len(base):].lstrip("/") for i in infos), pool.map(end, infos)))
         self._ends = ends
         return {"files": {name: end for name, (_, end) in sorted(ends.items())}}
 
-    def partitions(self, start: dict, end: dict) -> list[FileRange]:
+    def partitions(self, start: dict, end: dict) -> list[FileRanges]:
         before = start.get("files", {})
         base = _filesystem(self.root)[1].rstrip("/")
-        out = []
+        out, room = [], 0
         for name, stop in sorted(end.get("files", {}).items()):
             first = before.get(name, 0)
             if stop < first:  # truncated or replaced
                 first = 0
             for at in range(first, stop, self.range_bytes):
-                out.append(FileRange(f"{base}/{name}", name, at, min(at + self.range_bytes, stop), at == first))
+                part = FileRange(f"{base}/{name}", name, at, min(at + self.range_bytes, stop), at == first)
+                cost = part.end - at + _OPEN_BYTES
+                if cost > room:
+                    out.append(FileRanges([]))
+                    room = self.range_bytes
+                out[-1].ranges.append(part)
+                room -= cost
         return out
 
-    def read(self, partition: FileRange) -> Iterator[tuple]:
+    def read(self, partition: FileRanges) -> Iterator[tuple]:
         filesystem, _ = _filesystem(self.root)
-        with io.BufferedReader(filesystem.open_input_file(partition.path), _BACK_STEP) as f:
-            pos = partition.start
-            if partition.at_line:
-                f.seek(pos)
-            else:  # the line around the start belongs to an earlier range
-                f.seek(pos - 1)
-                pos += len(f.readline()) - 1
-            while pos < partition.end:
-                line = f.readline()
-                if not line.endswith(b"\n"):
-                    return  # cut off since the range was planned
-                yield (partition.name, pos, line[:-1].decode(self.charset, errors="replace"))
-                pos += len(line)
+        for part in partition.ranges:
+            with io.BufferedReader(filesystem.open_input_file(part.path), _BACK_STEP) as f:
+                yield from _lines(f, part, self.charset)
+
+
+def _lines(f: io.BufferedReader, part: FileRange, charset: str) -> Iterator[tuple]:
+    pos = part.start
+    if part.at_line:
+        f.seek(pos)
+    else:  # the line around the start belongs to an earlier range
+        f.seek(pos - 1)
+        pos += len(f.readline()) - 1
+    while pos < part.end:
+        line = f.readline()
+        if not line.endswith(b"\n"):
+            return  # cut off since the range was planned
+        yield (part.name, pos, line[:-1].decode(charset, errors="replace"))
+        pos += len(line)
 
 
 class LogTailSource(DataSource):
     """``spark.readStream.format("logtail").option("path", folder).load()``.
 
     Options: ``path`` (folder to watch, recursively), ``suffix`` (default ``.log``),
-    ``charset`` (default ``utf-8``), ``rangeBytes`` (most bytes of a file that one task
-    reads, default 128 MiB).
+    ``charset`` (default ``utf-8``), ``rangeBytes`` (most bytes that one task reads,
+    default 128 MiB).
     """
 
     @classmethod

@@ -101,3 +101,11 @@ def test_ranges_of_a_file_hold_each_line_once(scratch):
         parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
         assert len(parts) == -(-len(data) // size)
         assert [row[2] for part in parts for row in reader.read(part)] == lines
+
+
+def test_one_task_reads_many_small_files(scratch):
+    for k in range(50):
+        _write(os.path.join(scratch, f"{k:02}.log"), f"one {k}\ntwo {k}\nhalf".encode())
+    reader = LogTailReader({"path": scratch})
+    (part,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert [(name, line) for name, _, line in reader.read(part)] == [(f"{k:02}.log", f"{n} {k}") for k in range(50) for n in ("one", "two")]
