@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from logloom.llm.text import blocks, column_blocks, shingles, span_hashes, text_bytes, word_spans
 
 BUCKETS = 1 << 16
-#: Labelled documents that the trusted model and the threshold are fitted on, at most.
-LABELLED = 20_000
+#: The threshold is set between scores; those in the same step of one over this are told apart no further.
+STEPS = 10_000
 #: Added to a document's length, so that a few odd characters don't fail a short one.
 SMOOTHING = 200
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -103,7 +103,7 @@ def likelihood_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[0][at]), pa.array(total[1][at])], names=["bucket", "n", "n_good"])
 
-    marked = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id", "left").select("text", "good")
+    marked = docs.select("doc_id", "text").join(labelled, "doc_id", "left").select("text", "good")
     counted = marked.mapInArrow(count, "bucket int, n long, n_good long").groupBy("bucket").agg(F.sum("n"), F.sum("n_good"))
     totals = np.zeros((2, BUCKETS))
     for bucket, n, n_good in counted.collect():  # one row per bucket
@@ -115,18 +115,23 @@ def likelihood_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     return np.round(1e6 * np.log(good / prior)).astype(np.int64)
 
 
-def cut(good: np.ndarray, bad: np.ndarray) -> float:
-    """The score under which documents fail: most of the bad ones caught, where a lost good one counts as twenty missed."""
-    values = np.unique(np.concatenate([good, bad, [0.0]]))
-    edges = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2])
-    lost, missed = np.searchsorted(np.sort(good), edges), len(bad) - np.searchsorted(np.sort(bad), edges)
+def cut(low: np.ndarray, high: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score under which documents fail: most of the bad ones caught, where a lost good one counts as twenty missed.
+
+    Scores come as ranges from ``low`` to ``high``, each with its numbers of good and bad documents.
+    """
+    low, high, good, bad = (np.append(v, 0) for v in (low, high, good, bad))
+    order = np.lexsort((high, low))
+    low, high, good, bad = (v[order] for v in (low, high, good, bad))
+    edges = np.concatenate([[low[0] - 1], (low[1:] + high[:-1]) / 2])
+    lost, missed = np.cumsum(good) - good, bad.sum() - np.cumsum(bad) + bad
     return float(edges[(20 * lost + missed).argmin()])
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with its counts, ``score``, ``base_failed`` and ``kept``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); at most ``LABELLED`` of its documents, chosen by hash,
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); all of its documents
     fit the trusted model and the threshold. Corpus counts cover all documents. Fails by rule: fewer
     than 10 words, or over a fifth of the words in runs of five that occur again. Null and empty texts
     have no words and fail. Without labels only the rules decide. Columns of the new names are replaced.
@@ -134,9 +139,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
         .groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
     )
-    labelled = docs.sparkSession.createDataFrame(labelled.collect(), "doc_id long, good boolean")
     ratios = likelihood_ratios(docs, labelled)
 
     @F.arrow_udf("struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,score:double>")
@@ -146,11 +149,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(a, pa.float64() if k == "score" else pa.int64()) for k, a in arrays.items()], names=list(arrays))
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    known = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id").select("good", measure("text").alias("m"))
-    known = known.select("good", "m.*").where(~failed).select("good", "score").toPandas()
-    limit = F.lit(cut(known.score[known.good].to_numpy(), known.score[~known.good].to_numpy()))
-
     measure = measure.asNondeterministic()  # else a filter on the result runs it a second time
+    known = docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*").where(~failed)
+    known = known.select("doc_id", "score").join(labelled, "doc_id")  # after measuring, so that no texts are shuffled
+    ranges = known.groupBy(F.floor(F.col("score") * STEPS)).agg(
+        F.min("score").alias("low"), F.max("score").alias("high"), F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    ranges = ranges.toPandas()
+    limit = F.lit(cut(*(ranges[c].to_numpy() for c in ("low", "high", "good", "bad"))))
+
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]
     docs = docs.drop(*added, "base_failed", "kept")
     return (

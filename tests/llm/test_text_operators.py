@@ -131,6 +131,17 @@ def test_quality_ratio_tells_junk_from_prose(spark):
     assert all(r["kept"] == (r["doc_id"] % 4 > 0) for r in found)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    rng = random.Random(4)
+    prose, junk = made_up(rng, 30), " ".join(f"{w}###$$$" for w in made_up(rng, 30).split())
+    ids = spark.range(20_100).orderBy(F.xxhash64("id"), "id").toPandas().id
+    last = ids[20_000:].tolist()  # the only bad ones
+    docs = spark.range(20_100).select(F.col("id").alias("doc_id"), F.when(F.col("id").isin(last), junk).otherwise(prose).alias("text"))
+    labels = docs.select("doc_id", (F.col("text") == prose).cast("int").alias("quality"))
+    found = quality.judge_quality(docs, labels).where("not base_failed and not kept").select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(last)
+
+
 def test_languages_on_held_out_and_mixed_texts(spark):
     rng = random.Random(3)
     speak = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(n))
