@@ -103,7 +103,8 @@ def likelihood_ratios(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[0][at]), pa.array(total[1][at])], names=["bucket", "n", "n_good"])
 
-    marked = docs.select("doc_id", "text").join(labelled, "doc_id", "left").select("text", "good")
+    # A hash join of shuffled rows sorts no texts, and needs memory for a part of the labels only.
+    marked = docs.select("doc_id", "text").join(labelled.hint("shuffle_hash"), "doc_id", "left").select("text", "good")
     counted = marked.mapInArrow(count, "bucket int, n long, n_good long").groupBy("bucket").agg(F.sum("n"), F.sum("n_good"))
     totals = np.zeros((2, BUCKETS))
     for bucket, n, n_good in counted.collect():  # one row per bucket
