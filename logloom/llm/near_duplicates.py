@@ -9,14 +9,16 @@ shingle sets.
 
 Confirmed links are followed in rounds. The first confirms each document's likeliest partner; later ones
 take more partners, but only between groups that no link has joined yet, until none are left. So a
-group of many copies costs about one comparison of sets for each, not one for each pair. The last round
-compares only pairs that share one of their rarest shingles, as every linked pair does.
+group of many copies costs a few comparisons of sets for each, not one for each pair. The last round
+confirms all pairs that are left. After the first round, only pairs that share one of their rarest shingles
+count, as every linked pair does, and a pair counts only in the first region that both documents are in. So large
+groups of loose copies don't bring every pair of them, or one pair from every tree.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ COMPARED = 2048
 #: MinHash values, one byte each, by which neighbours are compared, and how far below the wanted similarity their estimate may be: one pair in five million at 80 percent is further.
 FINGERPRINT, MARGIN = TREES * WIDTH, 0.14
 #: Partners of a document that each round confirms; the last round confirms all that are left.
-ROUNDS = (1, 16, None)
+ROUNDS = (1, 4, None)
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, TREES * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -95,10 +97,11 @@ def regions(nodes: DataFrame) -> DataFrame:
     return small.union(cut.select("node", F.xxhash64("block")))
 
 
-def likely_pairs(members: DataFrame, partners: int | None, similarity: float) -> DataFrame:
+def likely_pairs(members: DataFrame, partners: int | None, percent: int) -> DataFrame:
     """Pairs a < b of a region, of different groups, whose fingerprints look similar enough.
 
-    Each document brings its best ``partners``, or all of them for None.
+    Each document brings its best ``partners``, or all of them for None. Where ``members`` have their ``rare`` shingles, pairs
+    that share none of these are left out before that.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +118,12 @@ def likely_pairs(members: DataFrame, partners: int | None, similarity: float) ->
             starts = np.append(np.unique(region[:end], return_index=True)[1], end)
             cuts = np.unique(starts[np.searchsorted(starts, np.arange(0, end + COMPARED, COMPARED).clip(max=end))])
             for first, last in zip(cuts, cuts[1:]):
-                yield from _compared(table.slice(first, last - first), similarity, partners)
+                yield from _compared(table.slice(first, last - first), percent, partners)
 
+    rare = [c for c in ("own", "rare") if c in members.columns]
     pairs = (
         members.repartition("region").sortWithinPartitions("region", "signature", "node")
-        .select("region", "node", "label", "n_shingles", F.substring("signature", 1, 2 * FINGERPRINT).alias("signature"))
+        .select("region", "node", "label", "n_shingles", "regions", F.substring("signature", 1, 2 * FINGERPRINT).alias("signature"), *rare)
         .mapInArrow(compare, "a long, b long, likeness double").distinct()
     )
     if partners is None:
@@ -135,43 +139,83 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _compared(table: pa.Table, similarity: float, partners: int | None) -> Iterator[pa.RecordBatch]:
-    """The likeliest ``partners`` of each row in whole regions, or all likely ones."""
+def _compared(table: pa.Table, percent: int, partners: int | None) -> Iterator[pa.RecordBatch]:
+    """The likeliest ``partners`` of each row in whole regions, or all likely ones. A pair counts only in the first of the regions that it shares."""
     region, node, label, n = (np.array(table.column(c)) for c in ("region", "node", "label", "n_shingles"))
     marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint8).reshape(len(node), -1)[:, ::2]
     marks = np.ascontiguousarray(marks)
+    met, lists = _overlap(table.column("regions")), table.column("regions").combine_chunks()
+    of = np.repeat(np.arange(len(node)), np.array(lists.value_lengths()))
+    earlier = np.bincount(of, np.array(lists.flatten()) < region[of], len(node)).astype(np.int64)
+    if "rare" in table.column_names:
+        own, share = np.array(table.column("own")), _overlap(table.column("rare"))
     rows, others, likeness = [], [], []
     for lag in range(1, len(node)):
         at = np.flatnonzero(region[lag:] == region[:-lag])
         if not len(at):
             break
         to = at + lag
-        near = (label[at] != label[to]) & (node[at] != node[to]) & (np.minimum(n[at], n[to]) >= similarity * np.maximum(n[at], n[to]))
+        near = (label[at] != label[to]) & (node[at] != node[to]) & (100 * np.minimum(n[at], n[to]) >= percent * np.maximum(n[at], n[to]))
         at, to = at[near], to[near]
         for k in range(0, len(at), 1 << 16):
             a, b = at[k : k + (1 << 16)], to[k : k + (1 << 16)]
             like = (marks[a] == marks[b]).mean(axis=1)
-            good = like >= similarity - MARGIN
-            rows += [a[good], b[good]]
-            others += [b[good], a[good]]
-            likeness += [like[good]] * 2
+            good = like >= percent / 100 - MARGIN
+            a, b, like = a[good], b[good], like[good]
+            if "rare" in table.column_names:
+                before = -(-percent * (n[a] + n[b]) // (100 + percent)) - 1
+                good = share(a, b, n[a] - before - own[a], n[b] - before - own[b])
+                a, b, like = a[good], b[good], like[good]
+            good = ~met(a, b, earlier[a], earlier[b])
+            a, b, like = a[good], b[good], like[good]
+            rows += [a, b]
+            others += [b, a]
+            likeness += [like] * 2
     if not rows:
         return
     row, other, like = map(np.concatenate, (rows, others, likeness))
     order = np.lexsort((node[other], -like, row))
     row, other, like = row[order], other[order], like[order]
     best = np.arange(len(row)) - np.searchsorted(row, row) < (len(row) if partners is None else partners)
-    a, b = node[row[best]], node[other[best]]
-    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like[best])], names=["a", "b", "likeness"])
-
-
-def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` that share one of their rarest shingles; no other can be ``percent`` percent alike.
+    a, b, like = node[row[best]], node[other[best]], like[best]
+    once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1, return_index=True)[1]
+    a, b, like = a[once], b[once], like[once]
+    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like)], names=["a", "b", "likeness"])
+
+
+def _overlap(column: pa.ChunkedArray) -> Callable[..., np.ndarray]:
+    """For a column of lists: tells for pairs of rows whether the first ``n`` values of one list and the first ``m`` of the other have any in common."""
+    lists = column.combine_chunks()
+    lengths = np.array(lists.value_lengths())
+    starts, (codes, found) = np.cumsum(lengths) - lengths, np.unique(np.array(lists.flatten()), return_inverse=True)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    keys, place = rows * len(codes) + found, np.arange(len(rows)) - starts[rows]
+    order = np.argsort(keys)
+    keys, place = keys[order], place[order]
+
+    def overlap(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+        n, m = np.clip(n, 0, lengths[a]), np.clip(m, 0, lengths[b])
+        found_one, rest = np.zeros(len(a), dtype=bool), np.flatnonzero((n > 0) & (m > 0))
+        for part in np.array_split(rest, len(rest) // 4096 + 1) if len(rest) else ():
+            pair = np.repeat(part, n[part])
+            step = np.arange(len(pair)) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
+            wanted = b[pair] * len(codes) + found[starts[a[pair]] + step]
+            at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+            found_one[pair[(keys[at] == wanted) & (place[at] < m[pair])]] = True
+        return found_one
+
+    return overlap
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every ``node``, which it must share some of with whatever is ``percent`` percent alike.
 
     Linked sets of n and m shingles have at least ``percent * (n + m) / (100 + percent)`` in common. So in any order
     that both follow, one of these is among the first of each set, where only the others could stand before it. With
     rare shingles first, loose copies of one text begin with what each has of its own, and share none of that.
-    ``sets`` holds the ``shingles`` of every ``node``.
+
+    ``sets`` holds the ``shingles`` of every node. Returns ``n`` (all of them), ``own`` (how many no other set has; these stand
+    first) and ``rare``, those that follow. What is rare is counted in ``sets``.
     """
 
     @F.arrow_udf("array<long>")
@@ -179,17 +223,35 @@ def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         own = [np.frombuffer(s.as_buffer(), dtype=np.int64) for s in shingles]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, own)], dtype=np.int32), np.concatenate([*own, np.zeros(0, dtype=np.int64)]))
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one_each = sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    rows = stored(one_each.select("node", F.explode(values("shingles")).alias("shingle")), "pair-shingles")
+    rows = stored(sets.dropDuplicates(["node"]).select("node", F.explode(values("shingles")).alias("shingle")), "set-shingles")
     counted = rows.join(rows.groupBy("shingle").count(), "shingle")
-    ranked = counted.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("all")).select("node", F.size("all").alias("n"), F.col("all.shingle").alias("all"))
+    shared = F.when(F.col("count") > 1, F.struct("count", "shingle"))
+    ranked = counted.groupBy("node").agg(F.count("*").alias("n"), F.array_sort(F.collect_list(shared)).alias("all"))
     # similar sets differ in size by no more than the similarity allows, so no partner needs a longer part
-    rare = stored(ranked.select("node", "n", F.slice("all", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1).alias("rare")), "rare-shingles")
-    both = pairs.join(rare.toDF("a", "n", "x"), "a").join(rare.toDF("b", "m", "y"), "b")
+    longest = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    own = F.col("n") - F.size("all")
+    rare = F.slice("all.shingle", 1, F.greatest(longest - own, F.lit(0)).cast("int"))
+    return stored(ranked.select("node", "n", own.alias("own"), rare.alias("rare")), "rare-shingles")
+
+
+def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that share one of their rarest shingles; no other can be ``percent`` percent alike.
+
+    ``sets`` holds the ``shingles`` of every ``node``.
+    """
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    rare = rare_shingles(sets.join(wanted, "node", "left_semi"), percent)
+    both = pairs.join(rare.toDF("a", "n", "own_a", "x"), "a").join(rare.toDF("b", "m", "own_b", "y"), "b")
     common = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
-    first = lambda shingles, n: F.slice(shingles, 1, F.greatest(F.col(n) - common + 1, F.lit(0)).cast("int"))
-    return both.where(F.arrays_overlap(first("x", "n"), first("y", "m"))).select("a", "b")
+    first = lambda shingles, n, own: F.slice(shingles, 1, F.greatest(F.col(n) - common + 1 - F.col(own), F.lit(0)).cast("int"))
+    return both.where(F.arrays_overlap(first("x", "n", "own_a"), first("y", "m", "own_b"))).select("a", "b")
+
+
+def _between_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``members`` of regions in which more than one group meets, with their group's ``label``."""
+    own = members.join(labels, "node", "left").select("node", "region", F.coalesce("root", "node").alias("label"))
+    split = own.groupBy("region").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l != m")
+    return own.join(split.select("region"), "region")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -206,6 +268,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     nodes = stored(sets, "shingle-sets")
     members = stored(regions(nodes), "region-members")
+    met = stored(members.groupBy("node").agg(F.sort_array(F.collect_set("region")).alias("regions")), "regions-by-node")
 
     @F.arrow_udf("struct<key:binary,shingles:binary>")
     def full_set(text: pa.Array) -> pa.Array:
@@ -229,16 +292,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node")
         return stored(texts.withColumn("s", full_set("text")).where("s.key = key").select("node", "s.shingles"), "full-sets")
 
-    tried, labels, full = None, None, None
+    tried, labels, full, rare = None, None, None, None
     for partners in ROUNDS:
-        own = members.join(nodes, "node")
         if labels is None:
-            own = own.withColumn("label", F.col("node"))
+            own = members.withColumn("label", F.col("node"))
         else:
-            own = own.join(labels, "node", "left").withColumn("label", F.coalesce("root", "node"))
-            split = own.groupBy("region").agg(F.min("label").alias("l"), F.max("label").alias("m"), F.count("*").alias("c")).where("l != m and c > 2")
-            own = own.join(split.select("region"), "region")
-        pairs = likely_pairs(own, partners, percent / 100)
+            own = _between_groups(members if rare is not None else members.join(full, "node", "left_semi"), labels)
+            if rare is None:
+                members = stored(own.select("node", "region"), "region-rest")
+                rare = rare_shingles(full.join(members, "node", "left_semi"), percent).where("size(rare) > 0")
+            own = own.join(rare.drop("n"), "node")
+        own = own.join(nodes.join(met, "node"), "node")
+        pairs = likely_pairs(own, partners, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "likely-pairs")
         if pairs.isEmpty():
             break

@@ -98,6 +98,22 @@ def test_only_pairs_with_a_common_rare_shingle_can_be_links(spark):
     assert not [p for p in found if min(p) >= 7 and max(p) < 37]  # of the loosest copies, none are linked
 
 
+def test_loose_copies_do_not_bring_every_pair(spark, monkeypatch):
+    base = " ".join(f"w{k}" for k in range(200))
+    texts = [base + "".join(f" own{k}x{i}" for i in range(30)) for k in range(60)]  # made-up copies, each pair 77 percent alike
+    texts += [" ".join(f"c{i}" for i in range(4 * k, 100 + 4 * k)) for k in range(3)]
+    made, stored = [], near_duplicates.stored
+
+    def kept(df, name):
+        made.append((name, stored(df, name)))
+        return made[-1][1]
+
+    monkeypatch.setattr(near_duplicates, "stored", kept)
+    found = near_duplicates.near_duplicates(table(spark, texts), words=4).collect()
+    assert sorted(map(tuple, found)) == plain_groups(texts, 4, 80)
+    assert sum(t.count() for name, t in made if name == "likely-pairs") <= 5 * len(texts)
+
+
 def test_a_low_estimate_does_not_hide_a_link(spark):
     rng = random.Random(5548)  # the fingerprints of these texts agree in 68 percent, their sets in 82
     words = [f"{rng.getrandbits(32):x}" for _ in range(203)]
