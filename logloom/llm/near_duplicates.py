@@ -166,8 +166,6 @@ def _compared(table: pa.Table, percent: int, partners: int | None) -> Iterator[p
                 before = -(-percent * (n[a] + n[b]) // (100 + percent)) - 1
                 good = share(a, b, n[a] - before - own[a], n[b] - before - own[b])
                 a, b, like = a[good], b[good], like[good]
-            good = ~met(a, b, earlier[a], earlier[b])
-            a, b, like = a[good], b[good], like[good]
             rows += [a, b]
             others += [b, a]
             likeness += [like] * 2
@@ -177,7 +175,10 @@ def _compared(table: pa.Table, percent: int, partners: int | None) -> Iterator[p
     order = np.lexsort((node[other], -like, row))
     row, other, like = row[order], other[order], like[order]
     best = np.arange(len(row)) - np.searchsorted(row, row) < (len(row) if partners is None else partners)
-    a, b, like = node[row[best]], node[other[best]], like[best]
+    row, other, like = row[best], other[best], like[best]
+    # the best partners of all regions are among the best in every region that they share
+    new = ~met(row, other, earlier[row], earlier[other])
+    a, b, like = node[row[new]], node[other[new]], like[new]
     once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1, return_index=True)[1]
     a, b, like = a[once], b[once], like[once]
     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(like)], names=["a", "b", "likeness"])
