@@ -329,10 +329,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def without_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id. Of rows that share its id, one."""
     found = stored(near_duplicates(docs, words, percent), "near-duplicates")
-    kept = docs.join(found.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    kept = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("kept")).where("kept").select("doc_id")
+    # a merge join leaves the texts in order of their ids, so that they are shuffled once only
+    once = docs.where("doc_id is not null").join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.where("doc_id is null").unionByName(once).select(*docs.columns)
 
 
 def document_groups(spark, sf_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_to_leave_out_copies(spark, monkeypatch, capsys):
+    docs = table(spark, ["a", "a", "b", "b", "c"], ids=[1, 2, 3, 3, None])
+    verdicts = spark.createDataFrame([(1, True), (2, False), (3, True), (3, True), (None, True)], "doc_id long, kept boolean")
+    monkeypatch.setattr(near_duplicates, "near_duplicates", lambda *_: verdicts)
+    kept = near_duplicates.without_copies(docs)
+    kept.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: .*\btext#", capsys.readouterr().out)) == 1
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, "c"), (1, "a"), (3, "b")]
+
+
 def test_dense_regions_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "REGION", 4)
     rng = random.Random(9)
