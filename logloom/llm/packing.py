@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.storage import stored
 from logloom.llm.text import blocks
-from logloom.llm.tokens import encoder, tokenizer_file
+from logloom.llm.tokens import ENCODED_BYTES, encoder, tokenizer_file
 
 #: Pricing rounds of each linear program.
 ROUNDS = 12
@@ -160,9 +160,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, seen = encoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text"))):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or min(n, capacity), n + 1, capacity)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.text import blocks
-from logloom.llm.tokens import encoder, tokenizer_file
+from logloom.llm.tokens import ENCODED_BYTES, encoder, tokenizer_file
 from logloom.session import run_folder
 
 #: Tokens after which a block ends; a longer document is a block of its own.
@@ -66,8 +66,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             }
             return pa.RecordBatch.from_pylist([row], schema=_BLOCKS)
 
-        for batch in blocks(batches, "text"):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text").to_pylist())):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text"))):
                 held.append((doc_id, ids + end))
                 tokens += len(ids) // 4 + 1
                 if tokens >= BLOCK_TOKENS:

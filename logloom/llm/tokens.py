@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
-import re
 import threading
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from logloom.llm.text import release_memory
 
 #: Words whose ids a Python worker keeps, half of them from before the last clearing. Results don't depend on it.
 KEPT_WORDS = 400_000
 
+#: Bytes of text that are best encoded at a time: each distinct word in them is looked up once.
+ENCODED_BYTES = 1 << 22
+
 #: Seconds without work after which they are dropped, so that they don't burden what the worker does next.
 IDLE_SECONDS = 5
 
-_IRREGULAR = re.compile(r"\s\s|[^\S \n]|\A\s")
+#: White space other than spaces and line breaks, two characters of white space in a row, or one at the beginning.
+_IRREGULAR = r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|[ \n][ \n]|\A[ \n]"
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -68,22 +73,24 @@ class Encoder:
     def _learn(self, new: list[str]) -> None:
         """Encode words. Letters with a full stop or comma behind them are split there in any case, so they go straight to the model."""
         tokenize, marks, known = self.tokenizer.model.tokenize, self.marks, self.words
-        plain, rest = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
-        marked = [w for w in rest if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        letters = lambda w: w.isalpha() or w[:1] == "\r" and w[1:].isalpha()
+        plain, rest = [w for w in new if letters(w)], [w for w in new if not letters(w)]
+        marked = [w for w in rest if w[-1:] in (".", ",") and letters(w[:-1])]
         own = set(plain)
         plain += {b for w in marked if (b := w[:-1]) not in known and b not in own}  # often known without the mark
-        space = chr(self.letters[32])
+        space, first = chr(self.letters[32]), chr(self.letters[13])
         shown = "".join(f" {w}" for w in plain).encode().decode("latin-1").translate(self.letters).split(space)[1:]
-        known.update((w, array("I", [t.id for t in tokenize(space + x)]).tobytes()) for w, x in zip(plain, shown))
+        shown = (x[1:] if x[0] == first else space + x for x in shown)
+        known.update((w, array("I", [t.id for t in tokenize(x)]).tobytes()) for w, x in zip(plain, shown))
         known.update((w, known[w[:-1]] + marks[w[-1]]) for w in marked)
         rest = [w for w in rest if w not in known]
-        known.update(zip(rest, self._whole([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else f" {w}" for w in rest])))
+        known.update(zip(rest, self._whole([w[1:] if w[:1] == "\r" else w if w == "\n" else f" {w}" for w in rest])))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        texts = [t or "" for t in texts]
-        if not self.by_word:
-            return self._whole(texts)
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string()).fill_null("")
+        if not len(texts) or not self.by_word:
+            return self._whole(texts.to_pylist())
         self.idle.cancel()
         with self.busy:
             ids = self._by_word(texts)
@@ -98,20 +105,27 @@ class Encoder:
             self.words, self.older = {}, {}
         release_memory()
 
-    def _by_word(self, texts: list[str]) -> list[bytes]:
-        # most texts show at once that they have single separators only
-        odd = [i for i, t in enumerate(texts) if " ".join(t.split()) != t.replace("\n", " ") and _IRREGULAR.search(t)]
-        # the first word has no space before it: "\r" marks it, which no regular text holds
-        split = [("\r" + t).replace("\n", " \n").split(" ") for t in texts]
-        for i in odd:
-            split[i] = []
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        odd = pc.match_substring_regex(texts, _IRREGULAR)
+        # the first word of a line has no space before it: "\r" marks it, which no regular text holds
+        mark, none = pa.scalar("\r", texts.type), pa.scalar("", texts.type)
+        begun = pc.binary_join_element_wise(mark, pc.if_else(odd, none, texts), none)
+        split = pc.split_pattern(pc.replace_substring(begun, "\n", " \n \r"), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > KEPT_WORDS // 2:
             self.words, self.older = {}, self.words
-        new = set().union(*split).difference(self.words)
-        known = {w: self.older[w] for w in new if w in self.older}
-        self.words.update(known)
-        self._learn([w for w in new if w not in known])
-        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for i, whole in zip(odd, self._whole([texts[i] for i in odd])):
+        new = [w for w in words if w not in self.words]
+        self.words.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.older])
+        held = [self.words[w] for w in words]
+        sizes, place = np.fromiter(map(len, held), np.int64, len(held)) // 4, coded.indices.to_numpy()
+        first, n = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        ends = np.cumsum(n)
+        at = np.arange(ends[-1], dtype=np.int32) + np.repeat((first - ends + n).astype(np.int32), n)  # a text has fewer than 2**31 bytes
+        data = np.frombuffer(b"".join(held), dtype="<u4")[at].tobytes()
+        cuts = [0, *(4 * ends[np.cumsum(split.value_lengths().to_numpy()) - 1]).tolist()]
+        ids = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i, whole in zip(np.flatnonzero(odd).tolist(), self._whole(texts.filter(odd).to_pylist())):
             ids[i] = whole
         return ids

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -266,3 +267,10 @@ def test_components_of_paths_stars_and_pairs(spark):
     roots = {x: min(group) for group in (path, star, names[80:82]) for x in group if x != min(group)}
     assert {r["node"]: r["root"] for r in components(df).collect()} == roots
     assert components(df.limit(0)).count() == 0
+
+
+def test_token_ids_of_an_arrow_column_equal_those_of_whole_texts():
+    own = tokens.Encoder(tokenizer_file())
+    texts = ["left out", None, "", "\n", "Ab ab, ab.\nab\nAb, 12", "a  b", " a", "a ", "a\u00a0b", "don't\n's \u0120x", "x\ry", "a\u2003b"]
+    whole = own.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert own.encode(pa.array(texts)[1:]) == [np.array(e.ids, dtype="<u4").tobytes() for e in whole][1:]
